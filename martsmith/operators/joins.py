@@ -13,9 +13,9 @@ Two tools keep the joins scalable:
 
 Thresholds come from the session configuration, so one setting tunes a whole job:
 
-* ``martsmith.broadcast.maxRows``  (default 100000): largest side ever broadcast.
-* ``martsmith.skew.hotKeyRows``    (default 2000000): rows that make a key hot.
-* ``martsmith.skew.maxHotKeys``    (default 1000): most hot keys split off per join.
+* ``spark.martsmith.broadcast.maxRows`` (default 100000): largest side ever broadcast.
+* ``spark.martsmith.skew.hotKeyRows`` (default 2000000): rows that make a key hot.
+* ``spark.martsmith.skew.maxHotKeys`` (default 1000): most hot keys split off per join.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def fits(df: DataFrame, max_rows: int) -> bool:
 def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``df`` hinted for broadcast if it holds at most ``max_rows`` rows, else as is."""
     limit = max_rows if max_rows is not None else _conf_int(
-        df, "martsmith.broadcast.maxRows", DEFAULT_BROADCAST_MAX_ROWS
+        df, "spark.martsmith.broadcast.maxRows", DEFAULT_BROADCAST_MAX_ROWS
     )
     return F.broadcast(df) if fits(df, limit) else df
 
@@ -55,10 +55,10 @@ def find_hot_keys(
     correctly, by the shuffle join.
     """
     threshold = min_rows if min_rows is not None else _conf_int(
-        df, "martsmith.skew.hotKeyRows", DEFAULT_HOT_KEY_ROWS
+        df, "spark.martsmith.skew.hotKeyRows", DEFAULT_HOT_KEY_ROWS
     )
     limit = max_keys if max_keys is not None else _conf_int(
-        df, "martsmith.skew.maxHotKeys", DEFAULT_MAX_HOT_KEYS
+        df, "spark.martsmith.skew.maxHotKeys", DEFAULT_MAX_HOT_KEYS
     )
     rows = (
         df.where(F.col(key).isNotNull())
@@ -95,7 +95,7 @@ def skew_join(
     if not hot_keys:
         return plain
     small_hot = small.where(F.col(key).isin(hot_keys))
-    if not fits(small_hot, _conf_int(large, "martsmith.broadcast.maxRows", DEFAULT_BROADCAST_MAX_ROWS)):
+    if not fits(small_hot, _conf_int(large, "spark.martsmith.broadcast.maxRows", DEFAULT_BROADCAST_MAX_ROWS)):
         return plain
     is_hot: Column = F.coalesce(F.col(key).isin(hot_keys), F.lit(False))
     hot_part = large.where(is_hot).join(F.broadcast(small_hot), key, how)
