@@ -261,9 +261,9 @@ def masked_sql_query(spark: SparkSession, source_dir: str) -> DataFrame:
     table: every reader's session resolves ``address`` to a masking view."""
     database = new_namespace(spark, "readers")
     _write_address(spark, source_dir, database)
-    grants = _grants(spark, source_dir)
+    held = masking.roles_held_by(_grants(spark, source_dir), masking.CLEARANCE_ROLES)
     frames = {}
     for role in masking.CLEARANCE_ROLES:
-        session = masking.reader_session(spark, database, role, grants)
+        session = masking.reader_session(spark, database, held[role])
         frames[role] = session.sql(EXAMPLE_READER_SQL)
     return masking.stack_by_role(frames)

@@ -258,12 +258,11 @@ def masked_view_sql(
 def reader_session(
     spark: SparkSession,
     database: str,
-    role: str,
-    grants: DataFrame,
+    held_roles: set[str],
     policies: dict[str, str] = DEFAULT_POLICIES,
 ) -> SparkSession:
     """A new session in which every tagged table of ``database`` is shadowed by a
-    masking view for ``role``.
+    masking view for a reader holding ``held_roles`` (see ``roles_held``).
 
     Unqualified table names in that session's SQL resolve to the masking views (its
     current database is ``database``), so any query the reader runs sees masked values
@@ -271,7 +270,7 @@ def reader_session(
     names ``database.table`` explicitly bypasses the views, so this guards against
     mistakes, not against a hostile reader.
     """
-    held = roles_held(grants, role)
+    held = set(held_roles)
     session = spark.newSession()
     session.catalog.setCurrentDatabase(database)
     for t in session.catalog.listTables(database):

@@ -109,13 +109,9 @@ def write_table(
     drop_relation(spark, database, name)
     if partition_by:
         spark.catalog.createTable(qualified, path=location, source="parquet", description=comment)
+        # Partition values live in folder names, so partition columns keep no
+        # description; the catalog cannot alter them either.
         spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
-        docs = {f.name: f.metadata.get("comment") for f in df.schema.fields}
-        for column in partition_by:
-            if docs.get(column):
-                spark.sql(
-                    f"ALTER TABLE {qualified} ALTER COLUMN {_q(column)} COMMENT {_sql_text(docs[column])}"
-                )
     else:
         spark.catalog.createTable(
             qualified, path=location, source="parquet", schema=df.schema, description=comment
