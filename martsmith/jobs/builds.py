@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martsmith.docs import MODEL_DOCS
+from martsmith.jobs.models import STAR_SCHEMA_SQL
 from martsmith.operators import masking, staging
 from martsmith.plans import incremental, models, refresh
 from martsmith.plans.models import StagedInputs
 from martsmith.sinks.tables import describe_relation, new_namespace, relation_kind, write_table
-from martsmith.sources.tables import SourceSet, cast_source, read_model, register_sources
+from martsmith.sources.tables import SOURCE_TABLES, SourceSet, cast_source, read_model, register_sources
 
 # Cut-off of the incremental job: rows loaded after it arrive as late rows.
 DEFAULT_CUTOFF = "2023-07-01 00:00:00"
@@ -112,7 +113,7 @@ def incremental_fct_orders(
     def staged(table: str, stage, when=None) -> DataFrame:
         raw = src.raw(spark, table)
         if when is not None:
-            raw = raw.where(when(F.col(refresh_arrival(table)), t))
+            raw = raw.where(when(F.col(arrival_column(table)), t))
         return stage(cast_source(raw, table))
 
     whole = StagedInputs.read(spark, src)
@@ -138,9 +139,7 @@ def incremental_fct_orders(
     return read_model(spark, "fct_orders", database)
 
 
-def refresh_arrival(table: str) -> str:
-    from martsmith.sources.tables import SOURCE_TABLES
-
+def arrival_column(table: str) -> str:
     arrival = SOURCE_TABLES[table].arrival
     if arrival is None:
         raise ValueError(f"{table} records no arrival time")
@@ -148,8 +147,6 @@ def refresh_arrival(table: str) -> str:
 
 
 def _staging_views_sql() -> str:
-    from martsmith.jobs.models import STAR_SCHEMA_SQL
-
     relations = {
         "stg_tpch__customers": "stg_customers",
         "stg_tpch__orders": "stg_orders",

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.functions.scalar import safe_divide
+from martsmith.operators.joins import bounded_broadcast
 
 # The order grain: one output row per distinct combination, NULLs grouping together.
 ORDER_GRAIN = ("order_key", "customer_key", "order_date", "order_month", "order_status")
@@ -72,7 +73,26 @@ def sales_sums(fct: DataFrame) -> DataFrame:
     )
 
 
-def sales_by_region(fct: DataFrame, approximate_customers: bool = False) -> DataFrame:
+def _with_average(df: DataFrame) -> DataFrame:
+    return df.withColumn(
+        "avg_order_value", safe_divide(F.col("net_sales_amount").cast("double"), F.col("order_count"))
+    )
+
+
+def _region_month_matches(left: str, right: str):
+    return F.col(f"{left}.region_name").eqNullSafe(F.col(f"{right}.region_name")) & F.col(
+        f"{left}.order_month"
+    ).eqNullSafe(F.col(f"{right}.order_month"))
+
+
+# Below this many distinct customers a group's count is made exact: there a single
+# sketch-register collision is already a large relative error.
+EXACT_BELOW = 1000
+
+
+def sales_by_region(
+    fct: DataFrame, approximate_customers: bool = False, exact_below: int = EXACT_BELOW
+) -> DataFrame:
     """Monthly sales by customer region.
 
     ``order_count`` counts every fact row; ``customer_count`` counts distinct non-NULL
@@ -80,25 +100,40 @@ def sales_by_region(fct: DataFrame, approximate_customers: bool = False) -> Data
     ``avg_order_value`` divides the net sales, as a double, by ``order_count`` -- rows
     whose amount is NULL count in the divisor.
 
-    With ``approximate_customers`` the distinct count is a HyperLogLog++ estimate
-    (about 1% relative error). All aggregates are then mergeable and the plan needs a
-    single shuffle, instead of the extra shuffle an exact distinct count takes.
+    With ``approximate_customers`` the distinct count of large groups is a
+    HyperLogLog++ estimate (about 1% relative error, mergeable, so those groups need a
+    single shuffle instead of the extra one an exact distinct count takes). Groups whose
+    estimate is below ``exact_below`` are counted exactly in a second, filtered pass,
+    so no group's count is off by more than a few percent.
     """
-    customers = (
-        F.approx_count_distinct("customer_key", rsd=0.01)
-        if approximate_customers
-        else F.count_distinct("customer_key")
+    sums = (
+        F.count(F.lit(1)).alias("order_count"),
+        F.sum("total_quantity").alias("total_quantity"),
+        F.sum("net_sales_amount").alias("net_sales_amount"),
     )
-    return (
-        fct.groupBy(*REGION_MONTH)
-        .agg(
-            F.count(F.lit(1)).alias("order_count"),
-            customers.alias("customer_count"),
-            F.sum("total_quantity").alias("total_quantity"),
-            F.sum("net_sales_amount").alias("net_sales_amount"),
+    if not approximate_customers:
+        exact = fct.groupBy(*REGION_MONTH).agg(
+            sums[0], F.count_distinct("customer_key").alias("customer_count"), *sums[1:]
         )
-        .withColumn(
-            "avg_order_value",
-            safe_divide(F.col("net_sales_amount").cast("double"), F.col("order_count")),
+        return _with_average(exact)
+    estimated = fct.groupBy(*REGION_MONTH).agg(
+        sums[0], F.approx_count_distinct("customer_key", rsd=0.01).alias("estimate"), *sums[1:]
+    )
+    small = bounded_broadcast(estimated.where(F.col("estimate") < exact_below).select(*REGION_MONTH))
+    exact_small = (
+        fct.alias("f")
+        .join(small.alias("s"), _region_month_matches("f", "s"), "left_semi")
+        .groupBy(*REGION_MONTH)
+        .agg(F.count_distinct("customer_key").alias("exact"))
+    )
+    joined = estimated.alias("e").join(exact_small.alias("x"), _region_month_matches("e", "x"), "left")
+    return _with_average(
+        joined.select(
+            F.col("e.region_name").alias("region_name"),
+            F.col("e.order_month").alias("order_month"),
+            F.col("e.order_count").alias("order_count"),
+            F.coalesce(F.col("x.exact"), F.col("e.estimate")).alias("customer_count"),
+            F.col("e.total_quantity").alias("total_quantity"),
+            F.col("e.net_sales_amount").alias("net_sales_amount"),
         )
     )

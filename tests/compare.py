@@ -57,3 +57,14 @@ def assert_same(df, sql: str, source_dir: str) -> int:
         extra = list((a - b).items())[:5]
         raise AssertionError(f"rows differ: missing {missing} extra {extra}")
     return len(got)
+
+
+def plan_text(df, mode: str = "extended") -> str:
+    """The text ``DataFrame.explain`` prints for ``mode``."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode=mode)
+    return buf.getvalue()

@@ -1,0 +1,60 @@
+"""Hot-key splitting and size-checked broadcasts give exactly the plain join."""
+
+from __future__ import annotations
+
+from collections import Counter
+
+import pytest
+
+from martsmith.jobs import models as jobs
+from martsmith.operators import joins
+from martsmith.plans.models import StagedInputs
+from martsmith.sources.tables import SourceSet
+from tests.compare import plan_text
+
+
+@pytest.fixture
+def low_hot_threshold(spark):
+    spark.conf.set("spark.martsmith.skew.hotKeyRows", "100")
+    yield
+    spark.conf.unset("spark.martsmith.skew.hotKeyRows")
+
+
+def _rows(df):
+    return Counter(tuple(r) for r in df.collect())
+
+
+def test_hot_keys_are_found(spark, sf001, low_hot_threshold):
+    staged = StagedInputs.read(spark, SourceSet(root=sf001))
+    assert joins.find_hot_keys(staged.orders, "customer_key")
+    assert joins.find_hot_keys(staged.lineitems, "order_key")
+    assert joins.find_hot_keys(staged.orders, "customer_key", max_keys=1).__len__() == 1
+
+
+def test_split_joins_equal_plain_joins(spark, sf001, low_hot_threshold):
+    staged = StagedInputs.read(spark, SourceSet(root=sf001))
+    totals = staged.orders_with_items()
+    dim = staged.dim_customers()
+    for how in ("left", "inner"):
+        split = joins.skew_join(totals, dim, "customer_key", how)
+        assert "Union" in plan_text(split)
+        assert _rows(split) == _rows(totals.join(dim, "customer_key", how))
+    pairs = jobs.join_orders_lines(spark, sf001)
+    plain = staged.lineitems.select("order_key", "line_number", "quantity", "net_amount").join(
+        staged.orders.select("order_key", "customer_key", "order_status"), "order_key"
+    )
+    assert _rows(pairs) == _rows(
+        plain.select("order_key", "customer_key", "order_status", "line_number", "quantity", "net_amount")
+    )
+
+
+def test_no_hot_keys_means_plain_join(spark, sf001):
+    staged = StagedInputs.read(spark, SourceSet(root=sf001))
+    assert joins.find_hot_keys(staged.orders, "customer_key") == []
+
+
+def test_bounded_broadcast(spark):
+    plan_small = plan_text(joins.bounded_broadcast(spark.range(10), 10)).lower()
+    plan_big = plan_text(joins.bounded_broadcast(spark.range(11), 10)).lower()
+    assert "broadcast" in plan_small
+    assert "broadcast" not in plan_big
