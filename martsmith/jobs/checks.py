@@ -20,10 +20,15 @@ def _staged(spark: SparkSession, source_dir: str) -> StagedInputs:
 
 
 def suite_models(staged: StagedInputs) -> dict[str, DataFrame]:
-    """The nine checked models of one source set, sharing one order fact plan."""
-    totals = staged.orders_with_items()
+    """The nine checked models of one source set.
+
+    The order totals and the order fact feed several models and checks, so each is
+    computed once and checkpointed to the session's checkpoint folder; the checks then
+    read the stored rows instead of recomputing the joins.
+    """
+    totals = staged.orders_with_items().checkpoint()
     dim = staged.dim_customers()
-    fct = models.fct_orders(totals, dim, profile=staged.orders.select("customer_key"))
+    fct = models.fct_orders(totals, dim, profile=staged.orders.select("customer_key")).checkpoint()
     return {
         "stg_tpch__customers": staged.customers,
         "stg_tpch__orders": staged.orders,

@@ -120,51 +120,84 @@ def unaccepted_values(df: DataFrame, column: str, accepted: tuple[str, ...]) ->
 # -- the suite -----------------------------------------------------------------------
 
 
-def _failures_frame(model: str, column: str, check: str, failures: DataFrame) -> DataFrame:
-    return failures.select(
+def _check_row(model: str, column: str, check: str, failures) -> "F.Column":
+    return F.struct(
         F.lit(model).alias("model"),
         F.lit(column).alias("column_name"),
         F.lit(check).alias("check_name"),
-        F.col("failures").cast("bigint").alias("failures"),
+        F.coalesce(failures, F.lit(0)).cast("bigint").alias("failures"),
     )
 
 
+def _explode(summary: DataFrame, rows: list) -> DataFrame:
+    return summary.select(F.explode(F.array(*rows)).alias("c")).select("c.*")
+
+
+def _model_counts(model: str, df: DataFrame, model_checks: list[Check]) -> DataFrame | None:
+    """The ``not_null`` and ``unique`` failures of one model in a single pass.
+
+    With one unique key, rows are counted per key (partially, before the shuffle) and
+    the NULL counts of the other checked columns ride along; the NULL-key group gives
+    the key's own NULL count. Otherwise a global aggregation counts the NULLs and each
+    unique key gets its own grouping.
+    """
+    nulls = [c for c in model_checks if c.name == NOT_NULL]
+    uniques = [c for c in model_checks if c.name == UNIQUE]
+    if not nulls and not uniques:
+        return None
+    if len(uniques) == 1:
+        key = uniques[0].column
+        others = [c for c in nulls if c.column != key]
+        per_key = df.groupBy(key).agg(
+            F.count(F.lit(1)).alias("_rows"),
+            *[F.count_if(F.col(c.column).isNull()).alias(f"_n{i}") for i, c in enumerate(others)],
+        )
+        summary = per_key.agg(
+            F.count_if(F.col(key).isNotNull() & (F.col("_rows") > 1)).alias("_dup"),
+            F.sum(F.when(F.col(key).isNull(), F.col("_rows"))).alias("_keynull"),
+            *[F.sum(f"_n{i}").alias(f"_n{i}") for i in range(len(others))],
+        )
+        rows = [_check_row(model, key, UNIQUE, F.col("_dup"))]
+        rows += [_check_row(model, c.column, NOT_NULL, F.col("_keynull")) for c in nulls if c.column == key]
+        rows += [_check_row(model, c.column, NOT_NULL, F.col(f"_n{i}")) for i, c in enumerate(others)]
+        return _explode(summary, rows)
+    parts = []
+    if nulls:
+        summary = df.agg(*[F.count_if(F.col(c.column).isNull()).alias(f"_n{i}") for i, c in enumerate(nulls)])
+        parts.append(_explode(summary, [_check_row(model, c.column, NOT_NULL, F.col(f"_n{i}")) for i, c in enumerate(nulls)]))
+    for c in uniques:
+        dup = duplicate_keys(df, c.column).agg(F.count(F.lit(1)).alias("_dup"))
+        parts.append(_explode(dup, [_check_row(model, c.column, UNIQUE, F.col("_dup"))]))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def run_checks(models: dict[str, DataFrame], checks: tuple[Check, ...] = DECLARED_CHECKS) -> DataFrame:
     """Evaluate ``checks`` over the named model frames; one row per check.
 
-    All ``not_null`` checks of one model share a single aggregation pass. Failure
-    counts: ``not_null`` rows with NULL; ``unique`` distinct non-NULL values held by
-    more than one row; ``relationships`` child rows whose non-NULL key has no parent.
+    Each model is read once for all of its ``not_null`` and ``unique`` checks, and
+    each ``relationships`` check counts the child per key before its anti join.
+    Failure counts: ``not_null`` rows with NULL; ``unique`` distinct non-NULL values
+    held by more than one row; ``relationships`` child rows whose non-NULL key has no
+    parent.
     """
-    parts: list[DataFrame] = []
     by_model: dict[str, list[Check]] = {}
     for c in checks:
+        if c.name not in (NOT_NULL, UNIQUE, RELATIONSHIPS):
+            raise ValueError(f"unknown check {c.name!r}")
         by_model.setdefault(c.model, []).append(c)
+    parts: list[DataFrame] = []
     for model, model_checks in by_model.items():
-        df = models[model]
-        nulls = [c for c in model_checks if c.name == NOT_NULL]
-        if nulls:
-            counts = df.agg(
-                *[F.count_if(F.col(c.column).isNull()).alias(f"n{i}") for i, c in enumerate(nulls)]
-            )
-            parts.extend(
-                _failures_frame(model, c.column, NOT_NULL, counts.select(F.col(f"n{i}").alias("failures")))
-                for i, c in enumerate(nulls)
-            )
+        counts = _model_counts(model, models[model], model_checks)
+        if counts is not None:
+            parts.append(counts)
         for c in model_checks:
-            if c.name == UNIQUE:
-                failures = duplicate_keys(df, c.column).agg(F.count(F.lit(1)).alias("failures"))
-            elif c.name == RELATIONSHIPS:
-                if c.parent is None:
-                    raise ValueError(f"relationships check on {model}.{c.column} needs a parent")
-                parent_model, field = c.parent
-                failures = orphan_keys(df, c.column, models[parent_model], field).agg(
-                    F.coalesce(F.sum("failures"), F.lit(0)).alias("failures")
-                )
-            elif c.name == NOT_NULL:
+            if c.name != RELATIONSHIPS:
                 continue
-            else:
-                raise ValueError(f"unknown check {c.name!r}")
-            parts.append(_failures_frame(model, c.column, c.name, failures))
+            if c.parent is None:
+                raise ValueError(f"relationships check on {model}.{c.column} needs a parent")
+            parent_model, field = c.parent
+            orphans = orphan_keys(models[model], c.column, models[parent_model], field)
+            summary = orphans.agg(F.sum("failures").alias("_orphans"))
+            parts.append(_explode(summary, [_check_row(model, c.column, RELATIONSHIPS, F.col("_orphans"))]))
     report = reduce(DataFrame.unionByName, parts)
     return report.withColumn("passed", F.col("failures") == 0)

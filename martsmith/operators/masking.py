@@ -181,28 +181,27 @@ def _edges(grants: DataFrame) -> DataFrame:
 def role_closure(grants: DataFrame) -> DataFrame:
     """Every (role, inherited role) pair, transitively, each role inheriting itself.
 
-    Grants are ``(grantee_role, granted_role)`` pairs; names are upper-cased. Computed
-    semi-naively: each round joins only the pairs found in the previous round to the
-    grants, until a round finds nothing new; every round is checkpointed so the plan
-    stays small. Cycles terminate.
+    Grants are ``(grantee_role, granted_role)`` pairs; names are upper-cased. Each
+    round joins the pairs known so far with themselves (path doubling), so a chain of
+    length ``n`` is closed in about ``log2(n)`` rounds; rounds stop when one finds no
+    new pair, so cycles terminate. Every round is checkpointed, keeping the plan small.
     """
-    edges = _edges(grants).checkpoint()
-    reach = edges
-    delta = edges
-    while True:
-        step = (
-            delta.alias("d")
-            .join(edges.alias("e"), F.col("d.inherited") == F.col("e.role_name"))
-            .select(F.col("d.role_name"), F.col("e.inherited"))
-            .distinct()
-        )
-        delta = step.join(reach, ["role_name", "inherited"], "left_anti").checkpoint()
-        if delta.isEmpty():
-            break
-        reach = reach.unionByName(delta).checkpoint()
+    edges = _edges(grants)
     roles = edges.select("role_name").union(edges.select(F.col("inherited").alias("role_name")))
     selves = roles.distinct().select("role_name", F.col("role_name").alias("inherited"))
-    return reach.unionByName(selves).distinct()
+    reach = edges.unionByName(selves).distinct().checkpoint()
+    size = reach.count()
+    while True:
+        longer = (
+            reach.alias("a")
+            .join(reach.alias("b"), F.col("a.inherited") == F.col("b.role_name"))
+            .select(F.col("a.role_name"), F.col("b.inherited"))
+        )
+        grown = reach.unionByName(longer).distinct().checkpoint()
+        grown_size = grown.count()
+        if grown_size == size:
+            return grown
+        reach, size = grown, grown_size
 
 
 def role_clearances(grants: DataFrame, roles: tuple[str, ...] = ("SECURE_LEVEL_1", "SECURE_LEVEL_2")) -> DataFrame:

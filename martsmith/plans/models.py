@@ -78,11 +78,25 @@ def orders_with_items(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return order_grain(orders, lines).select(*ORDERS_WITH_ITEMS_COLUMNS)
 
 
+def geography(nations: DataFrame, regions: DataFrame) -> DataFrame:
+    """Each nation with its name and its region's name (NULL for a NULL or unknown
+    region key): the lookup the customer dimension needs, resolved once."""
+    return (
+        nations.select("nation_key", "nation_name", "region_key")
+        .join(regions.select("region_key", "region_name"), "region_key", "left")
+        .select("nation_key", "nation_name", "region_name")
+    )
+
+
 def dim_customers(customers: DataFrame, nations: DataFrame, regions: DataFrame) -> DataFrame:
-    """Each staged customer with its nation and region names (NULL when unknown)."""
-    with_nation = joins.join_customer_nation(customers, nations)
-    with_region = joins.join_nation_region(with_nation, regions)
-    return with_region.select(*DIM_CUSTOMERS_COLUMNS)
+    """Each staged customer with its nation and region names (NULL when unknown).
+
+    The two chained left lookups (customer to nation, nation to region) are applied as
+    one: nations are joined to regions first and the result is broadcast after a size
+    check. Left joins associate this way, so rows and multiplicities are unchanged.
+    """
+    lookup = joins.bounded_broadcast(geography(nations, regions))
+    return customers.join(lookup, "nation_key", "left").select(*DIM_CUSTOMERS_COLUMNS)
 
 
 def fct_orders(
