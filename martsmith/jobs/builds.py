@@ -111,7 +111,7 @@ def incremental_fct_orders(
     t = F.lit(cutoff).cast("timestamp_ntz")
 
     def staged(table: str, stage, when=None) -> DataFrame:
-        raw = src.raw(spark, table)
+        raw = src.scan(spark, table)
         if when is not None:
             raw = raw.where(when(F.col(arrival_column(table)), t))
         return stage(cast_source(raw, table))

@@ -82,12 +82,14 @@ def skew_join(
 ) -> DataFrame:
     """Equi-join ``large`` to ``small`` on one key, splitting off hot keys.
 
-    ``how`` is ``"inner"`` or ``"left"`` (``large`` is the left side). NULL keys never
-    match. ``hot_keys`` may be given; otherwise they are found on ``profile`` (a frame
-    with the same key distribution as ``large``, cheaper to scan) or on ``large``.
-    Columns come out as in ``large.join(small, key, how)``.
+    ``how`` is ``"inner"``, ``"left"``, ``"left_semi"`` or ``"left_anti"`` (``large``
+    is the left side). NULL keys never match. ``hot_keys`` may be given; otherwise they
+    are found on ``profile`` (a frame with the same key distribution as ``large``,
+    cheaper to scan) or on ``large``. Columns come out as in
+    ``large.join(small, key, how)``. Each hot key's rows meet all ``small`` rows of
+    that key and cold rows meet only cold ones, so every join type stays exact.
     """
-    if how not in ("inner", "left"):
+    if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
     if hot_keys is None:
         hot_keys = find_hot_keys(profile if profile is not None else large, key)

@@ -31,9 +31,19 @@ from martsmith.sinks.tables import publish_view, relation_kind, write_table
 from martsmith.sources.csv import load_csv
 from martsmith.sources.tables import ADDRESS_SEED, SourceSet
 
-# The seed's type overrides: the street number keeps its leading zeros, and account
-# ids are 64-bit customer keys whatever size the inferred values suggest.
-SEED_COLUMN_TYPES = {"account_id": "bigint", "address": "string"}
+# The seed's declared types: account ids are 64-bit customer keys and everything else
+# is text -- the street number keeps its leading zeros. With every column declared,
+# loading needs no inference pass.
+SEED_COLUMN_TYPES = {
+    "account_id": "bigint",
+    "country": "string",
+    "zip": "string",
+    "prefecture": "string",
+    "city": "string",
+    "address": "string",
+    "tel": "string",
+    "fax": "string",
+}
 
 VIEWS = tuple(staging.STAGING_MODELS)
 TABLES = ("dim_customers", "fct_orders", "mart_sales_by_region", "address")

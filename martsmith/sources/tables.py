@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from martsmith.functions.scalar import MONEY
 
 
+# Types the sources store their columns in, where they differ from the declared type.
+STORED_TYPES = {MONEY: "double", "date": "timestamp_ntz"}
+
+
 @dataclass(frozen=True)
 class SourceTable:
     """A declared source: its stored name, the columns read with their declared
@@ -28,6 +32,13 @@ class SourceTable:
     def cast_expressions(self) -> list[str]:
         return [f"CAST(`{c}` AS {t}) AS `{c}`" for c, t in self.columns]
 
+    def stored_schema(self) -> str:
+        """DDL of the columns as stored (the read columns and the arrival column)."""
+        cols = [(c, STORED_TYPES.get(t, t)) for c, t in self.columns]
+        if self.arrival:
+            cols.append((self.arrival, "timestamp_ntz"))
+        return ", ".join(f"`{c}` {t}" for c, t in cols)
+
 
 # The five sources of the sales mart, with the columns the staging models read.
 SOURCE_TABLES: dict[str, SourceTable] = {
@@ -101,6 +112,17 @@ class SourceSet:
             return spark.read.parquet(f"{self.root.rstrip('/')}/{table}.parquet")
         return spark.table(f"`{self.database}`.`{table}`")
 
+    def scan(self, spark: SparkSession, table: str) -> DataFrame:
+        """A declared source's read and arrival columns as stored, no casts.
+
+        From a folder, the files are read with the known stored schema, so planning
+        reads no file footers to infer one.
+        """
+        if self.root is not None:
+            path = f"{self.root.rstrip('/')}/{table}.parquet"
+            return spark.read.schema(SOURCE_TABLES[table].stored_schema()).parquet(path)
+        return self.raw(spark, table)
+
     def relation_sql(self, table: str) -> str:
         """The table as a relation in SQL text, for view definitions."""
         if self.root is not None:
@@ -119,7 +141,7 @@ def cast_source(df: DataFrame, table: str) -> DataFrame:
 
 def read_source(spark: SparkSession, sources: SourceSet, table: str) -> DataFrame:
     """Scan a source table with its declared types (every row, repeats kept)."""
-    return cast_source(sources.raw(spark, table), table)
+    return cast_source(sources.scan(spark, table), table)
 
 
 def register_sources(

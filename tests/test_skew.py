@@ -58,3 +58,11 @@ def test_bounded_broadcast(spark):
     plan_big = plan_text(joins.bounded_broadcast(spark.range(11), 10)).lower()
     assert "broadcast" in plan_small
     assert "broadcast" not in plan_big
+
+
+def test_split_anti_and_semi_joins_equal_plain(spark, odd, low_hot_threshold):
+    staged = StagedInputs.read(spark, SourceSet(root=odd))
+    lines = staged.lineitems.where("order_key IS NOT NULL")
+    keys = staged.orders.select("order_key").where("order_key IS NOT NULL")
+    for how in ("left_anti", "left_semi"):
+        assert _rows(joins.skew_join(lines, keys, "order_key", how)) == _rows(lines.join(keys, "order_key", how))
