@@ -105,16 +105,15 @@ def fct_orders_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
 def incremental_fct_orders(
     spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Store the order fact from rows loaded by ``cutoff``, then merge the rows loaded
-    after it; the stored table ends equal to a full rebuild."""
+    """Store the order fact (partitioned by order month) from rows loaded by
+    ``cutoff``, then merge the rows loaded after it, rewriting only the months of the
+    changed orders; the stored table ends equal to a full rebuild."""
     src = SourceSet(root=source_dir)
     t = F.lit(cutoff).cast("timestamp_ntz")
 
-    def staged(table: str, stage, when=None) -> DataFrame:
+    def staged(table: str, stage, when) -> DataFrame:
         raw = src.scan(spark, table)
-        if when is not None:
-            raw = raw.where(when(F.col(arrival_column(table)), t))
-        return stage(cast_source(raw, table))
+        return stage(cast_source(raw.where(when(F.col(arrival_column(table)), t)), table))
 
     whole = StagedInputs.read(spark, src)
     dim = whole.dim_customers()
@@ -125,18 +124,19 @@ def incremental_fct_orders(
         models.fct_orders(models.orders_with_items(early_orders, early_lines), dim, profile=early_orders),
         "fct_orders",
         database,
+        partition_by=("order_month",),
     )
     late_orders = staged("src_orders", staging.stage_orders, lambda c, x: c > x)
     late_lines = staged("src_lineitems", staging.stage_lineitems, lambda c, x: c > x)
-    merged = incremental.merge_changed_orders(
-        read_model(spark, "fct_orders", database),
+    incremental.merge_changed_orders_by_month(
+        spark,
+        database,
         incremental.changed_order_keys(late_orders, late_lines),
         whole.orders,
         whole.lineitems,
         dim,
     )
-    _write_model(merged, "fct_orders", database)
-    return read_model(spark, "fct_orders", database)
+    return read_model(spark, "fct_orders", database).select(*models.FCT_ORDERS_COLUMNS)
 
 
 def arrival_column(table: str) -> str:

@@ -269,8 +269,14 @@ MART_SALES_BY_REGION_SQL = _star("SELECT * FROM mart_sales_by_region")
 
 
 def approx_sales_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The regional mart with an estimated distinct customer count (one shuffle less)."""
-    return _staged(spark, source_dir).mart_sales_by_region(approximate_customers=True)
+    """The regional mart with an estimated distinct customer count.
+
+    The estimate needs a second, filtered pass over the order fact for its small
+    groups, so the fact is computed once and checkpointed to the session's checkpoint
+    folder; both passes read the stored rows.
+    """
+    fct = _staged(spark, source_dir).fct_orders().checkpoint()
+    return models.mart_sales_by_region(fct, approximate_customers=True)
 
 
 # -- scalar functions ----------------------------------------------------------------

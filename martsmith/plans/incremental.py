@@ -1,24 +1,29 @@
 """Keeping the order fact and the regional mart current as late rows arrive.
 
 Orders and lines arrive late (weeks to more than a year). Rather than rebuilding
-everything, ``merge_changed_orders`` recomputes only the orders that gained order rows
-or line rows, from all of their rows, and keeps every other stored fact row; the
-result equals a full rebuild. ``merge_mart_groups`` does the same one level up: it
-recomputes only the (region, month) groups that a changed order was or is in, since a
-distinct customer count cannot be adjusted by addition.
-
-Both return the complete new relation; the caller stores it as a new version (the old
-version stays readable until the swap).
+everything, only the orders that gained order rows or line rows are recomputed, from
+all of their rows, and every other stored fact row is kept; the result equals a full
+rebuild.
+
+* ``merge_changed_orders`` returns the whole new fact (for a first build, or for a
+  caller that stores it as one new version).
+* ``merge_changed_orders_by_month`` works on a fact partitioned by order month and
+  rewrites only the months the changed orders were or are in, swapping those
+  partitions in place; untouched months are neither read nor written.
+* ``merge_mart_groups`` does the same one level up: it recomputes only the
+  (region, month) groups a changed order was or is in, since a distinct customer count
+  cannot be adjusted by addition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.operators.aggregates import REGION_MONTH
 from martsmith.operators.joins import bounded_broadcast
 from martsmith.plans import models
+from martsmith.sinks.tables import replace_partitions
 
 
 def changed_order_keys(*late: DataFrame) -> DataFrame:
@@ -56,6 +61,46 @@ def merge_changed_orders(
     return kept.select(*models.FCT_ORDERS_COLUMNS).unionByName(recomputed)
 
 
+def merge_changed_orders_by_month(
+    spark: SparkSession,
+    database: str,
+    changed_keys: DataFrame,
+    orders: DataFrame,
+    lines: DataFrame,
+    customers: DataFrame,
+    table: str = "fct_orders",
+) -> list:
+    """Merge changed orders into a fact table partitioned by ``order_month``.
+
+    Only the months a changed order was or is in are touched: their stored rows are
+    read (the other months are pruned away), the changed orders' rows are replaced by
+    their recomputed rows, and the new month partitions are swapped in (see
+    ``sinks.replace_partitions``). Returns the touched months.
+    """
+    keys = bounded_broadcast(changed_keys)
+    stored = spark.table(f"`{database}`.`{table}`")
+    recomputed = models.fct_orders(
+        models.orders_with_items(
+            orders.join(keys, "order_key", "left_semi"), lines.join(keys, "order_key", "left_semi")
+        ),
+        customers,
+    ).checkpoint()
+    months = (
+        stored.join(keys, "order_key", "left_semi")
+        .select("order_month")
+        .unionByName(recomputed.select("order_month"))
+        .distinct()
+        .collect()
+    )
+    touched = [r["order_month"] for r in months]
+    if not touched:
+        return []
+    kept = stored.where(F.col("order_month").isin(touched)).join(keys, "order_key", "left_anti")
+    content = kept.select(*models.FCT_ORDERS_COLUMNS).unionByName(recomputed)
+    replace_partitions(content, table, database, "order_month", touched)
+    return touched
+
+
 def _same_group(left: str, right: str) -> Column:
     """Null-safe equality of the (region, month) keys of two aliased frames."""
     return F.col(f"{left}.region_name").eqNullSafe(F.col(f"{right}.region_name")) & F.col(
@@ -63,26 +108,26 @@ def _same_group(left: str, right: str) -> Column:
     ).eqNullSafe(F.col(f"{right}.order_month"))
 
 
+def groups_of(fct: DataFrame, changed_keys: DataFrame) -> DataFrame:
+    """The distinct (region, month) groups holding fact rows of the changed orders."""
+    return fct.join(bounded_broadcast(changed_keys), "order_key", "left_semi").select(*REGION_MONTH).distinct()
+
+
 def merge_mart_groups(
     stored_mart: DataFrame | None,
-    old_fct: DataFrame | None,
+    groups_before: DataFrame | None,
     new_fct: DataFrame,
     changed_keys: DataFrame,
 ) -> DataFrame:
     """The regional mart after recomputing the groups touched by changed orders.
 
-    A group is touched when a changed order has a fact row in it before or after the
-    change. NULL regions form a group of their own, so groups are matched null-safely.
+    A group is touched when a changed order has a fact row in it before the change
+    (``groups_before``, see ``groups_of``, taken before the fact was merged) or after
+    it. NULL regions form a group of their own, so groups are matched null-safely.
     """
-    if stored_mart is None or old_fct is None:
+    if stored_mart is None or groups_before is None:
         return models.mart_sales_by_region(new_fct)
-    keys = bounded_broadcast(changed_keys)
-    touched = (
-        old_fct.join(keys, "order_key", "left_semi")
-        .select(*REGION_MONTH)
-        .unionByName(new_fct.join(keys, "order_key", "left_semi").select(*REGION_MONTH))
-        .distinct()
-    )
+    touched = groups_before.unionByName(groups_of(new_fct, changed_keys)).distinct()
     t = bounded_broadcast(touched).alias("t")
     fct_in_touched = new_fct.alias("f").join(t, _same_group("f", "t"), "left_semi")
     recomputed = models.mart_sales_by_region(fct_in_touched)

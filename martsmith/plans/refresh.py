@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -158,13 +159,22 @@ def build_address(spark: SparkSession, database: str, tags: dict[str, dict[str,
 
 
 def manifest(spark: SparkSession, database: str, names: Iterable[str]) -> DataFrame:
-    """One row per relation: stored name, kind, and the rows read back from it."""
-    rows = []
+    """One row per relation: stored name, kind, and the rows read back from it.
+
+    All relations are counted in one Spark job; the result is read once, so later
+    changes to the relations do not alter it.
+    """
+    parts = []
     for name in names:
         kind = relation_kind(spark, database, name)
         if kind is None:
             raise RuntimeError(f"relation {database}.{name} is missing")
-        rows.append((name, kind, _table(spark, database, name).count()))
+        parts.append(
+            _table(spark, database, name).agg(
+                F.lit(name).alias("relation"), F.lit(kind).alias("kind"), F.count(F.lit(1)).alias("row_count")
+            )
+        )
+    rows = [tuple(r) for r in reduce(DataFrame.unionByName, parts).collect()]
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
 

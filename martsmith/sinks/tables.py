@@ -54,12 +54,12 @@ def new_namespace(spark: SparkSession, prefix: str) -> str:
 
 def relation_kind(spark: SparkSession, database: str, name: str) -> str | None:
     """``'table'``, ``'view'`` or ``None`` for a name in ``database``."""
-    for t in spark.catalog.listTables(database):
-        if t.name == name.lower() or t.name == name:
-            if t.isTemporary:
-                continue
-            return "view" if t.tableType == "VIEW" else "table"
-    return None
+    if not spark.catalog.databaseExists(database) or not spark.catalog.tableExists(
+        f"{_q(database)}.{_q(name)}"
+    ):
+        return None
+    table = spark.catalog.getTable(f"{_q(database)}.{_q(name)}")
+    return "view" if table.tableType == "VIEW" else "table"
 
 
 def drop_relation(spark: SparkSession, database: str, name: str) -> None:
@@ -119,6 +119,56 @@ def write_table(
     return qualified
 
 
+def _partition_value(path: str, column: str) -> str | None:
+    marker = f"/{column}="
+    if marker not in path:
+        return None
+    return path.split(marker, 1)[1].split("/", 1)[0]
+
+
+def replace_partitions(
+    df: DataFrame, name: str, database: str, column: str, values: list
+) -> None:
+    """Replace the partitions ``column = v`` (for each ``v`` in ``values``) of the
+    partitioned table ``database.name`` by the rows of ``df``, keeping all others.
+
+    ``df`` must hold rows of those partitions only. They are written to a fresh
+    version folder; then each touched partition is pointed at its new folder, added
+    if new, or dropped if no row remains. Other partitions are neither read nor
+    rewritten. Each partition swap is atomic; rerunning the same replacement after a
+    stop gives the same table.
+    """
+    spark = df.sparkSession
+    location = new_version_location(spark, database, name)
+    df.write.mode("errorifexists").partitionBy(column).parquet(location)
+    written = {
+        v
+        for v in (_partition_value(f, column) for f in spark.read.parquet(location).inputFiles())
+        if v is not None
+    }
+    qualified = f"{_q(database)}.{_q(name)}"
+    existing = {
+        _partition_value("/" + r[0], column) for r in spark.sql(f"SHOW PARTITIONS {qualified}").collect()
+    }
+    def spec(value: str) -> str:
+        return f"PARTITION ({_q(column)} = {_sql_text(value)})"
+
+    def path(value: str) -> str:
+        return _sql_text(f"{location}/{column}={value}")
+
+    touched = {str(v) for v in values} | written
+    added = sorted(v for v in touched if v in written and v not in existing)
+    moved = sorted(v for v in touched if v in written and v in existing)
+    dropped = sorted(v for v in touched if v not in written and v in existing)
+    for value in moved:
+        spark.sql(f"ALTER TABLE {qualified} {spec(value)} SET LOCATION {path(value)}")
+    if added:
+        spark.sql(f"ALTER TABLE {qualified} ADD " + " ".join(f"{spec(v)} LOCATION {path(v)}" for v in added))
+    if dropped:
+        spark.sql(f"ALTER TABLE {qualified} DROP " + ", ".join(spec(v) for v in dropped))
+    spark.catalog.refreshTable(qualified)
+
+
 def publish_view(
     spark: SparkSession,
     name: str,

@@ -10,9 +10,10 @@ kept current in two stages:
    batches only, and every reader of the folder goes through that log.
 2. **Maintenance.** A second streaming query reads the order keys of newly committed
    arrival files and, per micro-batch (``foreachBatch``), recomputes the fact rows of
-   just those orders from everything that has arrived (``merge_changed_orders``), then
-   the (region, month) groups those orders were or are in (``merge_mart_groups``).
-   Both results are stored as new table versions.
+   just those orders from everything that has arrived and swaps in new versions of
+   only the order months they touch (``merge_changed_orders_by_month``); then it
+   recomputes the (region, month) groups those orders were or are in
+   (``merge_mart_groups``) and stores the small mart as a new version.
 
 Each micro-batch recomputes from the arrivals rather than adding deltas, so replaying
 a batch after a failure gives the same tables: with the checkpoints of both stages a
@@ -33,9 +34,9 @@ from martsmith.sinks.tables import relation_kind, write_table
 from martsmith.sources.tables import SourceSet, cast_source
 
 
-def _write(df: DataFrame, name: str, database: str) -> None:
+def _write(df: DataFrame, name: str, database: str, partition_by: tuple[str, ...] = ()) -> None:
     comment, docs = MODEL_DOCS.get(name, (None, {}))
-    write_table(df, name, database, comment=comment, column_docs=docs)
+    write_table(df, name, database, comment=comment, column_docs=docs, partition_by=partition_by)
 
 
 def _stored(spark: SparkSession, database: str, name: str) -> DataFrame | None:
@@ -80,11 +81,16 @@ class _MartMaintainer:
         lines = staging.stage_lineitems(cast_source(spark.read.parquet(self.lines_path), "src_lineitems"))
         customers = spark.table(f"`{self.database}`.`dim_customers`")
         old_fct = _stored(spark, self.database, "fct_orders")
-        new_fct = incremental.merge_changed_orders(old_fct, keys, orders, lines, customers)
-        _write(new_fct, "fct_orders", self.database)
+        if old_fct is None:
+            first = incremental.merge_changed_orders(None, keys, orders, lines, customers)
+            _write(first, "fct_orders", self.database, partition_by=("order_month",))
+            groups_before = None
+        else:
+            groups_before = incremental.groups_of(old_fct, keys).checkpoint()
+            incremental.merge_changed_orders_by_month(spark, self.database, keys, orders, lines, customers)
         stored_fct = spark.table(f"`{self.database}`.`fct_orders`")
         mart = incremental.merge_mart_groups(
-            _stored(spark, self.database, "mart_sales_by_region"), old_fct, stored_fct, keys
+            _stored(spark, self.database, "mart_sales_by_region"), groups_before, stored_fct, keys
         )
         _write(mart, "mart_sales_by_region", self.database)
 

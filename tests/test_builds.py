@@ -223,3 +223,19 @@ def test_writing_jobs_match_sql(spark, sf0001):
     assert len(docs) == 7 and all(r.description for r in docs)
     per_role = masking_jobs.masked_sql_query(spark, sf0001)
     assert {r.reader_role for r in per_role.collect()} == set(masking.CLEARANCE_ROLES)
+
+
+def test_replace_partitions_touches_only_named_months(spark):
+    import datetime
+
+    from martsmith.sinks.tables import replace_partitions
+
+    database = new_namespace(spark, "parts")
+    jan, feb, mar = (datetime.date(2024, m, 1) for m in (1, 2, 3))
+    first = spark.createDataFrame([(1, jan), (2, feb), (3, feb)], "k bigint, m date")
+    write_table(first, "t", database, partition_by=("m",))
+    replace_partitions(spark.createDataFrame([(4, mar)], "k bigint, m date"), "t", database, "m", [feb, mar])
+    got = sorted((r.k, r.m) for r in spark.table(f"{database}.t").collect())
+    assert got == [(1, jan), (4, mar)]
+    parts = sorted(r[0] for r in spark.sql(f"SHOW PARTITIONS {database}.t").collect())
+    assert parts == ["m=2024-01-01", "m=2024-03-01"]
