@@ -4,9 +4,10 @@ it reads back from storage."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from martsmith.docs import MODEL_DOCS
 from martsmith.jobs.models import STAR_SCHEMA_SQL
@@ -44,18 +45,17 @@ def publish_staging_views(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = register_sources(spark, source_dir, new_namespace(spark, "sources"))
     database = new_namespace(spark, "staging")
     names = refresh.publish_staging_views(spark, sources, database)
-    schema = T.StructType(
-        [
-            T.StructField("view_name", T.StringType()),
-            T.StructField("column_names", T.StringType()),
-            T.StructField("row_count", T.LongType()),
-        ]
-    )
-    rows = []
+    counts = []
     for name in names:
         view = read_model(spark, name, database)
-        rows.append((name, ",".join(view.columns), view.count()))
-    return spark.createDataFrame(rows, schema)
+        counts.append(
+            view.agg(
+                F.lit(name).alias("view_name"),
+                F.lit(",".join(view.columns)).alias("column_names"),
+                F.count(F.lit(1)).alias("row_count"),
+            )
+        )
+    return reduce(DataFrame.unionByName, counts)
 
 
 def model_scan(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -111,14 +111,15 @@ def incremental_fct_orders(
     src = SourceSet(root=source_dir)
     t = F.lit(cutoff).cast("timestamp_ntz")
 
-    def staged(table: str, stage, when) -> DataFrame:
-        raw = src.scan(spark, table)
-        return stage(cast_source(raw.where(when(F.col(arrival_column(table)), t)), table))
+    def staged(table: str, stage, late: bool) -> DataFrame:
+        arrived = F.col(arrival_column(table))
+        rows = src.scan(spark, table).where(arrived > t if late else arrived <= t)
+        return stage(cast_source(rows, table))
 
     whole = StagedInputs.read(spark, src)
     dim = whole.dim_customers()
-    early_orders = staged("src_orders", staging.stage_orders, lambda c, x: c <= x)
-    early_lines = staged("src_lineitems", staging.stage_lineitems, lambda c, x: c <= x)
+    early_orders = staged("src_orders", staging.stage_orders, late=False)
+    early_lines = staged("src_lineitems", staging.stage_lineitems, late=False)
     database = new_namespace(spark, "incremental")
     _write_model(
         models.fct_orders(models.orders_with_items(early_orders, early_lines), dim, profile=early_orders),
@@ -126,8 +127,8 @@ def incremental_fct_orders(
         database,
         partition_by=("order_month",),
     )
-    late_orders = staged("src_orders", staging.stage_orders, lambda c, x: c > x)
-    late_lines = staged("src_lineitems", staging.stage_lineitems, lambda c, x: c > x)
+    late_orders = staged("src_orders", staging.stage_orders, late=True)
+    late_lines = staged("src_lineitems", staging.stage_lineitems, late=True)
     incremental.merge_changed_orders_by_month(
         spark,
         database,

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from martsmith.jobs.models import STAR_SCHEMA_SQL
 from martsmith.operators import checks
-from martsmith.plans import models
+from martsmith.plans import models, refresh
 from martsmith.plans.models import StagedInputs
-from martsmith.sources.tables import SourceSet
+from martsmith.sinks.tables import new_namespace
+from martsmith.sources.tables import SourceSet, register_sources
 
 
 def _staged(spark: SparkSession, source_dir: str) -> StagedInputs:
@@ -120,6 +121,20 @@ def _suite_sql() -> str:
 CHECK_SUITE_SQL = _suite_sql()
 
 
+def check_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 22 declared checks run against a stored build: the staging views and mart
+    tables are built into a fresh namespace first, and the checks read them back."""
+    sources = register_sources(spark, source_dir, new_namespace(spark, "sources"))
+    database = new_namespace(spark, "checked")
+    refresh.refresh(
+        spark,
+        refresh.BuildInputs(sources=sources),
+        database,
+        only=(*refresh.VIEWS, "dim_customers", "fct_orders", "mart_sales_by_region"),
+    )
+    return checks.run_checks(refresh.stored_models(spark, database))
+
+
 # -- described but undeclared rules --------------------------------------------------
 
 

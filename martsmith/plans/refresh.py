@@ -64,11 +64,14 @@ MANIFEST_SCHEMA = T.StructType(
 
 @dataclass(frozen=True)
 class BuildInputs:
-    """What a build reads: the source tables, the seed CSV and the tag declarations."""
+    """What a build reads: the source tables, the seed CSV and the tag declarations.
+
+    The seed and the tags are needed only when ``raw_address`` or ``address`` is built.
+    """
 
     sources: SourceSet
-    seed_csv: str
-    column_tags: DataFrame
+    seed_csv: str | None = None
+    column_tags: DataFrame | None = None
 
 
 def _docs(name: str) -> tuple[str | None, dict[str, str]]:
@@ -196,7 +199,11 @@ def refresh(
         raise ValueError(f"unknown relations: {sorted(unknown)}")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     wanted = set(selected)
-    tags = address_tags(inputs.column_tags) if wanted & {ADDRESS_SEED, ADDRESS_MODEL} else {}
+    tags: dict[str, dict[str, str]] = {}
+    if wanted & {ADDRESS_SEED, ADDRESS_MODEL}:
+        if inputs.column_tags is None or (ADDRESS_SEED in wanted and inputs.seed_csv is None):
+            raise ValueError("building the address relations needs the seed CSV and the column tags")
+        tags = address_tags(inputs.column_tags)
 
     def done(name: str) -> None:
         if on_progress is not None:
@@ -221,6 +228,16 @@ def refresh(
     return manifest(spark, database, [r for r in RELATIONS if r in wanted])
 
 
+def stored_models(spark: SparkSession, database: str) -> dict[str, DataFrame]:
+    """The nine checked models of a build, read from ``database``: the staging views
+    and the stored tables, plus the order totals, recomputed from the views since the
+    build never stores them."""
+    names = (*VIEWS, "dim_customers", "fct_orders", "mart_sales_by_region")
+    frames = {name: _table(spark, database, name) for name in names}
+    frames["int_orders_with_items"] = staged_from_views(spark, database).orders_with_items()
+    return frames
+
+
 def relations_in(spark: SparkSession, database: str) -> DataFrame:
     """Every table and view stored in ``database`` (name and kind)."""
     rows = [

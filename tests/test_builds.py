@@ -239,3 +239,11 @@ def test_replace_partitions_touches_only_named_months(spark):
     assert got == [(1, jan), (4, mar)]
     parts = sorted(r[0] for r in spark.sql(f"SHOW PARTITIONS {database}.t").collect())
     assert parts == ["m=2024-01-01", "m=2024-03-01"]
+
+
+def test_checks_on_a_stored_build_equal_checks_on_sources(spark, sf0001):
+    from martsmith.jobs import checks as check_jobs
+
+    assert assert_same(check_jobs.check_build(spark, sf0001), check_jobs.CHECK_SUITE_SQL, sf0001) == 22
+    with pytest.raises(ValueError):
+        refresh.refresh(spark, BuildInputs(sources=SourceSet(root=sf0001)), new_namespace(spark, "x"), only=("address",))
