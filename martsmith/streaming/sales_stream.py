@@ -6,8 +6,9 @@ cannot chain a stream-stream join into an exact distinct count. The mart is ther
 kept current in two stages:
 
 1. **Arrival.** Each source stream is copied by Spark's file sink into an arrivals
-   folder. The file sink is exactly-once: its commit log lists the files of finished
-   batches only, and every reader of the folder goes through that log.
+   folder, partitioned by a hash bucket of the order key. The file sink is
+   exactly-once: its commit log lists the files of finished batches only, and every
+   reader of the folder goes through that log.
 2. **Maintenance.** A second streaming query reads the order keys of newly committed
    arrival files and, per micro-batch (``foreachBatch``), recomputes the fact rows of
    just those orders from everything that has arrived and swaps in new versions of
@@ -45,10 +46,22 @@ def _stored(spark: SparkSession, database: str, name: str) -> DataFrame | None:
     return spark.table(f"`{database}`.`{name}`")
 
 
+# Hash buckets of the order key that partition the arrivals.
+DEFAULT_KEY_BUCKETS = 256
+BUCKET = "key_bucket"
+
+
+def key_bucket(key: str, buckets: int):
+    """The arrival bucket of an order key (NULL keys land in one bucket)."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
 def _arrival_query(
     spark: SparkSession,
     landing: str,
     target: str,
+    key: str,
+    buckets: int,
     checkpoint: str,
     max_files_per_trigger: int | None,
 ):
@@ -57,7 +70,9 @@ def _arrival_query(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return (
         reader.parquet(landing)
+        .withColumn(BUCKET, key_bucket(key, buckets))
         .writeStream.format("parquet")
+        .partitionBy(BUCKET)
         .option("path", target)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -76,9 +91,18 @@ class _MartMaintainer:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        keys = batch.where(F.col("order_key").isNotNull()).select("order_key").distinct()
-        orders = staging.stage_orders(cast_source(spark.read.parquet(self.orders_path), "src_orders"))
-        lines = staging.stage_lineitems(cast_source(spark.read.parquet(self.lines_path), "src_lineitems"))
+        changed = batch.where(F.col("order_key").isNotNull()).checkpoint()
+        keys = changed.select("order_key").distinct()
+        # Bounded by the number of buckets.
+        buckets = [r[0] for r in changed.select(BUCKET).distinct().collect()]
+        if not buckets:
+            return
+
+        def arrived(path: str, table: str) -> DataFrame:
+            return cast_source(spark.read.parquet(path).where(F.col(BUCKET).isin(buckets)), table)
+
+        orders = staging.stage_orders(arrived(self.orders_path, "src_orders"))
+        lines = staging.stage_lineitems(arrived(self.lines_path, "src_lineitems"))
         customers = spark.table(f"`{self.database}`.`dim_customers`")
         old_fct = _stored(spark, self.database, "fct_orders")
         if old_fct is None:
@@ -104,6 +128,7 @@ def run_sales_stream(
     state_root: str,
     *,
     max_files_per_trigger: int | None = None,
+    key_buckets: int = DEFAULT_KEY_BUCKETS,
 ) -> DataFrame:
     """Process every order and line file that has landed, then return the stored mart.
 
@@ -112,27 +137,28 @@ def run_sales_stream(
     nation and region tables; ``state_root`` is a folder on shared storage for the
     arrivals and the checkpoints (``spark.checkpoint.dir`` is the usual choice).
     Calling again with the same ``state_root`` and ``database`` resumes from saved
-    progress and processes only what arrived since.
+    progress and processes only what arrived since; ``key_buckets`` must then stay the
+    same.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     root = state_root.rstrip("/")
     orders_path, lines_path = f"{root}/arrivals/orders", f"{root}/arrivals/lines"
     if relation_kind(spark, database, "dim_customers") is None:
         _write(StagedInputs.read(spark, dimensions).dim_customers(), "dim_customers", database)
-    for landing, target, name in (
-        (orders_landing, orders_path, "orders"),
-        (lines_landing, lines_path, "lines"),
+    for landing, target, key, name in (
+        (orders_landing, orders_path, "o_orderkey", "orders"),
+        (lines_landing, lines_path, "l_orderkey", "lines"),
     ):
         _arrival_query(
-            spark, landing, target, f"{root}/checkpoints/arrive_{name}", max_files_per_trigger
+            spark, landing, target, key, key_buckets, f"{root}/checkpoints/arrive_{name}", max_files_per_trigger
         ).awaitTermination()
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     arrived_orders = reader.schema(spark.read.parquet(orders_path).schema).parquet(orders_path)
     arrived_lines = reader.schema(spark.read.parquet(lines_path).schema).parquet(lines_path)
-    changed = arrived_orders.select(F.col("o_orderkey").alias("order_key")).unionByName(
-        arrived_lines.select(F.col("l_orderkey").alias("order_key"))
+    changed = arrived_orders.select(F.col("o_orderkey").alias("order_key"), BUCKET).unionByName(
+        arrived_lines.select(F.col("l_orderkey").alias("order_key"), BUCKET)
     )
     (
         changed.writeStream.foreachBatch(_MartMaintainer(spark, database, orders_path, lines_path))
