@@ -256,6 +256,13 @@ EXAMPLE_READER_SQL = (
 )
 
 
+# The example query over the address rows each clearance role sees.
+MASKED_SQL_QUERY_SQL = (
+    "SELECT reader_role, prefecture, city, count(*) AS address_rows, count(DISTINCT zip) AS zips "
+    f"FROM ({_by_role_sql()}) GROUP BY reader_role, prefecture, city"
+)
+
+
 def masked_sql_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """The same SQL run by readers of each clearance role against the stored address
     table: every reader's session resolves ``address`` to a masking view."""

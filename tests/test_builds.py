@@ -219,10 +219,12 @@ def test_writing_jobs_match_sql(spark, sf0001):
     assert assert_same(builds.model_scan(spark, sf0001), model_jobs.DIM_CUSTOMERS_SQL, sf0001)
     assert assert_same(builds.ephemeral_step(spark, sf0001), model_jobs.INT_ORDERS_WITH_ITEMS_SQL, sf0001)
     assert assert_same(builds.publish_staging_views(spark, sf0001), builds.PUBLISH_STAGING_VIEWS_SQL, sf0001)
-    docs = builds.documented_table(spark, sf0001).collect()
-    assert len(docs) == 7 and all(r.description for r in docs)
-    per_role = masking_jobs.masked_sql_query(spark, sf0001)
-    assert {r.reader_role for r in per_role.collect()} == set(masking.CLEARANCE_ROLES)
+    from martsmith.docs import MODEL_DOCS
+
+    table_doc, column_docs = MODEL_DOCS["dim_customers"]
+    docs = {r.column_name: r.description for r in builds.documented_table(spark, sf0001).collect()}
+    assert docs == {None: table_doc, **column_docs}
+    assert assert_same(masking_jobs.masked_sql_query(spark, sf0001), masking_jobs.MASKED_SQL_QUERY_SQL, sf0001)
 
 
 def test_replace_partitions_touches_only_named_months(spark):
