@@ -18,8 +18,10 @@ kept current in two stages:
 
 Each micro-batch recomputes from the arrivals rather than adding deltas, so replaying
 a batch after a failure gives the same tables: with the checkpoints of both stages a
-restart resumes where it stopped and counts no row twice. Lines that arrive before
-their order simply form no fact row until the order arrives.
+restart resumes where it stopped and counts no row twice. The fact records which batch
+it started merging; a replay of that batch rebuilds the mart from the stored fact,
+since the groups the changed orders were in before the merge can no longer be read. Lines that arrive before their
+order simply form no fact row until the order arrives.
 """
 
 from __future__ import annotations
@@ -80,6 +82,19 @@ def _arrival_query(
     )
 
 
+# Table property of the fact naming the micro-batch whose merge started last.
+FACT_BATCH = "martsmith.merging_batch"
+
+
+def _property(spark: SparkSession, database: str, name: str, key: str) -> str | None:
+    rows = spark.sql(f"SHOW TBLPROPERTIES `{database}`.`{name}`").collect()
+    return next((r["value"] for r in rows if r["key"] == key), None)
+
+
+def _set_property(spark: SparkSession, database: str, name: str, key: str, value: int) -> None:
+    spark.sql(f"ALTER TABLE `{database}`.`{name}` SET TBLPROPERTIES ('{key}' = '{value}')")
+
+
 class _MartMaintainer:
     """The ``foreachBatch`` function of the maintenance stage."""
 
@@ -105,17 +120,21 @@ class _MartMaintainer:
         lines = staging.stage_lineitems(arrived(self.lines_path, "src_lineitems"))
         customers = spark.table(f"`{self.database}`.`dim_customers`")
         old_fct = _stored(spark, self.database, "fct_orders")
+        old_mart = _stored(spark, self.database, "mart_sales_by_region")
+        replay = old_fct is not None and _property(spark, self.database, "fct_orders", FACT_BATCH) == str(
+            batch_id
+        )
         if old_fct is None:
             first = incremental.merge_changed_orders(None, keys, orders, lines, customers)
             _write(first, "fct_orders", self.database, partition_by=("order_month",))
             groups_before = None
         else:
-            groups_before = incremental.groups_of(old_fct, keys).checkpoint()
+            groups_before = None if replay else incremental.groups_of(old_fct, keys).checkpoint()
+            _set_property(spark, self.database, "fct_orders", FACT_BATCH, batch_id)
             incremental.merge_changed_orders_by_month(spark, self.database, keys, orders, lines, customers)
+        _set_property(spark, self.database, "fct_orders", FACT_BATCH, batch_id)
         stored_fct = spark.table(f"`{self.database}`.`fct_orders`")
-        mart = incremental.merge_mart_groups(
-            _stored(spark, self.database, "mart_sales_by_region"), groups_before, stored_fct, keys
-        )
+        mart = incremental.merge_mart_groups(old_mart, groups_before, stored_fct, keys)
         _write(mart, "mart_sales_by_region", self.database)
 
 

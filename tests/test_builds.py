@@ -249,3 +249,34 @@ def test_checks_on_a_stored_build_equal_checks_on_sources(spark, sf0001):
     assert assert_same(check_jobs.check_build(spark, sf0001), check_jobs.CHECK_SUITE_SQL, sf0001) == 22
     with pytest.raises(ValueError):
         refresh.refresh(spark, BuildInputs(sources=SourceSet(root=sf0001)), new_namespace(spark, "x"), only=("address",))
+
+
+def test_stream_replay_after_stop_between_fact_and_mart(spark, sf0001, monkeypatch):
+    from martsmith.streaming import sales_stream
+
+    src = SourceSet(root=sf0001)
+    state = _scratch()
+    orders_landing, lines_landing = os.path.join(state, "orders"), os.path.join(state, "lines")
+    orders = src.raw(spark, "src_orders")
+    lines = src.raw(spark, "src_lineitems")
+    database = "replay_" + uuid.uuid4().hex[:8]
+    split = F.lit("2023-01-01 00:00:00").cast("timestamp_ntz")
+    orders.where(F.col("o_loaded_at") < split).write.parquet(orders_landing)
+    lines.where(F.col("l_loaded_at") < split).write.parquet(lines_landing)
+    run_sales_stream(spark, orders_landing, lines_landing, src, database, os.path.join(state, "s"), key_buckets=8)
+    orders.where(F.col("o_loaded_at") >= split).write.mode("append").parquet(orders_landing)
+    lines.where(F.col("l_loaded_at") >= split).write.mode("append").parquet(lines_landing)
+
+    real_write = sales_stream._write
+
+    def stop_before_mart(df, name, database, partition_by=()):
+        if name == "mart_sales_by_region":
+            raise RuntimeError("stopped")
+        real_write(df, name, database, partition_by)
+
+    monkeypatch.setattr(sales_stream, "_write", stop_before_mart)
+    with pytest.raises(Exception):
+        run_sales_stream(spark, orders_landing, lines_landing, src, database, os.path.join(state, "s"), key_buckets=8)
+    monkeypatch.setattr(sales_stream, "_write", real_write)
+    mart = run_sales_stream(spark, orders_landing, lines_landing, src, database, os.path.join(state, "s"), key_buckets=8)
+    assert assert_same(mart, model_jobs.MART_SALES_BY_REGION_SQL, sf0001) > 0
