@@ -64,7 +64,7 @@ def model_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     staged = StagedInputs.read(spark, SourceSet(root=source_dir))
     database = new_namespace(spark, "scan")
     other = new_namespace(spark, "other")
-    _write_model(staged.dim_customers().limit(0), "dim_customers", other)
+    write_table(spark.range(3).selectExpr("id AS customer_key"), "dim_customers", other)
     _write_model(staged.dim_customers(), "dim_customers", database)
     return read_model(spark, "dim_customers", database)
 
