@@ -98,7 +98,9 @@ def fct_orders_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
     fct = StagedInputs.read(spark, SourceSet(root=source_dir)).fct_orders()
     database = new_namespace(spark, "partitioned")
     for _ in range(2):
-        qualified = _write_model(fct, "fct_orders", database, partition_by=("order_month",))
+        qualified = _write_model(
+            fct, "fct_orders", database, partition_by=("order_month",), cluster_by=("order_key",)
+        )
     return spark.table(qualified).select(*models.FCT_ORDERS_COLUMNS)
 
 
@@ -126,6 +128,7 @@ def incremental_fct_orders(
         "fct_orders",
         database,
         partition_by=("order_month",),
+        cluster_by=("order_key",),
     )
     late_orders = staged("src_orders", staging.stage_orders, late=True)
     late_lines = staged("src_lineitems", staging.stage_lineitems, late=True)

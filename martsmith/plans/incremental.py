@@ -97,7 +97,7 @@ def merge_changed_orders_by_month(
         return []
     kept = stored.where(F.col("order_month").isin(touched)).join(keys, "order_key", "left_anti")
     content = kept.select(*models.FCT_ORDERS_COLUMNS).unionByName(recomputed)
-    replace_partitions(content, table, database, "order_month", touched)
+    replace_partitions(content, table, database, "order_month", touched, cluster_by=("order_key",))
     return touched
 
 

@@ -82,6 +82,14 @@ def new_version_location(spark: SparkSession, database: str, name: str) -> str:
     return f"{_database_location(spark, database)}/{name}.versions/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def _clustered(df: DataFrame, partition_by: tuple[str, ...], cluster_by: tuple[str, ...]) -> DataFrame:
+    """Range-partition rows by the partition columns (then ``cluster_by``) before a
+    partitioned write, so each task writes one contiguous slice -- about one file per
+    task instead of one per task and partition value -- sorted by ``cluster_by``
+    within each value, which lets min/max statistics skip files."""
+    return df.repartitionByRange(*partition_by, *cluster_by).sortWithinPartitions(*partition_by, *cluster_by)
+
+
 def write_table(
     df: DataFrame,
     name: str,
@@ -90,12 +98,14 @@ def write_table(
     comment: str | None = None,
     column_docs: dict[str, str] | None = None,
     partition_by: tuple[str, ...] = (),
+    cluster_by: tuple[str, ...] = (),
 ) -> str:
     """Store ``df`` as table ``database.name``, fully replacing any earlier table or
     view of that name. ``name`` is the stored name (an alias of the model's own name).
 
     Returns the qualified name. The data are written as Parquet with the frame's
-    schema, column metadata included; ``partition_by`` writes one folder per value.
+    schema, column metadata included; ``partition_by`` writes one folder per value,
+    with rows range-clustered by the partition columns and ``cluster_by``.
     """
     spark = df.sparkSession
     if column_docs:
@@ -103,7 +113,7 @@ def write_table(
     location = new_version_location(spark, database, name)
     writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = _clustered(df, partition_by, cluster_by).write.mode("errorifexists").partitionBy(*partition_by)
     writer.parquet(location)
     qualified = f"{_q(database)}.{_q(name)}"
     drop_relation(spark, database, name)
@@ -127,7 +137,7 @@ def _partition_value(path: str, column: str) -> str | None:
 
 
 def replace_partitions(
-    df: DataFrame, name: str, database: str, column: str, values: list
+    df: DataFrame, name: str, database: str, column: str, values: list, cluster_by: tuple[str, ...] = ()
 ) -> None:
     """Replace the partitions ``column = v`` (for each ``v`` in ``values``) of the
     partitioned table ``database.name`` by the rows of ``df``, keeping all others.
@@ -140,7 +150,7 @@ def replace_partitions(
     """
     spark = df.sparkSession
     location = new_version_location(spark, database, name)
-    df.write.mode("errorifexists").partitionBy(column).parquet(location)
+    _clustered(df, (column,), cluster_by).write.mode("errorifexists").partitionBy(column).parquet(location)
     written = {
         v
         for v in (_partition_value(f, column) for f in spark.read.parquet(location).inputFiles())

@@ -39,7 +39,15 @@ from martsmith.sources.tables import SourceSet, cast_source
 
 def _write(df: DataFrame, name: str, database: str, partition_by: tuple[str, ...] = ()) -> None:
     comment, docs = MODEL_DOCS.get(name, (None, {}))
-    write_table(df, name, database, comment=comment, column_docs=docs, partition_by=partition_by)
+    write_table(
+        df,
+        name,
+        database,
+        comment=comment,
+        column_docs=docs,
+        partition_by=partition_by,
+        cluster_by=("order_key",) if partition_by else (),
+    )
 
 
 def _stored(spark: SparkSession, database: str, name: str) -> DataFrame | None:
