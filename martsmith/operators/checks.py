@@ -18,8 +18,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martsmith.operators.joins import skew_join
-
 NOT_NULL = "not_null"
 UNIQUE = "unique"
 RELATIONSHIPS = "relationships"
@@ -85,12 +83,13 @@ def duplicate_keys(df: DataFrame, *columns: str) -> DataFrame:
 def orphan_rows(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """Child rows whose non-NULL ``column`` matches no ``parent.field``; repeats kept.
 
-    Child keys that hold a large share of the rows (one order may own a tenth of all
-    lines) are anti-joined against a broadcast of their few parent rows, so they never
-    gather in one task.
+    A child key may hold a large share of the rows (one order owns a tenth of all
+    lines). The anti join's result feeds nothing that depends on its partitioning, so
+    adaptive execution splits such a key's partition at run time. Counting forms
+    (``orphan_keys``) aggregate per key first instead.
     """
     parent_keys = parent.select(F.col(field).alias(column)).where(F.col(column).isNotNull())
-    return skew_join(child.where(F.col(column).isNotNull()), parent_keys, column, "left_anti")
+    return child.where(F.col(column).isNotNull()).join(parent_keys, column, "left_anti")
 
 
 def orphan_keys(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:

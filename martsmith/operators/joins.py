@@ -5,16 +5,19 @@ Two tools keep the joins scalable:
 * ``bounded_broadcast`` broadcasts a lookup side only after counting that it holds at
   most a given number of rows; beyond that it leaves the choice to the planner, which
   falls back to a shuffle join.
-* ``skew_join`` splits the keys of the large side that alone hold more rows than one
-  task should process ("hot" keys, found by an aggregation whose result is bounded).
-  Rows with a hot key are joined to a size-checked broadcast of the matching rows of
-  the other side, without moving them; all other rows take the ordinary shuffle join.
-  The union of the two parts is exactly the plain join.
+* ``skew_join`` splits off the keys of the large side that may each hold a noticeable
+  share of its rows ("hot" keys). They are found in one pass by Spark's frequent-items
+  summary (``DataFrame.stat.freqItems``), which keeps at most ``1 / share`` counters per
+  partition and shuffles no key counts. It can report a few keys that are not hot, never
+  miss one that is, and returns a bounded list. Rows with a hot key are joined to a
+  size-checked broadcast of the matching rows of the other side, without moving them;
+  all other rows take the ordinary shuffle join. The union of the two parts is exactly
+  the plain join, whichever keys were split.
 
 Thresholds come from the session configuration, so one setting tunes a whole job:
 
 * ``spark.martsmith.broadcast.maxRows`` (default 100000): largest side ever broadcast.
-* ``spark.martsmith.skew.hotKeyRows`` (default 2000000): rows that make a key hot.
+* ``spark.martsmith.skew.hotKeyShare`` (default 0.001): share of rows that makes a key hot.
 * ``spark.martsmith.skew.maxHotKeys`` (default 1000): most hot keys split off per join.
 """
 
@@ -24,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_MAX_ROWS = 100_000
-DEFAULT_HOT_KEY_ROWS = 2_000_000
+DEFAULT_HOT_KEY_SHARE = 0.001
 DEFAULT_MAX_HOT_KEYS = 1_000
 
 
@@ -46,30 +49,22 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
 
 
 def find_hot_keys(
-    df: DataFrame, key: str, min_rows: int | None = None, max_keys: int | None = None
+    df: DataFrame, key: str, share: float | None = None, max_keys: int | None = None
 ) -> list:
-    """Non-NULL values of ``key`` held by at least ``min_rows`` rows of ``df``.
+    """Non-NULL values of ``key`` that may each hold at least ``share`` of the rows.
 
-    Counting is partially aggregated before the shuffle, and at most ``max_keys``
-    values (the heaviest) reach the driver. Keys past that limit are still joined
-    correctly, by the shuffle join.
+    One pass over the key column with a frequent-items summary: every key above the
+    share is returned, possibly with a few below it, at most ``max_keys`` in all. Keys
+    left out are still joined correctly, by the shuffle join.
     """
-    threshold = min_rows if min_rows is not None else _conf_int(
-        df, "spark.martsmith.skew.hotKeyRows", DEFAULT_HOT_KEY_ROWS
+    support = share if share is not None else float(
+        df.sparkSession.conf.get("spark.martsmith.skew.hotKeyShare", str(DEFAULT_HOT_KEY_SHARE))
     )
     limit = max_keys if max_keys is not None else _conf_int(
         df, "spark.martsmith.skew.maxHotKeys", DEFAULT_MAX_HOT_KEYS
     )
-    rows = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .count()
-        .where(F.col("count") >= threshold)
-        .orderBy(F.col("count").desc())
-        .limit(limit)
-        .collect()
-    )
-    return [r[key] for r in rows]
+    items = df.where(F.col(key).isNotNull()).stat.freqItems([key], support).first()[0]
+    return [k for k in items if k is not None][:limit]
 
 
 def skew_join(
@@ -112,14 +107,14 @@ def join_orders_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Inner join of staged orders to staged lines on ``order_key``, one-to-many.
 
     One row per (order row, line row) pair of equal non-NULL key; orders without lines
-    and lines without an order drop out. Hot orders (one standing order may hold a
-    tenth of all lines) are split off so their lines never gather in one task.
+    and lines without an order drop out. One standing order may hold a tenth of all
+    lines. Nothing downstream depends on this join's partitioning, so adaptive
+    execution's skew-join handling (``spark.sql.adaptive.skewJoin.enabled``) splits that
+    order's partition at run time, at no upfront cost; the models never need the pairs
+    themselves and sum lines per order before joining (``plans.models.order_grain``).
     """
-    pairs = skew_join(
-        lines.select("order_key", "line_number", "quantity", "net_amount"),
-        orders.select("order_key", "customer_key", "order_status"),
-        "order_key",
-        "inner",
+    pairs = lines.select("order_key", "line_number", "quantity", "net_amount").join(
+        orders.select("order_key", "customer_key", "order_status"), "order_key", "inner"
     )
     return pairs.select(
         "order_key", "customer_key", "order_status", "line_number", "quantity", "net_amount"

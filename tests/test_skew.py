@@ -6,7 +6,6 @@ from collections import Counter
 
 import pytest
 
-from martsmith.jobs import models as jobs
 from martsmith.operators import joins
 from martsmith.plans.models import StagedInputs
 from martsmith.sources.tables import SourceSet
@@ -15,9 +14,9 @@ from tests.compare import plan_text
 
 @pytest.fixture
 def low_hot_threshold(spark):
-    spark.conf.set("spark.martsmith.skew.hotKeyRows", "100")
+    spark.conf.set("spark.martsmith.skew.hotKeyShare", "0.02")
     yield
-    spark.conf.unset("spark.martsmith.skew.hotKeyRows")
+    spark.conf.unset("spark.martsmith.skew.hotKeyShare")
 
 
 def _rows(df):
@@ -26,9 +25,14 @@ def _rows(df):
 
 def test_hot_keys_are_found(spark, sf001, low_hot_threshold):
     staged = StagedInputs.read(spark, SourceSet(root=sf001))
-    assert joins.find_hot_keys(staged.orders, "customer_key")
-    assert joins.find_hot_keys(staged.lineitems, "order_key")
-    assert joins.find_hot_keys(staged.orders, "customer_key", max_keys=1).__len__() == 1
+    for df, key in ((staged.orders, "customer_key"), (staged.lineitems, "order_key")):
+        counts = df.where(f"{key} IS NOT NULL").groupBy(key).count()
+        total = df.where(f"{key} IS NOT NULL").count()
+        heaviest = counts.orderBy("count", ascending=False).first()
+        assert heaviest["count"] >= 0.02 * total
+        found = joins.find_hot_keys(df, key)
+        assert heaviest[key] in found and None not in found
+    assert len(joins.find_hot_keys(staged.orders, "customer_key", max_keys=1)) == 1
 
 
 def test_split_joins_equal_plain_joins(spark, sf001, low_hot_threshold):
@@ -39,18 +43,14 @@ def test_split_joins_equal_plain_joins(spark, sf001, low_hot_threshold):
         split = joins.skew_join(totals, dim, "customer_key", how)
         assert "Union" in plan_text(split)
         assert _rows(split) == _rows(totals.join(dim, "customer_key", how))
-    pairs = jobs.join_orders_lines(spark, sf001)
-    plain = staged.lineitems.select("order_key", "line_number", "quantity", "net_amount").join(
-        staged.orders.select("order_key", "customer_key", "order_status"), "order_key"
-    )
-    assert _rows(pairs) == _rows(
-        plain.select("order_key", "customer_key", "order_status", "line_number", "quantity", "net_amount")
-    )
+    lines = staged.lineitems.select("order_key", "line_number", "quantity", "net_amount")
+    orders = staged.orders.select("order_key", "customer_key", "order_status")
+    assert _rows(joins.skew_join(lines, orders, "order_key", "inner")) == _rows(lines.join(orders, "order_key"))
 
 
-def test_no_hot_keys_means_plain_join(spark, sf001):
-    staged = StagedInputs.read(spark, SourceSet(root=sf001))
-    assert joins.find_hot_keys(staged.orders, "customer_key") == []
+def test_no_hot_keys_in_uniform_keys(spark):
+    uniform = spark.range(0, 10_000, 1, 8).withColumnRenamed("id", "k")
+    assert joins.find_hot_keys(uniform, "k", share=0.3) == []
 
 
 def test_bounded_broadcast(spark):
