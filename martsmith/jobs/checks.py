@@ -240,14 +240,15 @@ def check_total_price_reconciles(spark: SparkSession, source_dir: str) -> DataFr
             ).alias("line_total")
         )
     )
-    prices = s.orders.select("order_key", "total_price").distinct()
-    joined = prices.join(line_totals, "order_key", "inner")
+    joined = s.orders.select("order_key", "total_price").join(line_totals, "order_key", "inner")
     differs = (
         F.col("total_price").isNull()
         | F.col("line_total").isNull()
         | (F.col("total_price") != F.col("line_total"))
     )
-    return joined.where(differs).select("order_key", "total_price", "line_total")
+    # Distinct after the join: the join output is already partitioned by order key, so
+    # removing repeated (order, price) pairs needs no further shuffle.
+    return joined.where(differs).select("order_key", "total_price", "line_total").distinct()
 
 
 CHECK_TOTAL_PRICE_RECONCILES_SQL = STAR_SCHEMA_SQL + (
