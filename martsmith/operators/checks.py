@@ -136,7 +136,7 @@ def _check_row(model: str, column: str, check: str, failures) -> "F.Column":
 
 
 def _explode(summary: DataFrame, rows: list) -> DataFrame:
-    return summary.select(F.explode(F.array(*rows)).alias("c")).select("c.*")
+    return summary.select(F.inline(F.array(*rows)))
 
 
 def _model_counts(model: str, df: DataFrame, model_checks: list[Check]) -> DataFrame | None:
