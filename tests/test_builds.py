@@ -3,7 +3,6 @@ merge and the streaming mart."""
 
 from __future__ import annotations
 
-import csv
 import os
 import tempfile
 import uuid
@@ -49,15 +48,16 @@ def inputs(spark, sf0001) -> BuildInputs:
 
 def test_csv_keeps_leading_zeros_empty_strings_and_nulls(spark):
     path = os.path.join(_scratch(), "seed.csv")
-    # Made-up address rows for the test.
-    with open(path, "w", newline="", encoding="utf-8") as f:
-        w = csv.writer(f, quoting=csv.QUOTE_MINIMAL)
-        w.writerow(["account_id", "city", "address", "fax"])
-        w.writerow(["1", "Kita ", "0042", '""'])
-        w.writerow(["2", "東京, 都", "0007", ""])
-        w.writerow(["3", ' "quoted" ', "1234", " "])
-    text = open(path, encoding="utf-8").read().replace('""""""', '""')
-    open(path, "w", encoding="utf-8").write(text)
+    # Made-up address rows for the test: a quoted empty fax, an empty (NULL) fax, a
+    # blank fax, a trailing blank, a comma and doubled quotes inside quoted fields.
+    text = (
+        "account_id,city,address,fax\n"
+        '1,Kita ,0042,""\n'
+        '2,"東京, 都",0007,\n'
+        '3," ""quoted"" ",1234, \n'
+    )
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(text)
     typed = load_csv(spark, path, {"address": "string"})
     assert typed.dtypes == [("account_id", "int"), ("city", "string"), ("address", "string"), ("fax", "string")]
     assert [tuple(r) for r in typed.orderBy("account_id").collect()] == [
@@ -67,6 +67,8 @@ def test_csv_keeps_leading_zeros_empty_strings_and_nulls(spark):
     ]
     inferred = load_csv(spark, path)
     assert dict(inferred.dtypes)["address"] == "int"
+    every = {"account_id": "bigint", "city": "string", "address": "string", "fax": "string"}
+    assert load_csv(spark, path, every).dtypes[0] == ("account_id", "bigint")
     with pytest.raises(ValueError):
         load_csv(spark, path, {"nope": "string"})
 
