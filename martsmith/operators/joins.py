@@ -6,10 +6,10 @@ Two tools keep the joins scalable:
   most a given number of rows; beyond that it leaves the choice to the planner, which
   falls back to a shuffle join.
 * ``skew_join`` splits off the keys of the large side that may each hold a noticeable
-  share of its rows ("hot" keys). They are found in one pass by Spark's frequent-items
-  summary (``DataFrame.stat.freqItems``), which keeps at most ``1 / share`` counters per
-  partition and shuffles no key counts. It can report a few keys that are not hot, never
-  miss one that is, and returns a bounded list. Rows with a hot key are joined to a
+  share of its rows ("hot" keys). Spark's frequent-items summary
+  (``DataFrame.stat.freqItems``, at most ``1 / share`` counters per partition) proposes
+  candidates without shuffling key counts, and one small grouping keeps those that
+  really are above the share, so the list is bounded and exact. Rows with a hot key are joined to a
   size-checked broadcast of the matching rows of the other side, without moving them;
   all other rows take the ordinary shuffle join. The union of the two parts is exactly
   the plain join, whichever keys were split.
@@ -51,11 +51,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
 def find_hot_keys(
     df: DataFrame, key: str, share: float | None = None, max_keys: int | None = None
 ) -> list:
-    """Non-NULL values of ``key`` that may each hold at least ``share`` of the rows.
-
-    One pass over the key column with a frequent-items summary: every key above the
-    share is returned, possibly with a few below it, at most ``max_keys`` in all. Keys
-    left out are still joined correctly, by the shuffle join.
+    """Non-NULL values of ``key`` that each hold at least ``share`` of the rows,
+    heaviest first, at most ``max_keys`` of them.
+
+    Two passes over the key column, neither shuffling more than about ``1 / share``
+    rows: a frequent-items summary proposes candidates (every hot key, plus some that
+    are not), then one grouping by "candidate or not" counts each candidate and the
+    total, and keeps the candidates above the share. Keys left out are still joined
+    correctly, by the shuffle join.
     """
     support = share if share is not None else float(
         df.sparkSession.conf.get("spark.martsmith.skew.hotKeyShare", str(DEFAULT_HOT_KEY_SHARE))
@@ -63,8 +66,22 @@ def find_hot_keys(
     limit = max_keys if max_keys is not None else _conf_int(
         df, "spark.martsmith.skew.maxHotKeys", DEFAULT_MAX_HOT_KEYS
     )
-    items = df.where(F.col(key).isNotNull()).stat.freqItems([key], support).first()[0]
-    return [k for k in items if k is not None][:limit]
+    keys = df.where(F.col(key).isNotNull()).select(key)
+    candidates = [k for k in keys.stat.freqItems([key], support).first()[0] if k is not None]
+    if not candidates:
+        return []
+    counts = (
+        keys.groupBy(F.when(F.col(key).isin(candidates), F.col(key)).alias("candidate"))
+        .count()
+        .collect()
+    )
+    total = sum(r["count"] for r in counts)
+    hot = sorted(
+        ((r["count"], r["candidate"]) for r in counts if r["candidate"] is not None and r["count"] >= support * total),
+        key=lambda pair: pair[0],
+        reverse=True,
+    )
+    return [k for _, k in hot[:limit]]
 
 
 def skew_join(
