@@ -38,6 +38,8 @@ def seen_digests(arrivals: DataFrame, folder: str) -> DataFrame:
     """Copies and kept row of each digest, from a stream over the stored ``arrivals``."""
     session = arrivals.sparkSession.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    # Reserving log space ahead would cost far more disk than small states need.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     updates = f"{folder}/updates"
     stream = (
         session.readStream.schema(arrivals.schema)
