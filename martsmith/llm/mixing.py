@@ -118,7 +118,7 @@ def mix(
         "target",
         taken.alias("taken"),
         F.transform(left, lambda start: due_time(start / F.col("target"), F.col("slope"))).alias("positions"),
-    ).orderBy(F.get("positions", F.lit(0)).asc_nulls_last())
+    ).orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), spread("id"))
 
 
 def training_order(documents: DataFrame, **options) -> DataFrame:
