@@ -73,19 +73,6 @@ MODEL_DOCS: dict[str, tuple[str, dict[str, str]]] = {
             "region_name": "地域名（例: ASIA, EUROPE など）",
         },
     ),
-    "int_orders_with_items": (
-        "注文と明細を結合し、注文粒度に集約した中間モデル",
-        {
-            "order_key": "注文キー（主キー）",
-            "customer_key": "顧客キー",
-            "order_date": "注文日",
-            "order_month": "注文年月（月初日）",
-            "order_status": "注文ステータス（F: 完了, O: 未完了, P: 一部完了）",
-            "line_item_count": "注文に含まれる明細行数",
-            "total_quantity": "数量合計（明細の quantity の合計）",
-            "net_sales_amount": "純売上合計（明細の net_amount の合計）",
-        },
-    ),
     "dim_customers": (
         "顧客ディメンション。国名・地域名を付与済み",
         {

@@ -28,15 +28,12 @@ def _write_model(df: DataFrame, name: str, database: str, **kw) -> str:
 
 def build_address_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the address seed as table ``address`` with masking tags on six columns
-    and the declared descriptions; written twice to show that an overwrite keeps
-    them. Returns the stored table as a fully cleared reader sees it."""
+    and the declared descriptions. Returns the stored table as a fully cleared reader sees it."""
     src = SourceSet(root=source_dir)
     database = new_namespace(spark, "address")
     tags = refresh.address_tags(src.raw(spark, "column_tags"))
     address = masking.tag_columns(staging.address_table(src.raw(spark, "raw_address")), tags)
-    for _ in range(2):
-        qualified = _write_model(address, refresh.ADDRESS_MODEL, database)
-    return spark.table(qualified)
+    return spark.table(_write_model(address, refresh.ADDRESS_MODEL, database))
 
 
 def publish_staging_views(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -59,12 +56,9 @@ def publish_staging_views(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def model_scan(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Read the stored customer dimension back by name in the namespace it was built
-    in (a table of the same name elsewhere is not read)."""
+    """Read the stored customer dimension back by name in the namespace it was built in."""
     staged = StagedInputs.read(spark, SourceSet(root=source_dir))
     database = new_namespace(spark, "scan")
-    other = new_namespace(spark, "other")
-    write_table(spark.range(3).selectExpr("id AS customer_key"), "dim_customers", other)
     _write_model(staged.dim_customers(), "dim_customers", database)
     return read_model(spark, "dim_customers", database)
 
@@ -83,24 +77,20 @@ def ephemeral_step(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def documented_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the customer dimension with its descriptions (twice, to show they survive
-    an overwrite) and read the descriptions back from the stored table."""
+    """Write the customer dimension with its descriptions and read them back from the
+    stored table."""
     staged = StagedInputs.read(spark, SourceSet(root=source_dir))
     database = new_namespace(spark, "docs")
-    for _ in range(2):
-        _write_model(staged.dim_customers(), "dim_customers", database)
+    _write_model(staged.dim_customers(), "dim_customers", database)
     return describe_relation(spark, database, "dim_customers")
 
 
 def fct_orders_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the order fact partitioned by order month (twice: a rewrite replaces all
-    partitions) and read it back in the fact's column order."""
+    """Write the order fact partitioned by order month and read it back in the fact's
+    column order."""
     fct = StagedInputs.read(spark, SourceSet(root=source_dir)).fct_orders()
     database = new_namespace(spark, "partitioned")
-    for _ in range(2):
-        qualified = _write_model(
-            fct, "fct_orders", database, partition_by=("order_month",), cluster_by=("order_key",)
-        )
+    qualified = _write_model(fct, "fct_orders", database, partition_by=("order_month",), cluster_by=("order_key",))
     return spark.table(qualified).select(*models.FCT_ORDERS_COLUMNS)
 
 
@@ -124,7 +114,7 @@ def incremental_fct_orders(
     early_lines = staged("src_lineitems", staging.stage_lineitems, late=False)
     database = new_namespace(spark, "incremental")
     _write_model(
-        models.fct_orders(models.orders_with_items(early_orders, early_lines), dim, profile=early_orders),
+        models.fct_orders(models.orders_with_items(early_orders, early_lines), dim),
         "fct_orders",
         database,
         partition_by=("order_month",),

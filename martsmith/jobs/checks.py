@@ -29,7 +29,7 @@ def suite_models(staged: StagedInputs) -> dict[str, DataFrame]:
     """
     totals = staged.orders_with_items().checkpoint()
     dim = staged.dim_customers()
-    fct = models.fct_orders(totals, dim, profile=staged.orders.select("customer_key")).checkpoint()
+    fct = models.fct_orders(totals, dim).checkpoint()
     return {
         "stg_tpch__customers": staged.customers,
         "stg_tpch__orders": staged.orders,

@@ -166,9 +166,7 @@ JOIN_NATION_REGION_SQL = _star("SELECT * FROM customer_region")
 
 def join_order_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _staged(spark, source_dir)
-    joined = joins.join_order_customer(
-        s.orders_with_items(), s.dim_customers(), profile=s.orders.select("customer_key")
-    )
+    joined = joins.join_order_customer(s.orders_with_items(), s.dim_customers())
     return joined.select(
         "order_key", "order_status", "customer_key", "customer_name", "nation_name", "region_name"
     )
@@ -205,21 +203,21 @@ AGG_LINE_COUNT_SQL = _star(
 
 
 def agg_region_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return aggregates.region_month_groups(_staged(spark, source_dir).fct_orders())
+    return aggregates.region_month_groups(_staged(spark, source_dir).regional_months())
 
 
 AGG_REGION_MONTH_SQL = _star("SELECT DISTINCT region_name, order_month FROM fct_orders")
 
 
 def agg_order_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    return aggregates.order_count(_staged(spark, source_dir).fct_orders())
+    return aggregates.order_count(_staged(spark, source_dir).regional_months())
 
 
 AGG_ORDER_COUNT_SQL = _star("SELECT region_name, order_month, order_count FROM mart_sales_by_region")
 
 
 def agg_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return aggregates.distinct_customers(_staged(spark, source_dir).fct_orders())
+    return aggregates.distinct_customers(_staged(spark, source_dir).regional_months())
 
 
 AGG_DISTINCT_CUSTOMERS_SQL = _star(
@@ -228,7 +226,7 @@ AGG_DISTINCT_CUSTOMERS_SQL = _star(
 
 
 def agg_sales_sums(spark: SparkSession, source_dir: str) -> DataFrame:
-    return aggregates.sales_sums(_staged(spark, source_dir).fct_orders())
+    return aggregates.sales_sums(_staged(spark, source_dir).regional_months())
 
 
 AGG_SALES_SUMS_SQL = _star(
@@ -269,14 +267,8 @@ MART_SALES_BY_REGION_SQL = _star("SELECT * FROM mart_sales_by_region")
 
 
 def approx_sales_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The regional mart with an estimated distinct customer count.
-
-    The estimate needs a second, filtered pass over the order fact for its small
-    groups, so the fact is computed once and checkpointed to the session's checkpoint
-    folder; both passes read the stored rows.
-    """
-    fct = _staged(spark, source_dir).fct_orders().checkpoint()
-    return models.mart_sales_by_region(fct, approximate_customers=True)
+    """The regional mart with an estimated distinct customer count."""
+    return _staged(spark, source_dir).mart_sales_by_region(approximate_customers=True)
 
 
 # -- scalar functions ----------------------------------------------------------------

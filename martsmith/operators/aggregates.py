@@ -7,11 +7,10 @@ per task before they move.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.functions.scalar import safe_divide
-from martsmith.operators.joins import bounded_broadcast
 
 # The order grain: one output row per distinct combination, NULLs grouping together.
 ORDER_GRAIN = ("order_key", "customer_key", "order_date", "order_month", "order_status")
@@ -51,89 +50,73 @@ def group_order_grain(joined: DataFrame) -> DataFrame:
     )
 
 
-def region_month_groups(fct: DataFrame) -> DataFrame:
-    """Distinct (region, month) pairs among order fact rows; NULL region is a group."""
-    return fct.select(*REGION_MONTH).distinct()
+def customer_months(order_totals: DataFrame) -> DataFrame:
+    """Orders, quantity and net sales per customer and month.
 
+    Summing before the customer's region is looked up leaves one row per month of even the
+    busiest customer, and one for all orders without a customer.
+    """
+    return order_totals.groupBy("customer_key", "order_month").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.sum("total_quantity").cast("decimal(32,2)").alias("total_quantity"),
+        F.sum("net_sales_amount").alias("net_sales_amount"),
+    )
 
-def order_count(fct: DataFrame) -> DataFrame:
-    return fct.groupBy(*REGION_MONTH).agg(F.count(F.lit(1)).alias("order_count"))
 
+def region_month_groups(months: DataFrame) -> DataFrame:
+    """Distinct (region, month) pairs; NULL region is a group."""
+    return months.select(*REGION_MONTH).distinct()
 
-def distinct_customers(fct: DataFrame) -> DataFrame:
-    """Exact number of distinct non-NULL customer keys per region and month."""
-    return fct.groupBy(*REGION_MONTH).agg(F.count_distinct("customer_key").alias("customer_count"))
 
+def _orders() -> Column:
+    return F.sum("order_count").alias("order_count")
 
-def sales_sums(fct: DataFrame) -> DataFrame:
-    """Exact decimal sums of quantity and net sales per region and month."""
-    return fct.groupBy(*REGION_MONTH).agg(
-        F.sum("total_quantity").alias("total_quantity"),
+
+def _sums() -> list[Column]:
+    return [
+        F.sum("total_quantity").cast("decimal(32,2)").alias("total_quantity"),
         F.sum("net_sales_amount").alias("net_sales_amount"),
-    )
+    ]
 
 
-def _with_average(df: DataFrame) -> DataFrame:
-    return df.withColumn(
-        "avg_order_value", safe_divide(F.col("net_sales_amount").cast("double"), F.col("order_count"))
-    )
+def order_count(months: DataFrame) -> DataFrame:
+    """Number of order fact rows per region and month."""
+    return months.groupBy(*REGION_MONTH).agg(_orders())
 
 
-def _region_month_matches(left: str, right: str):
-    return F.col(f"{left}.region_name").eqNullSafe(F.col(f"{right}.region_name")) & F.col(
-        f"{left}.order_month"
-    ).eqNullSafe(F.col(f"{right}.order_month"))
+def distinct_customers(months: DataFrame) -> DataFrame:
+    """Exact number of distinct non-NULL customer keys per region and month."""
+    return months.groupBy(*REGION_MONTH).agg(F.count_distinct("customer_key").alias("customer_count"))
 
 
-# Below this many distinct customers a group's count is made exact: there a single
-# sketch-register collision is already a large relative error.
-EXACT_BELOW = 1000
+def sales_sums(months: DataFrame) -> DataFrame:
+    """Exact decimal sums of quantity and net sales per region and month."""
+    return months.groupBy(*REGION_MONTH).agg(*_sums())
 
 
-def sales_by_region(
-    fct: DataFrame, approximate_customers: bool = False, exact_below: int = EXACT_BELOW
-) -> DataFrame:
+# Log2 of the keys that a customer sketch holds: it is exact up to 16,384 customers and
+# within about 2% (two standard errors) beyond.
+SKETCH_SIZE = 14
+
+
+def sales_by_region(months: DataFrame, approximate_customers: bool = False) -> DataFrame:
     """Monthly sales by customer region.
 
-    ``order_count`` counts every fact row; ``customer_count`` counts distinct non-NULL
+    ``months`` holds sums per customer, region and month (``customer_months`` with the
+    customer's ``region_name``), or single orders with an ``order_count`` of 1.
+
+    ``order_count`` counts every order fact row; ``customer_count`` counts distinct non-NULL
     customers (not additive over months); the sums are exact decimals; and
     ``avg_order_value`` divides the net sales, as a double, by ``order_count`` -- rows
     whose amount is NULL count in the divisor.
 
-    With ``approximate_customers`` the distinct count of large groups is a
-    HyperLogLog++ estimate (about 1% relative error, mergeable, so those groups need a
-    single shuffle instead of the extra one an exact distinct count takes). Groups whose
-    estimate is below ``exact_below`` are counted exactly in a second, filtered pass,
-    so no group's count is off by more than a few percent.
+    With ``approximate_customers`` every group's customers are counted by a theta sketch,
+    which needs one shuffle where the exact count takes two.
     """
-    sums = (
-        F.count(F.lit(1)).alias("order_count"),
-        F.sum("total_quantity").alias("total_quantity"),
-        F.sum("net_sales_amount").alias("net_sales_amount"),
-    )
-    if not approximate_customers:
-        exact = fct.groupBy(*REGION_MONTH).agg(
-            sums[0], F.count_distinct("customer_key").alias("customer_count"), *sums[1:]
-        )
-        return _with_average(exact)
-    estimated = fct.groupBy(*REGION_MONTH).agg(
-        sums[0], F.approx_count_distinct("customer_key", rsd=0.01).alias("estimate"), *sums[1:]
-    )
-    small = bounded_broadcast(estimated.where(F.col("estimate") < exact_below).select(*REGION_MONTH))
-    exact_small = (
-        fct.alias("f")
-        .join(small.alias("s"), _region_month_matches("f", "s"), "left_semi")
-        .groupBy(*REGION_MONTH)
-        .agg(F.count_distinct("customer_key").alias("exact"))
-    )
-    joined = estimated.alias("e").join(exact_small.alias("x"), _region_month_matches("e", "x"), "left")
-    return _with_average(
-        joined.select(
-            F.col("e.region_name").alias("region_name"),
-            F.col("e.order_month").alias("order_month"),
-            F.col("e.order_count").alias("order_count"),
-            F.coalesce(F.col("x.exact"), F.col("e.estimate")).alias("customer_count"),
-            F.col("e.total_quantity").alias("total_quantity"),
-            F.col("e.net_sales_amount").alias("net_sales_amount"),
-        )
+    customers = F.count_distinct("customer_key")
+    if approximate_customers:
+        customers = F.theta_sketch_estimate(F.theta_sketch_agg("customer_key", SKETCH_SIZE))
+    sums = months.groupBy(*REGION_MONTH).agg(_orders(), customers.cast("bigint").alias("customer_count"), *_sums())
+    return sums.withColumn(
+        "avg_order_value", safe_divide(F.col("net_sales_amount").cast("double"), F.col("order_count"))
     )

@@ -1,123 +1,13 @@
-"""Joins of the sales mart, with size-checked broadcasts and hot-key splitting.
+"""Joins of the sales mart.
 
-Two tools keep the joins scalable:
-
-* ``bounded_broadcast`` broadcasts a lookup side only after counting that it holds at
-  most a given number of rows; beyond that it leaves the choice to the planner, which
-  falls back to a shuffle join.
-* ``skew_join`` splits off the keys of the large side that may each hold a noticeable
-  share of its rows ("hot" keys). Spark's frequent-items summary
-  (``DataFrame.stat.freqItems``, at most ``1 / share`` counters per partition) proposes
-  candidates without shuffling key counts, and one small grouping keeps those that
-  really are above the share, so the list is bounded and exact. Rows with a hot key are joined to a
-  size-checked broadcast of the matching rows of the other side, without moving them;
-  all other rows take the ordinary shuffle join. The union of the two parts is exactly
-  the plain join, whichever keys were split.
-
-Thresholds come from the session configuration, so one setting tunes a whole job:
-
-* ``spark.martsmith.broadcast.maxRows`` (default 100000): largest side ever broadcast.
-* ``spark.martsmith.skew.hotKeyShare`` (default 0.001): share of rows that makes a key hot.
-* ``spark.martsmith.skew.maxHotKeys`` (default 1000): most hot keys split off per join.
+All are plain equi-joins: Spark broadcasts a side only where its size in bytes allows it,
+and adaptive execution splits partitions that one key makes too large. Joins that feed an
+aggregation see rows that are already summed per key, so no key stays heavy.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-DEFAULT_BROADCAST_MAX_ROWS = 100_000
-DEFAULT_HOT_KEY_SHARE = 0.001
-DEFAULT_MAX_HOT_KEYS = 1_000
-
-
-def _conf_int(df: DataFrame, key: str, default: int) -> int:
-    return int(df.sparkSession.conf.get(key, str(default)))
-
-
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (stops counting just past it)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``df`` hinted for broadcast if it holds at most ``max_rows`` rows, else as is."""
-    limit = max_rows if max_rows is not None else _conf_int(
-        df, "spark.martsmith.broadcast.maxRows", DEFAULT_BROADCAST_MAX_ROWS
-    )
-    return F.broadcast(df) if fits(df, limit) else df
-
-
-def find_hot_keys(
-    df: DataFrame, key: str, share: float | None = None, max_keys: int | None = None
-) -> list:
-    """Non-NULL values of ``key`` that each hold at least ``share`` of the rows,
-    heaviest first, at most ``max_keys`` of them.
-
-    Two passes over the key column, neither shuffling more than about ``1 / share``
-    rows: a frequent-items summary proposes candidates (every hot key, plus some that
-    are not), then one grouping by "candidate or not" counts each candidate and the
-    total, and keeps the candidates above the share. Keys left out are still joined
-    correctly, by the shuffle join.
-    """
-    support = share if share is not None else float(
-        df.sparkSession.conf.get("spark.martsmith.skew.hotKeyShare", str(DEFAULT_HOT_KEY_SHARE))
-    )
-    limit = max_keys if max_keys is not None else _conf_int(
-        df, "spark.martsmith.skew.maxHotKeys", DEFAULT_MAX_HOT_KEYS
-    )
-    keys = df.where(F.col(key).isNotNull()).select(key)
-    candidates = [k for k in keys.stat.freqItems([key], support).first()[0] if k is not None]
-    if not candidates:
-        return []
-    counts = (
-        keys.groupBy(F.when(F.col(key).isin(candidates), F.col(key)).alias("candidate"))
-        .count()
-        .collect()
-    )
-    total = sum(r["count"] for r in counts)
-    hot = sorted(
-        ((r["count"], r["candidate"]) for r in counts if r["candidate"] is not None and r["count"] >= support * total),
-        key=lambda pair: pair[0],
-        reverse=True,
-    )
-    return [k for _, k in hot[:limit]]
-
-
-def skew_join(
-    large: DataFrame,
-    small: DataFrame,
-    key: str,
-    how: str,
-    hot_keys: list | None = None,
-    profile: DataFrame | None = None,
-) -> DataFrame:
-    """Equi-join ``large`` to ``small`` on one key, splitting off hot keys.
-
-    ``how`` is ``"inner"``, ``"left"``, ``"left_semi"`` or ``"left_anti"`` (``large``
-    is the left side). NULL keys never match. ``hot_keys`` may be given; otherwise they
-    are found on ``profile`` (a frame with the same key distribution as ``large``,
-    cheaper to scan) or on ``large``. Columns come out as in
-    ``large.join(small, key, how)``. Each hot key's rows meet all ``small`` rows of
-    that key and cold rows meet only cold ones, so every join type stays exact.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"unsupported join type {how!r}")
-    if hot_keys is None:
-        hot_keys = find_hot_keys(profile if profile is not None else large, key)
-    plain = large.join(small, key, how)
-    if not hot_keys:
-        return plain
-    small_hot = small.where(F.col(key).isin(hot_keys))
-    if not fits(small_hot, _conf_int(large, "spark.martsmith.broadcast.maxRows", DEFAULT_BROADCAST_MAX_ROWS)):
-        return plain
-    is_hot: Column = F.coalesce(F.col(key).isin(hot_keys), F.lit(False))
-    hot_part = large.where(is_hot).join(F.broadcast(small_hot), key, how)
-    cold_part = large.where(~is_hot).join(small.where(~is_hot), key, how)
-    return hot_part.unionByName(cold_part)
-
-
-# -- the four joins of the mart --------------------------------------------------
+from pyspark.sql import DataFrame
 
 
 def join_orders_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -140,24 +30,20 @@ def join_orders_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def join_customer_nation(customers: DataFrame, nations: DataFrame) -> DataFrame:
     """Left lookup of each staged customer's nation (a NULL or unknown key gives NULLs)."""
-    lookup = bounded_broadcast(nations.select("nation_key", "nation_name", "region_key"))
-    return customers.join(lookup, "nation_key", "left")
+    return customers.join(nations.select("nation_key", "nation_name", "region_key"), "nation_key", "left")
 
 
 def join_nation_region(customer_nations: DataFrame, regions: DataFrame) -> DataFrame:
     """Left lookup of the region, chained on the nullable ``region_key``."""
-    lookup = bounded_broadcast(regions.select("region_key", "region_name"))
-    return customer_nations.join(lookup, "region_key", "left")
+    return customer_nations.join(regions.select("region_key", "region_name"), "region_key", "left")
 
 
-def join_order_customer(
-    order_totals: DataFrame, customers: DataFrame, profile: DataFrame | None = None
-) -> DataFrame:
+def join_order_customer(order_totals: DataFrame, customers: DataFrame) -> DataFrame:
     """Left join of order totals to the customer dimension on ``customer_key``.
 
     Orders whose customer is NULL or unknown stay, with NULL customer columns; a
-    customer key present twice in the dimension gives two rows. The dimension grows
-    with the data, so it is not broadcast; the few customers that place a large share
-    of all orders are split off instead (see ``skew_join``).
+    customer key present twice in the dimension gives two rows. Nothing reuses the
+    join's partitioning, so adaptive execution can split the partitions of customers
+    with a large share of the orders.
     """
-    return skew_join(order_totals, customers, "customer_key", "left", profile=profile)
+    return order_totals.join(customers, "customer_key", "left")

@@ -8,8 +8,11 @@ plain value; everybody else sees the value masked by the tag's value (the method
 * otherwise the empty string stays empty;
 * method ``mask_hash``: other text becomes its lowercase hex SHA-256 and NULL stays
   NULL, so pseudonyms still join and group;
-* any other method (``mask_anonymous``): everything else, NULL included, becomes
-  ``'***'``.
+* any other method (``mask_anonymous``, or one that is not known): everything else, NULL
+  included, becomes ``'***'``, and in columns that are not text NULL.
+
+Further methods are SQL expressions of the column, passed as ``methods``; they may suit
+number and date columns too.
 
 Clearance and method are fixed per column and reader, so they are resolved while the
 plan is built and every masked column is one ``CASE`` expression in a single
@@ -33,7 +36,8 @@ TAG_METADATA_KEY = "masking_tags"
 MASKING_ENTRY_TYPE = "masking_policy"
 MASK_HASH = "mask_hash"
 MASK_ANONYMOUS = "mask_anonymous"
-MASK_METHODS = (MASK_HASH, MASK_ANONYMOUS)
+# Method -> SQL of the masked value, where {column} stands for the column.
+DEFAULT_METHODS: dict[str, str] = {MASK_HASH: "sha2({column}, 256)"}
 
 # Masking tag -> the clearance role that sees plain values.
 DEFAULT_POLICIES: dict[str, str] = {
@@ -83,21 +87,17 @@ def tag_columns(
 ) -> DataFrame:
     """Store masking tags in the columns' metadata, merged with what is already there.
 
-    Raises ``ValueError`` for an unknown column, tag name or tag value, for a non-string
-    column (only text has a masking policy), and for a column given two masking tags.
+    Raises ``ValueError`` for an unknown column or tag name and for a column given two
+    masking tags. Any tag value is accepted: one that names no method redacts.
     Columns not named keep their metadata; a tagged column's tags are replaced.
     """
     fields = {f.name: f for f in df.schema.fields}
     for column, column_tags in tags.items():
         if column not in fields:
             raise ValueError(f"tag on unknown column {column!r}")
-        if not isinstance(fields[column].dataType, T.StringType):
-            raise ValueError(f"column {column!r} is not text; no masking policy applies")
-        for name, value in column_tags.items():
+        for name in column_tags:
             if name not in policies:
                 raise ValueError(f"unknown masking tag {name!r} on {column!r}")
-            if value not in MASK_METHODS:
-                raise ValueError(f"unknown masking method {value!r} on {column!r}")
         if len(column_tags) > 1:
             raise ValueError(f"column {column!r} has more than one masking tag")
     out = df
@@ -124,17 +124,30 @@ def _quote(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
-def mask_sql(column: str, method: str, cleared: bool) -> str:
-    """SQL expression of one masking policy applied to ``column``."""
+def mask_sql(
+    column: str,
+    method: str,
+    cleared: bool,
+    data_type: T.DataType = T.StringType(),
+    methods: dict[str, str] = DEFAULT_METHODS,
+) -> str:
+    """SQL expression of one masking policy applied to ``column``, of the column's type."""
     c = _quote(column)
     if cleared:
         return c
-    masked = f"sha2({c}, 256)" if method == MASK_HASH else _REDACTED_SQL
+    if not isinstance(data_type, T.StringType):
+        known = method in methods and method not in DEFAULT_METHODS
+        masked = methods[method].format(column=c) if known else "NULL"
+        return f"CAST({masked} AS {data_type.simpleString()})"
+    masked = methods[method].format(column=c) if method in methods else _REDACTED_SQL
     return f"CASE WHEN length({c}) = 0 THEN {c} ELSE {masked} END"
 
 
 def masked_projection(
-    schema: T.StructType, held_roles: set[str], policies: dict[str, str] = DEFAULT_POLICIES
+    schema: T.StructType,
+    held_roles: set[str],
+    policies: dict[str, str] = DEFAULT_POLICIES,
+    methods: dict[str, str] = DEFAULT_METHODS,
 ) -> list[str]:
     """``SELECT`` expressions that mask every tagged column of ``schema`` for a reader
     holding ``held_roles``; untagged columns pass through, order kept."""
@@ -148,19 +161,22 @@ def masked_projection(
         ((tag, method),) = column_tags.items()
         required = policies.get(tag)
         cleared = required is not None and required.upper() in held
-        exprs.append(f"{mask_sql(f.name, method, cleared)} AS {_quote(f.name)}")
+        exprs.append(f"{mask_sql(f.name, method, cleared, f.dataType, methods)} AS {_quote(f.name)}")
     return exprs
 
 
 def apply_masks(
-    df: DataFrame, held_roles: set[str], policies: dict[str, str] = DEFAULT_POLICIES
+    df: DataFrame,
+    held_roles: set[str],
+    policies: dict[str, str] = DEFAULT_POLICIES,
+    methods: dict[str, str] = DEFAULT_METHODS,
 ) -> DataFrame:
     """Mask every tagged column of ``df`` for a reader holding ``held_roles``.
 
     Other columns, column order and row count are unchanged. Filters placed on the
     result test the masked values.
     """
-    return df.selectExpr(*masked_projection(df.schema, held_roles, policies))
+    return df.selectExpr(*masked_projection(df.schema, held_roles, policies, methods))
 
 
 def clearance_flags(held_roles: set[str], policies: dict[str, str] = DEFAULT_POLICIES) -> dict[str, bool]:
@@ -178,36 +194,31 @@ def _edges(grants: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def role_closure(grants: DataFrame) -> DataFrame:
-    """Every (role, inherited role) pair, transitively, each role inheriting itself.
+def role_closure(grants: DataFrame, roles: DataFrame) -> DataFrame:
+    """Every (role, inherited role) pair of the given ``roles`` (column ``role_name``, upper
+    case), transitively; each role inherits itself.
 
-    Grants are ``(grantee_role, granted_role)`` pairs; names are upper-cased. Each
-    round joins the pairs known so far with themselves (path doubling), so a chain of
-    length ``n`` is closed in about ``log2(n)`` rounds; rounds stop when one finds no
-    new pair, so cycles terminate. Every round is checkpointed, keeping the plan small.
+    Each round follows one more grant from the roles reached last, so only what the asked-for
+    roles can reach is visited; rounds stop when nothing new is reached, so cycles end. Every
+    round is checkpointed, keeping the plan small.
     """
     edges = _edges(grants)
-    roles = edges.select("role_name").union(edges.select(F.col("inherited").alias("role_name")))
-    selves = roles.distinct().select("role_name", F.col("role_name").alias("inherited"))
-    reach = edges.unionByName(selves).distinct().checkpoint()
-    size = reach.count()
-    while True:
-        longer = (
-            reach.alias("a")
-            .join(reach.alias("b"), F.col("a.inherited") == F.col("b.role_name"))
-            .select(F.col("a.role_name"), F.col("b.inherited"))
-        )
-        grown = reach.unionByName(longer).distinct().checkpoint()
-        grown_size = grown.count()
-        if grown_size == size:
-            return grown
-        reach, size = grown, grown_size
+    reach = roles.distinct().select("role_name", F.col("role_name").alias("inherited")).checkpoint()
+    latest = reach
+    while not latest.isEmpty():
+        onward = latest.alias("a").join(edges.alias("b"), F.col("a.inherited") == F.col("b.role_name"))
+        latest = onward.select("a.role_name", "b.inherited").distinct()
+        latest = latest.join(reach, ["role_name", "inherited"], "left_anti").checkpoint()
+        reach = reach.unionByName(latest).checkpoint()
+    return reach
 
 
 def role_clearances(grants: DataFrame, roles: tuple[str, ...] = ("SECURE_LEVEL_1", "SECURE_LEVEL_2")) -> DataFrame:
     """One row per role named in ``grants``: ``role_name`` and, for each clearance role
     ``SECURE_LEVEL_N``, a boolean ``level_N`` telling whether the role holds it."""
-    closure = role_closure(grants)
+    edges = _edges(grants)
+    named = edges.select("role_name").union(edges.select("inherited"))
+    closure = role_closure(grants, named)
     flags = [
         F.bool_or(F.col("inherited") == F.lit(r.upper())).alias("level_" + r.rsplit("_", 1)[1])
         for r in roles
@@ -218,16 +229,12 @@ def role_clearances(grants: DataFrame, roles: tuple[str, ...] = ("SECURE_LEVEL_1
 def roles_held_by(grants: DataFrame, roles: tuple[str, ...]) -> dict[str, set[str]]:
     """For each of ``roles``: itself and every role it inherits (upper case).
 
-    The grants closure is computed once. An unknown role holds only itself. The result
+    An unknown role holds only itself. The result
     is bounded by the number of roles.
     """
     names = [r.upper() for r in roles]
-    rows = (
-        role_closure(grants)
-        .where(F.col("role_name").isin(names))
-        .select("role_name", "inherited")
-        .collect()
-    )
+    asked = grants.sparkSession.createDataFrame([(name,) for name in names], "role_name string")
+    rows = role_closure(grants, asked).select("role_name", "inherited").collect()
     held = {n: {n} for n in names}
     for r in rows:
         held[r["role_name"]].add(r["inherited"])
@@ -240,18 +247,26 @@ def roles_held(grants: DataFrame, role: str) -> set[str]:
 
 
 def read_as(
-    df: DataFrame, role: str, grants: DataFrame, policies: dict[str, str] = DEFAULT_POLICIES
+    df: DataFrame,
+    role: str,
+    grants: DataFrame,
+    policies: dict[str, str] = DEFAULT_POLICIES,
+    methods: dict[str, str] = DEFAULT_METHODS,
 ) -> DataFrame:
     """``df`` as ``role`` sees it: each tagged column masked unless the role holds the
     column's clearance, directly or through inherited roles."""
-    return apply_masks(df, roles_held(grants, role), policies)
+    return apply_masks(df, roles_held(grants, role), policies, methods)
 
 
 def masked_view_sql(
-    relation: str, schema: T.StructType, held_roles: set[str], policies: dict[str, str] = DEFAULT_POLICIES
+    relation: str,
+    schema: T.StructType,
+    held_roles: set[str],
+    policies: dict[str, str] = DEFAULT_POLICIES,
+    methods: dict[str, str] = DEFAULT_METHODS,
 ) -> str:
     """``SELECT`` text of a view that masks ``relation`` on every read."""
-    return f"SELECT {', '.join(masked_projection(schema, held_roles, policies))} FROM {relation}"
+    return f"SELECT {', '.join(masked_projection(schema, held_roles, policies, methods))} FROM {relation}"
 
 
 def reader_session(

@@ -9,7 +9,7 @@ rebuild.
   caller that stores it as one new version).
 * ``merge_changed_orders_by_month`` works on a fact partitioned by order month and
   rewrites only the months the changed orders were or are in, swapping those
-  partitions in place; untouched months are neither read nor written.
+  partitions in place. Of untouched months only the order keys are read.
 * ``merge_mart_groups`` does the same one level up: it recomputes only the
   (region, month) groups a changed order was or is in, since a distinct customer count
   cannot be adjusted by addition.
@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.operators.aggregates import REGION_MONTH
-from martsmith.operators.joins import bounded_broadcast
 from martsmith.plans import models
 from martsmith.sinks.tables import replace_partitions
 
@@ -48,7 +47,7 @@ def merge_changed_orders(
     ``customers`` is the customer dimension. Orders whose lines all arrived late, lines
     that arrived before their order, and re-sent rows all come out as in a rebuild.
     """
-    keys = bounded_broadcast(changed_keys)
+    keys = changed_keys
     recomputed = models.fct_orders(
         models.orders_with_items(
             orders.join(keys, "order_key", "left_semi"), lines.join(keys, "order_key", "left_semi")
@@ -72,12 +71,12 @@ def merge_changed_orders_by_month(
 ) -> list:
     """Merge changed orders into a fact table partitioned by ``order_month``.
 
-    Only the months a changed order was or is in are touched: their stored rows are
-    read (the other months are pruned away), the changed orders' rows are replaced by
+    Only the months a changed order was or is in are touched. They are found by the order
+    keys of the stored fact; then their rows are read, the changed orders' rows are replaced by
     their recomputed rows, and the new month partitions are swapped in (see
     ``sinks.replace_partitions``). Returns the touched months.
     """
-    keys = bounded_broadcast(changed_keys)
+    keys = changed_keys.checkpoint()
     stored = spark.table(f"`{database}`.`{table}`")
     recomputed = models.fct_orders(
         models.orders_with_items(
@@ -110,7 +109,7 @@ def _same_group(left: str, right: str) -> Column:
 
 def groups_of(fct: DataFrame, changed_keys: DataFrame) -> DataFrame:
     """The distinct (region, month) groups holding fact rows of the changed orders."""
-    return fct.join(bounded_broadcast(changed_keys), "order_key", "left_semi").select(*REGION_MONTH).distinct()
+    return fct.join(changed_keys, "order_key", "left_semi").select(*REGION_MONTH).distinct()
 
 
 def merge_mart_groups(
@@ -128,8 +127,11 @@ def merge_mart_groups(
     if stored_mart is None or groups_before is None:
         return models.mart_sales_by_region(new_fct)
     touched = groups_before.unionByName(groups_of(new_fct, changed_keys)).distinct()
-    t = bounded_broadcast(touched).alias("t")
-    fct_in_touched = new_fct.alias("f").join(t, _same_group("f", "t"), "left_semi")
+    touched = touched.checkpoint()
+    # The months, bounded in number, as a plain filter: other partitions are not read.
+    months = [r["order_month"] for r in touched.select("order_month").distinct().collect()]
+    t = touched.alias("t")
+    fct_in_touched = new_fct.where(F.col("order_month").isin(months)).alias("f").join(t, _same_group("f", "t"), "left_semi")
     recomputed = models.mart_sales_by_region(fct_in_touched)
     kept = stored_mart.alias("m").join(t, _same_group("m", "t"), "left_anti")
     return kept.select(*models.MART_COLUMNS).unionByName(recomputed)

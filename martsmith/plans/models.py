@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martsmith.operators import aggregates, joins, staging
 from martsmith.sources.tables import SourceSet, read_source
@@ -92,29 +93,27 @@ def dim_customers(customers: DataFrame, nations: DataFrame, regions: DataFrame)
     """Each staged customer with its nation and region names (NULL when unknown).
 
     The two chained left lookups (customer to nation, nation to region) are applied as
-    one: nations are joined to regions first and the result is broadcast after a size
-    check. Left joins associate this way, so rows and multiplicities are unchanged.
+    one: nations are joined to regions first. Left joins associate this way, so rows and
+    multiplicities are unchanged.
     """
-    lookup = joins.bounded_broadcast(geography(nations, regions))
-    return customers.join(lookup, "nation_key", "left").select(*DIM_CUSTOMERS_COLUMNS)
+    return customers.join(geography(nations, regions), "nation_key", "left").select(*DIM_CUSTOMERS_COLUMNS)
 
 
-def fct_orders(
-    order_totals: DataFrame, customers: DataFrame, profile: DataFrame | None = None
-) -> DataFrame:
-    """Order totals with the customer's name, nation and region.
+def fct_orders(order_totals: DataFrame, customers: DataFrame) -> DataFrame:
+    """Order totals with the customer's name, nation and region."""
+    return joins.join_order_customer(order_totals, customers).select(*FCT_ORDERS_COLUMNS)
 
-    ``profile`` is an optional cheap frame with the orders' ``customer_key``
-    distribution (the staged orders), used to find customers with a large share of
-    the orders without computing the order totals twice.
-    """
-    joined = joins.join_order_customer(order_totals, customers, profile=profile)
-    return joined.select(*FCT_ORDERS_COLUMNS)
+
+def regional_months(order_totals: DataFrame, customers: DataFrame) -> DataFrame:
+    """Sums per customer and month with the customer's region (NULL when unknown)."""
+    months = aggregates.customer_months(order_totals)
+    return joins.join_order_customer(months, customers.select("customer_key", "region_name"))
 
 
 def mart_sales_by_region(fct: DataFrame, approximate_customers: bool = False) -> DataFrame:
-    """Monthly sales by customer region (see ``aggregates.sales_by_region``)."""
-    return aggregates.sales_by_region(fct, approximate_customers).select(*MART_COLUMNS)
+    """Monthly sales by customer region from a stored order fact."""
+    orders = fct.withColumn("order_count", F.lit(1))
+    return aggregates.sales_by_region(orders, approximate_customers).select(*MART_COLUMNS)
 
 
 @dataclass
@@ -144,9 +143,12 @@ class StagedInputs:
         return dim_customers(self.customers, self.nations, self.regions)
 
     def fct_orders(self) -> DataFrame:
-        return fct_orders(
-            self.orders_with_items(), self.dim_customers(), profile=self.orders.select("customer_key")
-        )
+        return fct_orders(self.orders_with_items(), self.dim_customers())
+
+    def regional_months(self) -> DataFrame:
+        return regional_months(self.orders_with_items(), self.dim_customers())
 
     def mart_sales_by_region(self, approximate_customers: bool = False) -> DataFrame:
-        return mart_sales_by_region(self.fct_orders(), approximate_customers)
+        """The regional mart straight from the sources, without the order fact."""
+        mart = aggregates.sales_by_region(self.regional_months(), approximate_customers)
+        return mart.select(*MART_COLUMNS)

@@ -139,7 +139,6 @@ def build_fct_orders(spark: SparkSession, database: str, partition_by: tuple[str
     fct = models.fct_orders(
         s.orders_with_items(),
         _table(spark, database, "dim_customers"),
-        profile=s.orders.select("customer_key"),
     )
     _write(fct, "fct_orders", database, partition_by)
 

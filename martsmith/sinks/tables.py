@@ -4,10 +4,10 @@
 location under the namespace's folder, and only after that write has committed does it
 point the catalog name at the new location. So:
 
-* readers see either the previous version or the new one, never a partial one;
-* a write that stops part way leaves an unreferenced folder and the previous version
-  intact, and running it again simply writes another fresh version -- no clean-up is
-  needed before a rerun;
+* readers never see a partly written version; a table whose columns or partitions change is
+  missing for the moment between dropping the old entry and creating the new one;
+* a write that stops part way leaves an unreferenced folder, and running it again simply
+  writes another fresh version -- no clean-up is needed before a rerun;
 * a rewrite replaces every row (and every partition) of the earlier version.
 
 Earlier versions stay on disk until an operator removes them; the library deletes no
@@ -90,6 +90,19 @@ def _clustered(df: DataFrame, partition_by: tuple[str, ...], cluster_by: tuple[s
     return df.repartitionByRange(*partition_by, *cluster_by).sortWithinPartitions(*partition_by, *cluster_by)
 
 
+def _same_table(df: DataFrame, database: str, name: str, comment: str | None) -> bool:
+    """Whether an unpartitioned table of the same columns, tags and descriptions exists."""
+    spark = df.sparkSession
+    if relation_kind(spark, database, name) != "table":
+        return False
+    qualified = f"{_q(database)}.{_q(name)}"
+    if any(c.isPartition for c in spark.catalog.listColumns(qualified)):
+        return False
+    shape = lambda schema: [(f.name, f.dataType, f.metadata) for f in schema.fields]
+    same = shape(spark.table(qualified).schema) == shape(df.schema)
+    return same and (spark.catalog.getTable(qualified).description or None) == comment
+
+
 def write_table(
     df: DataFrame,
     name: str,
@@ -106,6 +119,10 @@ def write_table(
     Returns the qualified name. The data are written as Parquet with the frame's
     schema, column metadata included; ``partition_by`` writes one folder per value,
     with rows range-clustered by the partition columns and ``cluster_by``.
+
+    The rows go to a new folder first. An unpartitioned table of the same shape is then
+    pointed at it in one step; any other is dropped and created anew, so it is missing for
+    a moment, and a write that stops just there must be repeated.
     """
     spark = df.sparkSession
     if column_docs:
@@ -116,6 +133,10 @@ def write_table(
         writer = _clustered(df, partition_by, cluster_by).write.mode("errorifexists").partitionBy(*partition_by)
     writer.parquet(location)
     qualified = f"{_q(database)}.{_q(name)}"
+    if not partition_by and _same_table(df, database, name, comment):
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_sql_text(location)}")
+        spark.catalog.refreshTable(qualified)
+        return qualified
     drop_relation(spark, database, name)
     if partition_by:
         spark.catalog.createTable(qualified, path=location, source="parquet", description=comment)
@@ -129,6 +150,10 @@ def write_table(
     return qualified
 
 
+# The folder value of rows whose partition column is NULL.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 def _partition_value(path: str, column: str) -> str | None:
     marker = f"/{column}="
     if marker not in path:
@@ -151,11 +176,8 @@ def replace_partitions(
     spark = df.sparkSession
     location = new_version_location(spark, database, name)
     _clustered(df, (column,), cluster_by).write.mode("errorifexists").partitionBy(column).parquet(location)
-    written = {
-        v
-        for v in (_partition_value(f, column) for f in spark.read.parquet(location).inputFiles())
-        if v is not None
-    }
+    stored = spark.read.schema(df.schema).parquet(location).select(column).distinct().collect()
+    written = {NULL_PARTITION if r[0] is None else str(r[0]) for r in stored}
     qualified = f"{_q(database)}.{_q(name)}"
     existing = {
         _partition_value("/" + r[0], column) for r in spark.sql(f"SHOW PARTITIONS {qualified}").collect()

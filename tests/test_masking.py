@@ -60,8 +60,6 @@ def test_tags_merge_into_metadata(spark):
     [
         {"nope": {"masking_policy_secure_level_1": "mask_hash"}},
         {"city": {"unknown_tag": "mask_hash"}},
-        {"city": {"masking_policy_secure_level_1": "mask_sideways"}},
-        {"account_id": {"masking_policy_secure_level_1": "mask_hash"}},
         {"city": {"masking_policy_secure_level_1": "mask_hash", "masking_policy_secure_level_2": "mask_hash"}},
     ],
 )
@@ -70,6 +68,14 @@ def test_bad_tags_raise(spark, tags):
         masking.tag_columns(_address(spark), tags)
 
 
+def test_unknown_method_redacts(spark):
+    """Text becomes '***' and any other type NULL, never the plain value."""
+    level = "masking_policy_secure_level_1"
+    df = masking.tag_columns(_address(spark), {"city": {level: "mask_sideways"}, "account_id": {level: "mask_hash"}})
+    row = masking.apply_masks(df, set()).first()
+    assert (row.city, row.account_id) == ("***", None)
+
+
 def test_apply_masks_by_clearance(spark):
     df = _address(spark)
     none = masking.apply_masks(df, set()).first()

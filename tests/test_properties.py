@@ -1,6 +1,5 @@
-"""Property tests on random small inputs with repeated rows, NULLs and hot keys:
-the pre-aggregated order totals equal grouping the raw (order, line) pairs, and a
-hot-key-split join equals the plain join, whatever keys turn out hot."""
+"""Property tests on random small inputs with repeated rows, NULLs and hot keys: the
+pre-aggregated order totals equal grouping the raw (order, line) pairs."""
 
 from __future__ import annotations
 
@@ -10,7 +9,6 @@ from decimal import Decimal
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from martsmith.operators import joins
 from martsmith.plans import models
 
 KEYS = st.one_of(st.none(), st.integers(min_value=1, max_value=4))
@@ -58,18 +56,3 @@ def test_order_totals_equal_pair_grouping(spark, orders, lines):
     assert Counter(
         (r.order_key, r.order_status, r.line_item_count, r.total_quantity, r.net_sales_amount) for r in got
     ) == _brute_force(orders, lines)
-
-
-@SETTINGS
-@given(
-    left=st.lists(st.tuples(KEYS, st.integers(0, 9)), max_size=20),
-    right=st.lists(st.tuples(KEYS, st.integers(0, 9)), max_size=6),
-    hot=st.lists(st.integers(1, 4), max_size=3, unique=True),
-    how=st.sampled_from(["inner", "left", "left_semi", "left_anti"]),
-)
-def test_split_join_equals_plain_join(spark, left, right, hot, how):
-    lf = spark.createDataFrame(left, "k bigint, a int")
-    rf = spark.createDataFrame(right, "k bigint, b int")
-    split = joins.skew_join(lf, rf, "k", how, hot_keys=hot)
-    plain = lf.join(rf, "k", how)
-    assert Counter(map(tuple, split.collect())) == Counter(map(tuple, plain.collect()))
