@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martsmith.llm.store import located, shared_folder, stored
+from martsmith.llm.store import in_files, located, shared_folder, stored
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -107,6 +107,6 @@ def find_copies(
 
 def drop_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``documents`` with one row of each group of equal texts, all columns unchanged."""
-    rows = located(documents)
+    documents = in_files(documents)
     dropped = find_copies(documents, id_col, text_col).where("not kept")
-    return rows.join(dropped, PLACE, "left_anti").select("doc.*")
+    return located(documents).join(dropped, PLACE, "left_anti").select("doc.*")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martsmith.llm.store import located, running_total, spread, stored
+from martsmith.llm.store import in_files, located, running_total, spread, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: No document is repeated more often than this.
@@ -126,5 +126,6 @@ def training_order(documents: DataFrame, **options) -> DataFrame:
 
     All columns stay unchanged. A document of which the mix takes a part is taken whole.
     """
+    documents = in_files(documents)
     due = mix(documents, **options).select("file", "row", F.explode("positions").alias("position"))
     return located(documents).join(due, ["file", "row"]).orderBy("position", "file", "row").select("doc.*")

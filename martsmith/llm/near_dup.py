@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.llm.components import components
-from martsmith.llm.store import located, stored
+from martsmith.llm.store import in_files, located, stored
 
 #: Documents compared with each other in one task.
 BLOCK = 1000
@@ -214,5 +214,6 @@ def _compare_groups(rows: DataFrame, texts: DataFrame, groups: DataFrame, thresh
 
 def drop_near_copies(documents: DataFrame, **options) -> DataFrame:
     """``documents`` with one document of each class, all columns unchanged."""
+    documents = in_files(documents)
     dropped = link_documents(documents, **options).where("not kept").select(*PLACE)
     return located(documents).join(dropped, PLACE, "left_anti").select("doc.*")

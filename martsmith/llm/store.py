@@ -34,21 +34,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def located(df: DataFrame) -> DataFrame:
-    """``df``'s rows as column ``doc``, with a locator (``file``, ``row``) unique to each row.
+def in_files(df: DataFrame) -> DataFrame:
+    """``df`` itself if its rows come straight from files, else a stored copy.
 
-    The locator is the row's place in its Parquet file, the same on every read. Rows
-    that do not come straight from files are stored first.
+    Use it before several ``located`` calls whose locators have to agree.
     """
     try:
-        return _with_place(df)
+        df.select(df.metadataColumn("_metadata")["row_index"])
+        return df
     except AnalysisException:
-        return _with_place(stored(df, "rows"))
+        return stored(df, "rows")
+
 
+def located(df: DataFrame) -> DataFrame:
+    """``df``'s rows as column ``doc``, with a locator (``file``, ``row``) unique to each row.
 
-def _with_place(df: DataFrame) -> DataFrame:
-    place = df.metadataColumn("_metadata")
-    return df.select(
+    The locator is the row's place in its Parquet file, the same on every read.
+    """
+    rows = in_files(df)
+    place = rows.metadataColumn("_metadata")
+    return rows.select(
         F.struct("*").alias("doc"),
         F.xxhash64(place["file_path"]).alias("file"),
         place["row_index"].alias("row"),
