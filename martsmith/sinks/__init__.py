@@ -1,4 +1,4 @@
-"""Writers: tables that replace earlier versions atomically, views, descriptions."""
+"""Writers: tables that replace earlier versions, views, descriptions."""
 
 from martsmith.sinks.tables import (
     describe_relation,
