@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from martsmith.docs import MODEL_DOCS
 from martsmith.jobs.models import STAR_SCHEMA_SQL
 from martsmith.operators import masking, staging
-from martsmith.plans import incremental, models, refresh
+from martsmith.plans import cleansing, incremental, models, refresh
 from martsmith.plans.models import StagedInputs
-from martsmith.sinks.tables import describe_relation, new_namespace, relation_kind, write_table
+from martsmith.sinks.tables import describe_relation, new_namespace, relation_kind, write_bucketed_table, write_table
 from martsmith.sources.tables import SOURCE_TABLES, SourceSet, cast_source, read_model, register_sources
 
 # Cut-off of the incremental job: rows loaded after it arrive as late rows.
@@ -133,6 +133,31 @@ def incremental_fct_orders(
     return read_model(spark, "fct_orders", database).select(*models.FCT_ORDERS_COLUMNS)
 
 
+def quarantined_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer, order and line rows that a cleansed build sets aside, and why."""
+    cleansed = cleansing.cleanse_sources(spark, SourceSet(root=source_dir), new_namespace(spark, "cleansed"))
+    return cleansing.quarantine_report(read_model(spark, cleansing.QUARANTINE, cleansed.database))
+
+
+def refresh_cleansed_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the marts from cleansed sources and read the regional mart back."""
+    database = new_namespace(spark, "cleansed")
+    cleansing.refresh_cleansed(spark, SourceSet(root=source_dir), database)
+    return read_model(spark, "mart_sales_by_region", database)
+
+
+def dim_customers_bucketed(spark: SparkSession, source_dir: str, buckets: int = 32) -> DataFrame:
+    """Store the customer dimension bucketed by customer key and read it back.
+
+    Choose ``buckets`` so that one holds 100 to 200 MB. ``models.fct_orders_from_buckets``
+    joins the stored table without moving its rows.
+    """
+    dim = StagedInputs.read(spark, SourceSet(root=source_dir)).dim_customers()
+    return spark.table(
+        write_bucketed_table(dim, "dim_customers", new_namespace(spark, "bucketed"), "customer_key", buckets)
+    )
+
+
 def arrival_column(table: str) -> str:
     arrival = SOURCE_TABLES[table].arrival
     if arrival is None:
@@ -158,3 +183,57 @@ def _staging_views_sql() -> str:
 
 # One row per staging view: its columns and its row count.
 PUBLISH_STAGING_VIEWS_SQL = _staging_views_sql()
+
+
+# What a cleansed build sets aside, as common table expressions after those of the star schema:
+# judged rows carry their number of copies and the reason that holds for one of them.
+_JUDGED_SQL = STAR_SCHEMA_SQL + """,
+judged_customers AS (
+  SELECT c_custkey, r_name AS region, copies, CASE
+    WHEN c_updated_at < max(c_updated_at) OVER (PARTITION BY c_custkey) THEN 'superseded'
+    WHEN r_name IS NULL THEN 'no_region' END AS reason
+  FROM (SELECT *, count(*) AS copies FROM src_customers GROUP BY ALL)
+  LEFT JOIN src_nations ON c_nationkey = n_nationkey LEFT JOIN src_regions ON n_regionkey = r_regionkey),
+judged_orders AS (
+  SELECT *, CASE
+    WHEN o_loaded_at < max(o_loaded_at) OVER (PARTITION BY o_orderkey) THEN 'superseded'
+    WHEN o_custkey IS NULL OR o_custkey NOT IN (SELECT c_custkey FROM judged_customers WHERE reason IS NULL)
+    THEN 'no_customer' END AS reason
+  FROM (SELECT *, count(*) AS copies FROM src_orders GROUP BY ALL)),
+judged_lines AS (
+  SELECT *, CASE
+    WHEN l_linenumber IS NOT NULL
+     AND l_loaded_at < max(l_loaded_at) OVER (PARTITION BY l_orderkey, l_linenumber) THEN 'superseded'
+    WHEN l_orderkey NOT IN (SELECT o_orderkey FROM judged_orders WHERE reason IS NULL) THEN 'no_order'
+    WHEN l_extendedprice IS NULL OR l_discount IS NULL THEN 'no_amount' END AS reason
+  FROM (SELECT *, count(*) AS copies FROM src_lineitems GROUP BY ALL))
+"""
+
+QUARANTINED_ROWS_SQL = _JUDGED_SQL + """,
+judged AS (
+  SELECT 'src_customers' AS source_table, c_custkey AS row_key, NULL::int AS line_number, copies, reason
+  FROM judged_customers
+  UNION ALL SELECT 'src_orders', o_orderkey, NULL, copies, reason FROM judged_orders
+  UNION ALL SELECT 'src_lineitems', l_orderkey, l_linenumber, copies, reason FROM judged_lines),
+aside AS (
+  SELECT source_table, row_key, line_number, 'repeated' AS reason, copies - 1 AS n FROM judged WHERE copies > 1
+  UNION ALL SELECT source_table, row_key, line_number, reason, 1 FROM judged WHERE reason IS NOT NULL)
+SELECT source_table, row_key, line_number, reason, CAST(sum(n) AS bigint) AS row_count
+FROM aside GROUP BY source_table, row_key, line_number, reason
+"""
+
+REFRESH_CLEANSED_MARTS_SQL = _JUDGED_SQL + """,
+kept_orders AS (
+  SELECT o_orderkey, o_custkey, CAST(date_trunc('month', o_orderdate) AS date) AS order_month, region AS region_name,
+         sum(CAST(l_quantity AS decimal(12,2))) AS quantity,
+         sum(CAST(l_extendedprice AS decimal(12,2)) * (1 - CAST(l_discount AS decimal(12,2)))) AS amount
+  FROM judged_orders o
+  JOIN judged_lines l ON l_orderkey = o_orderkey AND l.reason IS NULL
+  JOIN judged_customers c ON c_custkey = o_custkey AND c.reason IS NULL
+  WHERE o.reason IS NULL
+  GROUP BY ALL)
+SELECT region_name, order_month, count(*) AS order_count, count(DISTINCT o_custkey) AS customer_count,
+       sum(quantity) AS total_quantity, sum(amount) AS net_sales_amount,
+       CAST(sum(amount) AS double) / count(*) AS avg_order_value
+FROM kept_orders GROUP BY region_name, order_month
+"""

@@ -25,11 +25,15 @@ def suite_models(staged: StagedInputs) -> dict[str, DataFrame]:
 
     The order totals and the order fact feed several models and checks, so each is
     computed once and checkpointed to the session's checkpoint folder; the checks then
-    read the stored rows instead of recomputing the joins.
+    read the stored rows instead of recomputing the joins. Of the fact, only the columns
+    that the checks and the regional mart read are kept.
     """
     totals = staged.orders_with_items().checkpoint()
     dim = staged.dim_customers()
-    fct = models.fct_orders(totals, dim).checkpoint()
+    fct = models.fct_orders(totals, dim).select(
+        "order_key", "customer_key", "region_name", "order_month", "total_quantity", "net_sales_amount"
+    )
+    fct = fct.checkpoint()
     return {
         "stg_tpch__customers": staged.customers,
         "stg_tpch__orders": staged.orders,

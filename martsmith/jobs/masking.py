@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from martsmith.docs import MODEL_DOCS
 from martsmith.functions.scalar import is_empty, redact, sha256_hex
-from martsmith.operators import masking, staging
+from martsmith.jobs.models import STAR_SCHEMA_SQL
+from martsmith.operators import aggregates, masking, staging
+from martsmith.plans.models import StagedInputs
 from martsmith.plans.refresh import ADDRESS_MODEL, address_tags
 from martsmith.sinks.tables import new_namespace, publish_view, write_table
 from martsmith.sources.tables import SourceSet
@@ -172,34 +174,70 @@ READ_AS_ROLE_SQL = _LEVEL_1_PLAIN_SQL
 def masked_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group and join on hashed pseudonyms as an uncleared reader.
 
-    Groups the masked address rows by hashed prefecture, then joins the groups to the
-    distinct hashed cities: hashed values still match each other.
+    Per hashed prefecture: its address rows, accounts and cities, and how many of these cities
+    other prefectures have too. Equal text gives equal hashes, so the counts are those of the
+    plain values.
     """
     masked = masking.read_as(tagged_address(spark, source_dir), "SECURE_LEVEL_0", _grants(spark, source_dir))
-    groups = masked.groupBy(F.col("prefecture").alias("prefecture_masked")).agg(
+    masked = masked.withColumnRenamed("prefecture", "prefecture_masked")
+    groups = masked.groupBy("prefecture_masked").agg(
         F.count(F.lit(1)).alias("address_rows"), F.count_distinct("account_id").alias("accounts")
     )
+    pairs = masked.select("prefecture_masked", "city").dropna(subset="city").distinct()
+    spread = pairs.groupBy("city").agg(F.count(F.lit(1)).alias("prefectures"))
     cities = (
-        masked.select(F.col("prefecture").alias("prefecture_masked"), "city")
-        .where(F.col("city").isNotNull())
-        .distinct()
-        .groupBy("prefecture_masked")
-        .agg(F.count(F.lit(1)).alias("cities"))
+        pairs.join(spread, "city")
+        .groupBy(F.col("prefecture_masked").alias("city_prefecture"))
+        .agg(F.count(F.lit(1)).alias("cities"), F.count_if(F.col("prefectures") > 1).alias("shared_cities"))
     )
-    joined = groups.join(cities, groups["prefecture_masked"].eqNullSafe(cities["prefecture_masked"]), "left")
-    return joined.select(
-        groups["prefecture_masked"],
-        "address_rows",
-        "accounts",
-        F.coalesce(cities["cities"], F.lit(0)).cast("bigint").alias("cities"),
+    joined = groups.join(cities, F.col("prefecture_masked").eqNullSafe(F.col("city_prefecture")), "left")
+    return joined.drop("city_prefecture").fillna(0, ["cities", "shared_cities"])
+
+
+MASKED_JOIN_SQL = f"""
+WITH masked AS (
+  SELECT account_id, {_policy_sql('prefecture', 'mask_hash')} AS prefecture_masked,
+         {_policy_sql('city', 'mask_hash')} AS city
+  FROM raw_address)
+SELECT prefecture_masked, count(*) AS address_rows, count(DISTINCT account_id) AS accounts,
+       count(DISTINCT city) AS cities,
+       count(DISTINCT CASE WHEN EXISTS (
+         SELECT 1 FROM masked o
+         WHERE o.city = m.city AND o.prefecture_masked IS DISTINCT FROM m.prefecture_masked) THEN city END
+       ) AS shared_cities
+FROM masked m GROUP BY prefecture_masked
+"""
+
+
+def sales_by_masked_prefecture(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales by customer prefecture for an analyst who may not see place names.
+
+    An order counts once in every distinct prefecture of its customer's addresses, or under
+    NULL if there is none. Orders are summed per customer and month before the join.
+    """
+    masked = masking.read_as(tagged_address(spark, source_dir), "SECURE_LEVEL_0", _grants(spark, source_dir))
+    places = masked.selectExpr("account_id AS customer_key", "prefecture AS prefecture_masked").distinct()
+    totals = StagedInputs.read(spark, SourceSet(root=source_dir)).orders_with_items()
+    return (
+        aggregates.customer_months(totals)
+        .join(places, "customer_key", "left")
+        .groupBy("prefecture_masked", "order_month")
+        .agg(
+            F.sum("order_count").alias("order_count"),
+            F.count_distinct("customer_key").alias("customer_count"),
+            F.sum("net_sales_amount").cast("decimal(38,4)").alias("net_sales_amount"),
+        )
     )
 
 
-MASKED_JOIN_SQL = (
-    f"SELECT {_policy_sql('prefecture', 'mask_hash')} AS prefecture_masked, count(*) AS address_rows, "
-    f"count(DISTINCT account_id) AS accounts, count(DISTINCT {_policy_sql('city', 'mask_hash')}) AS cities "
-    "FROM raw_address GROUP BY 1"
-)
+SALES_BY_MASKED_PREFECTURE_SQL = STAR_SCHEMA_SQL + f""",
+places AS (
+  SELECT DISTINCT account_id, {_policy_sql('prefecture', 'mask_hash')} AS prefecture_masked FROM raw_address)
+SELECT prefecture_masked, order_month, count(*) AS order_count,
+       count(DISTINCT customer_key) AS customer_count, sum(net_sales_amount) AS net_sales_amount
+FROM int_orders_with_items LEFT JOIN places ON customer_key = account_id
+GROUP BY prefecture_masked, order_month
+"""
 
 
 # -- stored masked relations ---------------------------------------------------------------
@@ -264,13 +302,59 @@ MASKED_SQL_QUERY_SQL = (
 
 
 def masked_sql_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The same SQL run by readers of each clearance role against the stored address
-    table: every reader's session resolves ``address`` to a masking view."""
-    database = new_namespace(spark, "readers")
-    _write_address(spark, source_dir, database)
+    """The same SQL run by readers of each clearance role: each role has a namespace in which
+    ``address`` is a masking view of the stored table."""
+    plain = new_namespace(spark, "plain")
+    _write_address(spark, source_dir, plain)
     held = masking.roles_held_by(_grants(spark, source_dir), masking.CLEARANCE_ROLES)
     frames = {}
     for role in masking.CLEARANCE_ROLES:
-        session = masking.reader_session(spark, database, held[role])
-        frames[role] = session.sql(EXAMPLE_READER_SQL)
+        published = new_namespace(spark, role.lower())
+        masking.publish_masked(spark, plain, published, held[role])
+        frames[role] = masking.reader_query(spark, EXAMPLE_READER_SQL, published, plain)
     return masking.stack_by_role(frames)
+
+
+# -- customer contacts ----------------------------------------------------------------------
+
+CONTACTS_SQL = (
+    "SELECT c_custkey AS customer_key, c_name AS customer_name, c_phone AS phone, "
+    "CAST(c_acctbal AS decimal(12,2)) AS account_balance, CAST(c_updated_at AS date) AS updated_on FROM "
+)
+CONTACT_TAGS = {
+    "customer_name": {"masking_policy_secure_level_1": masking.MASK_HASH},
+    "updated_on": {"masking_policy_secure_level_1": "mask_year"},
+    "phone": {"masking_policy_secure_level_2": "mask_last4"},
+    "account_balance": {"masking_policy_secure_level_2": masking.MASK_ANONYMOUS},
+}
+# Dates keep their year, and phone numbers of more than four characters their last four.
+CONTACT_METHODS = masking.DEFAULT_METHODS | {
+    "mask_year": "trunc({column}, 'YEAR')",
+    "mask_last4": "concat('***', CASE WHEN length({column}) > 4 THEN right({column}, 4) ELSE '' END)",
+}
+
+
+def masked_customer_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer contacts as a view with its own masking tags, read by each clearance role."""
+    database = new_namespace(spark, "contacts")
+    relation = SourceSet(root=source_dir).relation_sql("src_customers")
+    publish_view(spark, "customer_contacts", database, CONTACTS_SQL + relation, tags=CONTACT_TAGS)
+    contacts = masking.tagged_relation(spark, database, "customer_contacts")
+    held = masking.roles_held_by(_grants(spark, source_dir), masking.CLEARANCE_ROLES)
+    return masking.stack_by_role(
+        {role: masking.apply_masks(contacts, held[role], methods=CONTACT_METHODS) for role in masking.CLEARANCE_ROLES}
+    )
+
+
+MASKED_CUSTOMER_VIEW_SQL = f"""
+WITH contacts AS ({CONTACTS_SQL} src_customers),
+level_1 AS (
+  SELECT customer_key, customer_name,
+         CASE WHEN phone = '' THEN '' WHEN length(phone) > 4 THEN '***' || right(phone, 4) ELSE '***' END AS phone,
+         CAST(NULL AS decimal(12,2)) AS account_balance, updated_on
+  FROM contacts)
+SELECT 'SECURE_LEVEL_2' AS reader_role, * FROM contacts
+UNION ALL SELECT 'SECURE_LEVEL_1', * FROM level_1
+UNION ALL SELECT 'SECURE_LEVEL_0', customer_key, {_policy_sql('customer_name', 'mask_hash')}, phone,
+  account_balance, CAST(date_trunc('year', updated_on) AS date) FROM level_1
+"""

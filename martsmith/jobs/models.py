@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.scalar import safe_divide
 from martsmith.operators import aggregates, joins, staging
-from martsmith.plans import models
+from martsmith.plans import history, models
 from martsmith.plans.models import StagedInputs
 from martsmith.sources.tables import SourceSet, read_source
 
@@ -321,3 +321,26 @@ def address_table(spark: SparkSession, source_dir: str) -> DataFrame:
 ADDRESS_TABLE_SQL = (
     "SELECT account_id, country, zip, prefecture, city, address, tel, fax FROM raw_address"
 )
+
+
+def sales_by_segment_at_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales by the market segment each customer belonged to when ordering."""
+    customers = SourceSet(root=source_dir).scan(spark, "src_customers")
+    versions = history.with_periods(history.customer_versions(customers))
+    return history.sales_by_segment(_staged(spark, source_dir).orders_with_items(), versions)
+
+
+SALES_BY_SEGMENT_AT_ORDER_SQL = _star(""",
+versions AS (
+  SELECT DISTINCT c_custkey, c_updated_at, c_mktsegment FROM src_customers),
+segments AS (
+  SELECT i.*, coalesce(
+    (SELECT max_by(struct_pack(s := c_mktsegment), c_updated_at) FROM versions
+     WHERE c_custkey = customer_key AND CAST(c_updated_at AS date) <= order_date),
+    (SELECT min_by(struct_pack(s := c_mktsegment), c_updated_at) FROM versions
+     WHERE c_custkey = customer_key)).s AS market_segment
+  FROM int_orders_with_items i)
+SELECT market_segment, order_month, count(*) AS order_count, count(DISTINCT customer_key) AS customer_count,
+       sum(net_sales_amount) AS net_sales_amount
+FROM segments GROUP BY market_segment, order_month
+""")

@@ -26,12 +26,15 @@ regard to case. The closure of the grants graph is computed with iterative joins
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martsmith.sinks.tables import VIEW_TAGS, publish_view
+
 TAG_METADATA_KEY = "masking_tags"
 MASKING_ENTRY_TYPE = "masking_policy"
 MASK_HASH = "mask_hash"
@@ -269,31 +272,45 @@ def masked_view_sql(
     return f"SELECT {', '.join(masked_projection(schema, held_roles, policies, methods))} FROM {relation}"
 
 
-def reader_session(
+def tagged_relation(
+    spark: SparkSession, database: str, name: str, policies: dict[str, str] = DEFAULT_POLICIES
+) -> DataFrame:
+    """A stored table or view with its masking tags: those of its columns, and those declared
+    on the view itself, which come first."""
+    qualified = f"{_quote(database)}.{_quote(name)}"
+    properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect()}
+    return tag_columns(spark.table(qualified), json.loads(properties.get(VIEW_TAGS, "{}")), policies)
+
+
+def publish_masked(
     spark: SparkSession,
     database: str,
+    published: str,
     held_roles: set[str],
     policies: dict[str, str] = DEFAULT_POLICIES,
-) -> SparkSession:
-    """A new session in which every tagged table of ``database`` is shadowed by a
-    masking view for a reader holding ``held_roles`` (see ``roles_held``).
-
-    Unqualified table names in that session's SQL resolve to the masking views (its
-    current database is ``database``), so any query the reader runs sees masked values
-    only; the sessions share the catalog but not their temporary views. A reader who
-    names ``database.table`` explicitly bypasses the views, so this guards against
-    mistakes, not against a hostile reader.
+    methods: dict[str, str] = DEFAULT_METHODS,
+) -> None:
+    """Publish every relation of ``database`` under its own name in the namespace ``published``,
+    as a view that masks it for readers holding ``held_roles`` (see ``roles_held``)."""
+    for t in spark.catalog.listTables(database):
+        if not t.isTemporary:
+            schema = tagged_relation(spark, database, t.name, policies).schema
+            relation = f"{_quote(database)}.{_quote(t.name)}"
+            publish_view(spark, t.name, published, masked_view_sql(relation, schema, held_roles, policies, methods))
+
+
+def reader_query(spark: SparkSession, query: str, published: str, plain: str) -> DataFrame:
+    """Run a reader's SQL against the masking views of ``published`` (see ``publish_masked``).
+
+    Names without a namespace resolve to ``published`` too. A query whose text mentions the
+    namespace ``plain``, which holds the unmasked relations, raises ``PermissionError``. This
+    guards against mistakes, not against readers who can reach the stored files.
     """
-    held = set(held_roles)
+    if plain.lower() in query.lower():
+        raise PermissionError(f"readers may not query {plain}; use {published}")
     session = spark.newSession()
-    session.catalog.setCurrentDatabase(database)
-    for t in session.catalog.listTables(database):
-        if t.isTemporary:
-            continue
-        table = session.table(f"{_quote(database)}.{_quote(t.name)}")
-        if tags_of(table):
-            apply_masks(table, held, policies).createOrReplaceTempView(t.name)
-    return session
+    session.catalog.setCurrentDatabase(published)
+    return session.sql(query)
 
 
 def stack_by_role(frames: dict[str, DataFrame]) -> DataFrame:

@@ -104,6 +104,12 @@ def fct_orders(order_totals: DataFrame, customers: DataFrame) -> DataFrame:
     return joins.join_order_customer(order_totals, customers).select(*FCT_ORDERS_COLUMNS)
 
 
+def fct_orders_from_buckets(order_totals: DataFrame, customers: DataFrame) -> DataFrame:
+    """The order fact from a dimension stored bucketed by customer key: a merge join moves only
+    the order totals, to where the buckets are."""
+    return fct_orders(order_totals, customers.hint("merge"))
+
+
 def regional_months(order_totals: DataFrame, customers: DataFrame) -> DataFrame:
     """Sums per customer and month with the customer's region (NULL when unknown)."""
     months = aggregates.customer_months(order_totals)

@@ -19,6 +19,7 @@ rewrite as long as the writer passes them again, which the build always does.
 from __future__ import annotations
 
 import datetime
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -150,6 +151,24 @@ def write_table(
     return qualified
 
 
+def write_bucketed_table(df: DataFrame, name: str, database: str, column: str, buckets: int) -> str:
+    """Store ``df`` as table ``database.name``, bucketed and sorted by ``column``, fully replacing
+    any earlier relation of that name. Returns the qualified name.
+
+    Joins and groupings on ``column`` then read the table without moving its rows. Each task
+    writes one bucket. The new table is complete before it takes over the name.
+    """
+    spark = df.sparkSession
+    location = new_version_location(spark, database, name)
+    fresh = f"{_q(database)}.{_q(f'{name}_{uuid.uuid4().hex[:8]}')}"
+    writer = df.repartition(buckets, column).write.format("parquet").option("path", location)
+    writer.bucketBy(buckets, column).sortBy(column).saveAsTable(fresh)
+    drop_relation(spark, database, name)
+    qualified = f"{_q(database)}.{_q(name)}"
+    spark.sql(f"ALTER TABLE {fresh} RENAME TO {qualified}")
+    return qualified
+
+
 # The folder value of rows whose partition column is NULL.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -201,6 +220,10 @@ def replace_partitions(
     spark.catalog.refreshTable(qualified)
 
 
+# The view property that holds masking tags, as JSON.
+VIEW_TAGS = "masking_tags"
+
+
 def publish_view(
     spark: SparkSession,
     name: str,
@@ -210,11 +233,13 @@ def publish_view(
     comment: str | None = None,
     column_docs: dict[str, str] | None = None,
     columns: list[str] | None = None,
+    tags: dict[str, dict[str, str]] | None = None,
 ) -> str:
     """Create or replace the persistent view ``database.name`` over ``select_sql``.
 
     The view stores no rows; every read runs the query against the current inputs.
-    With ``columns``, each column gets its description from ``column_docs``.
+    With ``columns``, each column gets its description from ``column_docs``. Masking ``tags``
+    (column: {tag name: method}) are kept with the view; ``masking.tagged_relation`` reads them.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(database)}")
     if relation_kind(spark, database, name) == "table":
@@ -227,8 +252,9 @@ def publish_view(
         ]
         column_list = f" ({', '.join(items)})"
     comment_sql = f" COMMENT {_sql_text(comment)}" if comment else ""
+    tags_sql = f" TBLPROPERTIES ('{VIEW_TAGS}' = {_sql_text(json.dumps(tags))})" if tags else ""
     qualified = f"{_q(database)}.{_q(name)}"
-    spark.sql(f"CREATE OR REPLACE VIEW {qualified}{column_list}{comment_sql} AS {select_sql}")
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified}{column_list}{comment_sql}{tags_sql} AS {select_sql}")
     return qualified
 
 

@@ -140,15 +140,3 @@ def test_resolve_tags_last_declaration_wins(spark):
     assert masking.table_tags(masking.resolve_tags(decl), "address") == {
         "city": {"masking_policy_secure_level_1": "mask_hash"}
     }
-
-
-def test_reader_session_masks_unqualified_names(spark):
-    database = "reader_session_test"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    from martsmith.sinks.tables import write_table
-
-    write_table(_address(spark), "address", database)
-    session = masking.reader_session(spark, database, {"SECURE_LEVEL_0"})
-    row = session.sql("SELECT prefecture, zip, country FROM address").first()
-    assert tuple(row) == (HASH_TOKYO, "***", "Japan")
-    assert spark.sql(f"SELECT zip FROM {database}.address").first().zip == "12-3456"
