@@ -282,3 +282,10 @@ def test_stream_replay_after_stop_between_fact_and_mart(spark, sf0001, monkeypat
     monkeypatch.setattr(sales_stream, "_write", real_write)
     mart = run_sales_stream(spark, orders_landing, lines_landing, src, database, os.path.join(state, "s"), key_buckets=8)
     assert assert_same(mart, model_jobs.MART_SALES_BY_REGION_SQL, sf0001) > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["quarantined_rows", "refresh_cleansed_marts"])
+def test_cleansed_builds_match_sql(spark, data_root, folder, name):
+    source_dir = os.path.join(data_root, folder)
+    assert assert_same(getattr(builds, name)(spark, source_dir), getattr(builds, f"{name.upper()}_SQL"), source_dir)
