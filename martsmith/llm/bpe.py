@@ -13,6 +13,7 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 import regex
 import sentencepiece
@@ -123,7 +124,7 @@ def encode_texts(documents: DataFrame, ranks_file: str, id_col: str = "doc_id",
             ids = [ids for at in range(0, len(texts), TOGETHER) for ids in codec.encode(texts[at : at + TOGETHER])]
             out = pd.DataFrame({"id": batch["id"], "n_tokens": [text.count(" ") + 1 if text else 0 for text in ids]})
             if with_ids:
-                out["ids"] = [list(map(int, text.split())) for text in ids]
+                out["ids"] = [np.fromstring(text, np.int32, sep=" ") for text in ids]
             else:
                 out["ids_sha256"] = [hashlib.sha256(text.encode()).hexdigest() for text in ids]
                 out["decoded_sha256"] = [hashlib.sha256(codec.decode(text)).hexdigest() for text in ids]

@@ -214,6 +214,9 @@ def test_bpe_round_trip(spark, odd, tmp_path):
     assert encoded[0] == "258 257 119 111" and [codec.decode(ids).decode() for ids in encoded] == texts
     for row in bpe.encode_texts(odd, f"file://{path}").join(odd.where("doc_id is not null").distinct(), "doc_id").collect():
         assert row["decoded_sha256"] == hashlib.sha256((row["text"] or "").encode()).hexdigest()
+    short = odd.where("doc_id < 4")
+    ids = {row["doc_id"]: row["ids"] for row in bpe.encode_texts(short, f"file://{path}", with_ids=True).collect()}
+    assert ids == {0: [], 1: [], 2: [32, 10, 9], 3: [258, 257, 119, 111]}
 
 
 def test_page_text():
