@@ -94,12 +94,19 @@ def merge_changed_orders_by_month(
     touched = [r["order_month"] for r in months]
     if not touched:
         return []
-    kept = stored.where(F.col("order_month").isin(touched)).join(keys, "order_key", "left_anti")
+    kept = stored.where(_in_months(touched)).join(keys, "order_key", "left_anti")
     content = kept.select(*models.FCT_ORDERS_COLUMNS).unionByName(recomputed)
     replace_partitions(content, table, database, "order_month", touched, cluster_by=("order_key",))
     return touched
 
 
+def _in_months(months: list) -> Column:
+    """Whether a row belongs to one of ``months``, of which one may be NULL; prunes partitions."""
+    month = F.col("order_month")
+    known = month.isin([m for m in months if m is not None])
+    return known | month.isNull() if None in months else known
+
+
 def _same_group(left: str, right: str) -> Column:
     """Null-safe equality of the (region, month) keys of two aliased frames."""
     return F.col(f"{left}.region_name").eqNullSafe(F.col(f"{right}.region_name")) & F.col(
@@ -131,7 +138,7 @@ def merge_mart_groups(
     # The months, bounded in number, as a plain filter: other partitions are not read.
     months = [r["order_month"] for r in touched.select("order_month").distinct().collect()]
     t = touched.alias("t")
-    fct_in_touched = new_fct.where(F.col("order_month").isin(months)).alias("f").join(t, _same_group("f", "t"), "left_semi")
+    fct_in_touched = new_fct.where(_in_months(months)).alias("f").join(t, _same_group("f", "t"), "left_semi")
     recomputed = models.mart_sales_by_region(fct_in_touched)
     kept = stored_mart.alias("m").join(t, _same_group("m", "t"), "left_anti")
     return kept.select(*models.MART_COLUMNS).unionByName(recomputed)

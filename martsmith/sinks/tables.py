@@ -202,12 +202,12 @@ def replace_partitions(
         _partition_value("/" + r[0], column) for r in spark.sql(f"SHOW PARTITIONS {qualified}").collect()
     }
     def spec(value: str) -> str:
-        return f"PARTITION ({_q(column)} = {_sql_text(value)})"
+        return f"PARTITION ({_q(column)} = {'NULL' if value == NULL_PARTITION else _sql_text(value)})"
 
     def path(value: str) -> str:
         return _sql_text(f"{location}/{column}={value}")
 
-    touched = {str(v) for v in values} | written
+    touched = {NULL_PARTITION if v is None else str(v) for v in values} | written
     added = sorted(v for v in touched if v in written and v not in existing)
     moved = sorted(v for v in touched if v in written and v in existing)
     dropped = sorted(v for v in touched if v not in written and v in existing)

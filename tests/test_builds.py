@@ -3,19 +3,22 @@ merge and the streaming mart."""
 
 from __future__ import annotations
 
+import datetime
 import os
+import re
 import tempfile
 import uuid
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from martsmith.jobs import builds, masking as masking_jobs, models as model_jobs
 from martsmith.operators import masking
-from martsmith.plans import refresh
+from martsmith.plans import incremental, models, refresh
 from martsmith.plans.refresh import RELATIONS, BuildInputs
-from martsmith.sinks.tables import describe_relation, new_namespace, publish_view, write_table
+from martsmith.sinks.tables import describe_relation, new_namespace, publish_view, replace_partitions, write_table
 from martsmith.sources.csv import CSV_WRITE_OPTIONS, load_csv
 from martsmith.sources.tables import SourceSet, point_table_at, register_sources
 from martsmith.streaming import run_sales_stream
@@ -106,6 +109,45 @@ def test_failed_write_keeps_previous_version(spark):
     assert spark.table(f"{database}.t").count() == 7
 
 
+def test_write_stopped_at_the_swap_keeps_the_old_rows(spark, monkeypatch):
+    database = new_namespace(spark, "swap")
+    write_table(spark.range(3), "t", database)
+    run = type(spark).sql
+
+    def stop(session, text, *args, **kwargs):
+        if "SET LOCATION" in text:
+            raise RuntimeError("stopped")
+        return run(session, text, *args, **kwargs)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark), "sql", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            write_table(spark.range(5), "t", database)
+    assert spark.table(f"{database}.t").count() == 3
+    write_table(spark.range(5), "t", database)
+    assert spark.table(f"{database}.t").count() == 5
+
+
+def test_merged_groups_read_only_their_months(spark):
+    """Orders without a month form a partition and groups of their own."""
+    database = new_namespace(spark, "months")
+    schema = "order_key long, customer_key long, region_name string, order_month date, total_quantity decimal(22,2), net_sales_amount decimal(36,4)"
+    january, may = datetime.date(2024, 1, 1), datetime.date(2024, 5, 1)
+    row = lambda key, month, amount: (key, key, "ASIA", month, Decimal(1), Decimal(amount))
+    first = spark.createDataFrame([row(1, january, 10), row(2, may, 20), row(3, None, 30), row(4, None, 40)], schema)
+    write_table(first, "fct", database, partition_by=("order_month",))
+    fct = spark.table(f"{database}.fct")
+    mart, changed = models.mart_sales_by_region(fct).checkpoint(), spark.createDataFrame([(1,), (3,)], "order_key long")
+    before = incremental.groups_of(fct, changed).checkpoint()
+    # Order 3 changes its amount, order 1 loses its month.
+    content = spark.createDataFrame([row(1, None, 10), row(3, None, 31), row(4, None, 40)], schema)
+    replace_partitions(content.select(fct.columns), "fct", database, "order_month", [january, None])
+    merged = incremental.merge_mart_groups(mart, before, spark.table(f"{database}.fct"), changed)
+    filters = re.findall(r"PartitionFilters: (.*)", plan_text(merged, "formatted"))
+    assert any("isnull(order_month" in own for own in filters), plan_text(merged, "formatted")[:6000]
+    assert {r["order_month"]: (r["order_count"], r["net_sales_amount"]) for r in merged.collect()} == {may: (1, 20), None: (3, 81)}
+
+
 def test_partitioned_fact_prunes_months(spark, sf0001):
     stored = builds.fct_orders_partitioned(spark, sf0001)
     assert assert_same(stored, model_jobs.FCT_ORDERS_SQL, sf0001) > 0
