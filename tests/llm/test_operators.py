@@ -228,6 +228,28 @@ def test_page_text():
     assert html_text.page_text("") == "" and html_text.page_text("<!-- open") == ""
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ('<div class="layout has-sidebar"><main>all <p>of it</main><div class="sidebar">x</div></div>', "all of it"),
+        ('<div class="sidebar"><nav>x</nav><main>all</main></div>', "all"),
+        ('<form id="page"><nav>x</nav><article>all of it<form>y</form></article><aside><article>z</article></aside></form>', "all of it"),
+        ('<a>Skip</a><form><div class="menu">a long menu of many words</div><p>no article element</p></form>', "Skip no article element"),
+        ('<div class="notice"><article>all of it</article></div>', "all of it"),
+        ('<article>a<h2 id="related-work">b</h2><section id="market-share">c</section><h2 id="share">d</h2></article>', "a b c d"),
+        ('<article><p class="notice">x<p>a<p>b</article>', "a b"),
+        ('<article><div><p class="notice">x</div>a<ul><li class="ad">x<li>b</ul>c</article>', "a b c"),
+        ('<article>a<svg class="i"/>b<svg><text>x</text></svg>c<p>d<svg><path>x</p>e</article>', "abc d e"),
+        ('<div><article>a</div>b</article>', "a b"),
+        ('<p>post</p><div id="comments"><article>a longer comment</article></div>', "post"),
+        ('<article>a<div class="share-buttons">x</div><p data-id="menu" title="class=ad">b</p></article>', "a b"),
+    ],
+)
+def test_page_text_is_whole(page, text):
+    """Furniture around, inside and after the article, with missing and stray end tags."""
+    assert html_text.page_text(page) == text
+
+
 def test_quality_on_held_out_documents(spark):
     """Invented documents: plain sentences are good, shouting with marks is bad."""
     chance = random.Random(4)
