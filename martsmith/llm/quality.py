@@ -104,9 +104,9 @@ def _carry(odds: float, stay: float) -> float:
     return math.log((math.exp(odds + stay) + 1) / (math.exp(odds) + math.exp(stay)))
 
 
-def fit(texts: list[str], labels: list[int], rounds: int = 80, most_lines: int = 64) -> LineField:
-    """Fits the field to labelled documents, of which it uses up to ``most_lines`` lines each."""
-    described = [describe_lines(text)[0][:most_lines] for text in texts]
+def fit(texts: list[str], labels: list[int], rounds: int = 80) -> LineField:
+    """Fits the field to all lines of labelled documents."""
+    described = [describe_lines(text)[0] for text in texts]
     good = np.array([label for label, table in zip(labels, described, strict=True) if len(table)], float)
     described = [table for table in described if len(table)]
     if not described:
@@ -114,42 +114,61 @@ def fit(texts: list[str], labels: list[int], rounds: int = 80, most_lines: int =
     every = np.vstack(described)
     centre, scale = every.mean(0), every.std(0) + 1e-6
     centre[-1], scale[-1] = 0, 1
-    steps, count = max(map(len, described)), len(described)
-    tables, there = np.zeros((count, steps, every.shape[1])), np.zeros((count, steps), bool)
-    for at, table in enumerate(described):
-        tables[at, : len(table)], there[at, : len(table)] = (table - centre) / scale, True
-    each = 1 / there.sum(1)
-    field = _ascend(tables, there, good, each, rounds)
+    field = _ascend(_batches([(table - centre) / scale for table in described], good), rounds)
     field = LineField(centre, scale, field[:-1], float(field[-1]))
     field.slope, field.offset = _calibrate(np.array([field.raw_score(text) for text in texts]), np.array(labels, float))
     return field
 
 
-def _ascend(tables: np.ndarray, there: np.ndarray, good: np.ndarray, each: np.ndarray, rounds: int) -> np.ndarray:
+def _batches(described: list[np.ndarray], good: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Documents of similar length padded to one table, with the lines that are there and the labels.
+
+    Lengths in a batch differ by less than a factor of two, so padding never outweighs the lines.
+    """
+    alike: dict[int, list[int]] = {}
+    for at, table in enumerate(described):
+        alike.setdefault(len(table).bit_length(), []).append(at)
+    batches = []
+    for own in alike.values():
+        steps = max(len(described[at]) for at in own)
+        tables, there = np.zeros((len(own), steps, described[own[0]].shape[1])), np.zeros((len(own), steps), bool)
+        for row, at in enumerate(own):
+            tables[row, : len(described[at])], there[row, : len(described[at])] = described[at], True
+        batches.append((tables, there, good[own]))
+    return batches
+
+
+def _ascend(batches: list[tuple[np.ndarray, np.ndarray, np.ndarray]], rounds: int) -> np.ndarray:
     """Gradient ascent (Adam) on the penalised likelihood; the last weight is ``stay``."""
-    count, steps, width = tables.shape
+    count, width = sum(len(good) for _, _, good in batches), batches[0][0].shape[2]
     weights, mean, square = np.zeros(width + 1), np.zeros(width + 1), np.zeros(width + 1)
-    pairs = there[:, 1:]
     for turn in range(1, rounds + 1):
-        odds, stay = np.where(there, tables @ weights[:-1], 0), weights[-1]
-        carry = lambda x, s=stay: np.logaddexp(x + s, 0) - np.logaddexp(x, s)
-        ahead, back = np.zeros((count, steps)), np.zeros((count, steps))
-        for at in range(1, steps):
-            ahead[:, at] = carry(ahead[:, at - 1] + odds[:, at - 1])
-            back[:, -1 - at] = np.where(there[:, -at], carry(back[:, -at] + odds[:, -at]), 0)
-        marginal = 1 / (1 + np.exp(-(ahead + odds + back)))
-        left, right = (ahead + odds)[:, :-1], (back + odds)[:, 1:]
-        same = np.logaddexp(left + right, 0) + stay
-        equal = 1 / (1 + np.exp(np.logaddexp(left, right) - same))
-        slope = np.append(
-            np.einsum("cs,csw->w", np.where(there, good[:, None] - marginal, 0) * each[:, None], tables),
-            (np.where(pairs, 1 - equal, 0) * each[:, None]).sum(),
-        ) / count - 1e-3 * weights
+        slope = sum(_slope(*batch, weights) for batch in batches) / count - 1e-3 * weights
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         weights = weights + 0.1 * (mean / (1 - 0.9**turn)) / (np.sqrt(square / (1 - 0.99**turn)) + 1e-8)
     return weights
 
 
+def _slope(tables: np.ndarray, there: np.ndarray, good: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Gradient of a batch's log-likelihood, in which every document weighs the same."""
+    count, steps, _ = tables.shape
+    each, pairs = 1 / there.sum(1), there[:, 1:]
+    odds, stay = np.where(there, tables @ weights[:-1], 0), weights[-1]
+    carry = lambda x: np.logaddexp(x + stay, 0) - np.logaddexp(x, stay)
+    ahead, back = np.zeros((count, steps)), np.zeros((count, steps))
+    for at in range(1, steps):
+        ahead[:, at] = carry(ahead[:, at - 1] + odds[:, at - 1])
+        back[:, -1 - at] = np.where(there[:, -at], carry(back[:, -at] + odds[:, -at]), 0)
+    marginal = 1 / (1 + np.exp(-(ahead + odds + back)))
+    left, right = (ahead + odds)[:, :-1], (back + odds)[:, 1:]
+    same = np.logaddexp(left + right, 0) + stay
+    equal = 1 / (1 + np.exp(np.logaddexp(left, right) - same))
+    return np.append(
+        np.einsum("cs,csw->w", np.where(there, good[:, None] - marginal, 0) * each[:, None], tables),
+        (np.where(pairs, 1 - equal, 0) * each[:, None]).sum(),
+    )
+
+
 def _calibrate(raw: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     """Slope and offset that turn raw scores into probabilities (Newton's method)."""
     design, weights = np.column_stack([raw, np.ones(len(raw))]), np.zeros(2)

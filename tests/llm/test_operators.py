@@ -263,6 +263,15 @@ def test_quality_on_held_out_documents(spark):
     assert [row["score"] for row in scored[-3:]] == [0.0, 0.0, 0.0]
 
 
+def test_quality_learns_from_late_lines():
+    """Invented documents that differ only after 70 lines."""
+    opening = ["a plain line of words."] * 70
+    good, bad = "\n".join(opening + ["more plain words here."] * 70), "\n".join(opening + ["BUY!! NOW!! $$$ 100%"] * 70)
+    field = quality.fit([good, bad] * 10, [1, 0] * 10)
+    assert field.marginals(quality.describe_lines(bad)[0])[-1] < 0.1 < 0.9 < field.score(good)
+    assert field.score(bad) < 0.1
+
+
 def test_language_evidence(spark):
     words = {"en": "the and that with thing", "de": "und der nicht schon auch"}
     rows = [(i, f"{words[lang]} {i}", lang, lang) for i, lang in enumerate(["en", "de"] * 20)] + [(90, None, None, None)]
