@@ -1,9 +1,9 @@
-"""Near-duplicate join on word shingles with a MinHash forest.
+"""Near-duplicate join on word shingles with banded MinHash signatures.
 
-Each tree of the forest sorts documents by its own run of minimum hashes, and documents that
-share a long enough prefix meet. The prefix starts at full depth and is shortened until a
-pair at the threshold is found with the wanted probability. Documents that meet, directly or
-through others, are compared exactly; equal word sequences are compared once.
+Each tree is a band of minimum hashes of its own, and documents that agree on a whole band
+meet. Bands are as long as they can be while a pair at the threshold is still found with the
+wanted probability. Documents that meet, directly or through others, are compared exactly;
+equal word sequences are compared once.
 """
 
 from __future__ import annotations
@@ -64,7 +64,7 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
 
 
 def prefix_length(threshold: float, trees: int, recall: float, deepest: int = 16) -> int:
-    """The longest shared prefix by which a pair at ``threshold`` still meets with chance ``recall``."""
+    """The longest band by which a pair at ``threshold`` still meets with chance ``recall``."""
     depth = deepest
     while depth > 1 and 1 - (1 - threshold**depth) ** trees < recall:
         depth -= 1
