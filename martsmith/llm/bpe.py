@@ -106,7 +106,7 @@ def encode_texts(documents: DataFrame, ranks_file: str, id_col: str = "doc_id",
 
     Returns ``id_col``, ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by one
     space) and ``decoded_sha256`` (of the decoded bytes); ``with_ids`` returns the ``ids``
-    themselves instead of the checksums. Null and empty texts have no tokens. Repeated rows
+    themselves instead of ``ids_sha256``. Null and empty texts have no tokens. Repeated rows
     are encoded alike, and other columns are ignored.
 
     ``ranks_file`` is a vocabulary of some 50,000 lines that Spark can read; it travels to
@@ -127,9 +127,9 @@ def encode_texts(documents: DataFrame, ranks_file: str, id_col: str = "doc_id",
                 out["ids"] = [np.fromstring(text, np.int32, sep=" ") for text in ids]
             else:
                 out["ids_sha256"] = [hashlib.sha256(text.encode()).hexdigest() for text in ids]
-                out["decoded_sha256"] = [hashlib.sha256(codec.decode(text)).hexdigest() for text in ids]
+            out["decoded_sha256"] = [hashlib.sha256(codec.decode(text)).hexdigest() for text in ids]
             yield out
 
     id_type = rows.schema["id"].dataType.simpleString()
-    found = "ids array<int>" if with_ids else "ids_sha256 string, decoded_sha256 string"
-    return rows.mapInPandas(encode, f"id {id_type}, n_tokens long, {found}").withColumnRenamed("id", id_col)
+    found = "ids array<int>" if with_ids else "ids_sha256 string"
+    return rows.mapInPandas(encode, f"id {id_type}, n_tokens long, {found}, decoded_sha256 string").withColumnRenamed("id", id_col)

@@ -37,5 +37,5 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document, with a checksum of the text they decode to."""
     return bpe.encode_texts(docs, byte_ranks(), with_ids=True)

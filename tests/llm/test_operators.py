@@ -215,8 +215,10 @@ def test_bpe_round_trip(spark, odd, tmp_path):
     for row in bpe.encode_texts(odd, f"file://{path}").join(odd.where("doc_id is not null").distinct(), "doc_id").collect():
         assert row["decoded_sha256"] == hashlib.sha256((row["text"] or "").encode()).hexdigest()
     short = odd.where("doc_id < 4")
-    ids = {row["doc_id"]: row["ids"] for row in bpe.encode_texts(short, f"file://{path}", with_ids=True).collect()}
-    assert ids == {0: [], 1: [], 2: [32, 10, 9], 3: [258, 257, 119, 111]}
+    rows = bpe.encode_texts(short, f"file://{path}", with_ids=True).collect()
+    assert {row["doc_id"]: row["ids"] for row in rows} == {0: [], 1: [], 2: [32, 10, 9], 3: [258, 257, 119, 111]}
+    decoded = {0: "", 1: "", 2: " \n\t", 3: "one two"}
+    assert {row["doc_id"]: row["decoded_sha256"] for row in rows} == {i: hashlib.sha256(text.encode()).hexdigest() for i, text in decoded.items()}
 
 
 def test_page_text():
