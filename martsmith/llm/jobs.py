@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martsmith.llm import bpe, exact_dedup, html_text, language, mixing, near_dup, neighbours, quality, repeats, sharding
+from martsmith.llm import (
+    bpe,
+    exact_dedup,
+    html_text,
+    language,
+    mixing,
+    near_dup,
+    neighbours,
+    periodic,
+    personal_data,
+    quality,
+    repeats,
+    sharding,
+    whitening,
+)
 
 #: Least score of a good document.
 GOOD_FROM = 0.3
@@ -85,3 +99,41 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without strings of 200 bytes that occur twice."""
     return repeats.remove_repeats(_table(spark, folder, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on their first 16 principal components, each of unit variance."""
+    white = whitening.whiten(_table(spark, folder, "embeddings"))
+    # A deviation too large for a long is null; the operator itself returns it as a decimal.
+    return white.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def summarise_runs(documents: DataFrame) -> DataFrame:
+    """Number of periodic runs, the most repetitive one and checksums, for every document."""
+    found = periodic.collapse_runs(documents)
+    run = found.schema["runs"].dataType.elementType.simpleString()
+    # Of equally repetitive runs the first stays; products compare the ratios exactly.
+    more = lambda best, own: best.isNull() | (own["length"] * best["period"] > best["length"] * own["period"])
+    strongest = F.reduce("runs", F.lit(None).cast(run), lambda best, own: F.when(more(best, own), own).otherwise(best))
+    line = lambda own: F.concat(F.concat_ws(",", own["start"], own["length"], own["period"]), F.lit("\n"))
+    return found.withColumn("best", strongest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mail addresses, IP addresses, card and phone numbers in every document."""
+    documents = _table(spark, folder, "documents")
+    found = personal_data.find_personal_data(documents, personal_data.fit_on(documents))
+    number = lambda kind: F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    return found.select(
+        "doc_id", *map(number, personal_data.KINDS), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans")
+    )
