@@ -14,7 +14,7 @@ from martsmith.jobs.models import STAR_SCHEMA_SQL
 from martsmith.operators import masking, staging
 from martsmith.plans import cleansing, incremental, models, refresh
 from martsmith.plans.models import StagedInputs
-from martsmith.sinks.tables import describe_relation, new_namespace, relation_kind, write_bucketed_table, write_table
+from martsmith.sinks.tables import describe_relation, new_namespace, relation_kind, write_table
 from martsmith.sources.tables import SOURCE_TABLES, SourceSet, cast_source, read_model, register_sources
 
 # Cut-off of the incremental job: rows loaded after it arrive as late rows.
@@ -153,9 +153,8 @@ def dim_customers_bucketed(spark: SparkSession, source_dir: str, buckets: int =
     joins the stored table without moving its rows.
     """
     dim = StagedInputs.read(spark, SourceSet(root=source_dir)).dim_customers()
-    return spark.table(
-        write_bucketed_table(dim, "dim_customers", new_namespace(spark, "bucketed"), "customer_key", buckets)
-    )
+    database = new_namespace(spark, "bucketed")
+    return spark.table(_write_model(dim, "dim_customers", database, bucket_by=(buckets, "customer_key")))
 
 
 def arrival_column(table: str) -> str:

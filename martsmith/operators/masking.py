@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martsmith.sinks.tables import VIEW_TAGS, publish_view
+from martsmith.sinks.tables import VIEW_TAGS, publish_view, relation_properties
 
 TAG_METADATA_KEY = "masking_tags"
 MASKING_ENTRY_TYPE = "masking_policy"
@@ -278,7 +278,7 @@ def tagged_relation(
     """A stored table or view with its masking tags: those of its columns, and those declared
     on the view itself, which come first."""
     qualified = f"{_quote(database)}.{_quote(name)}"
-    properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect()}
+    properties = relation_properties(spark, database, name)
     return tag_columns(spark.table(qualified), json.loads(properties.get(VIEW_TAGS, "{}")), policies)
 
 

@@ -240,7 +240,7 @@ def stored_models(spark: SparkSession, database: str) -> dict[str, DataFrame]:
 def relations_in(spark: SparkSession, database: str) -> DataFrame:
     """Every table and view stored in ``database`` (name and kind)."""
     rows = [
-        (t.name, "view" if t.tableType == "VIEW" else "table")
+        (t.name, relation_kind(spark, database, t.name))
         for t in spark.catalog.listTables(database)
         if not t.isTemporary
     ]

@@ -1,19 +1,20 @@
 """Table and view sinks that keep descriptions and tags.
 
-``write_table`` never overwrites files in place. It writes the rows to a fresh
-location under the namespace's folder, and only after that write has committed does it
-point the catalog name at the new location. So:
+A stored table is a name that points to a version. ``write_table`` writes the rows to a fresh
+version table in the namespace ``<namespace>_versions`` and then points the name at it, by
+replacing one view in the catalog. So:
 
-* readers never see a partly written version; a table whose columns or partitions change is
-  missing for the moment between dropping the old entry and creating the new one;
-* a write that stops part way leaves an unreferenced folder, and running it again simply
+* readers see the old rows or the new ones, never a mixture, a partly written version or a
+  missing table, whatever the layouts of the two are: plain, partitioned or bucketed;
+* a write that stops part way leaves the old rows in place, and running it again simply
   writes another fresh version -- no clean-up is needed before a rerun;
-* a rewrite replaces every row (and every partition) of the earlier version.
+* pruning, pushdown and bucketed joins work as on the version table itself.
 
-Earlier versions stay on disk until an operator removes them; the library deletes no
-data. Descriptions (table comment, column ``comment`` metadata) and masking tags live
-in the schema written with the files and in the catalog entry, so both survive each
-rewrite as long as the writer passes them again, which the build always does.
+Files of earlier versions stay on disk until an operator removes them; the library deletes no
+data. The version before the current one also keeps its catalog entry, for queries that still
+read it. Descriptions (table comment, column ``comment`` metadata) and masking tags live in the
+version's schema and show through the name, as long as the writer passes them again, which the
+build always does.
 """
 
 from __future__ import annotations
@@ -53,23 +54,44 @@ def new_namespace(spark: SparkSession, prefix: str) -> str:
     return name
 
 
+# Properties of a name that points to a version: the version's qualified name, and that of the
+# version before.
+VERSION, EARLIER_VERSION = "martsmith.version", "martsmith.earlier_version"
+
+
+def relation_properties(spark: SparkSession, database: str, name: str) -> dict[str, str]:
+    rows = spark.sql(f"SHOW TBLPROPERTIES {_q(database)}.{_q(name)}").collect()
+    return {row["key"]: row["value"] for row in rows}
+
+
+def _is_view(spark: SparkSession, database: str, name: str) -> bool | None:
+    """Whether the catalog entry is a view; None if there is no entry."""
+    qualified = f"{_q(database)}.{_q(name)}"
+    if not spark.catalog.databaseExists(database) or not spark.catalog.tableExists(qualified):
+        return None
+    return spark.catalog.getTable(qualified).tableType == "VIEW"
+
+
+def stored_version(spark: SparkSession, database: str, name: str) -> str | None:
+    """The version table that a stored name points to, or None if it is no such name."""
+    if not _is_view(spark, database, name):
+        return None
+    return relation_properties(spark, database, name).get(VERSION)
+
+
 def relation_kind(spark: SparkSession, database: str, name: str) -> str | None:
-    """``'table'``, ``'view'`` or ``None`` for a name in ``database``."""
-    if not spark.catalog.databaseExists(database) or not spark.catalog.tableExists(
-        f"{_q(database)}.{_q(name)}"
-    ):
+    """``'table'`` (rows are stored), ``'view'`` or ``None`` for a name in ``database``."""
+    view = _is_view(spark, database, name)
+    if view is None:
         return None
-    table = spark.catalog.getTable(f"{_q(database)}.{_q(name)}")
-    return "view" if table.tableType == "VIEW" else "table"
+    return "view" if view and VERSION not in relation_properties(spark, database, name) else "table"
 
 
 def drop_relation(spark: SparkSession, database: str, name: str) -> None:
-    """Remove a catalog entry. External tables keep their files."""
-    kind = relation_kind(spark, database, name)
-    if kind == "view":
-        spark.sql(f"DROP VIEW IF EXISTS {_q(database)}.{_q(name)}")
-    elif kind == "table":
-        spark.sql(f"DROP TABLE IF EXISTS {_q(database)}.{_q(name)}")
+    """Remove a name from the catalog. The files of stored rows stay."""
+    view = _is_view(spark, database, name)
+    if view is not None:
+        spark.sql(f"DROP {'VIEW' if view else 'TABLE'} IF EXISTS {_q(database)}.{_q(name)}")
 
 
 def _database_location(spark: SparkSession, database: str) -> str:
@@ -91,17 +113,23 @@ def _clustered(df: DataFrame, partition_by: tuple[str, ...], cluster_by: tuple[s
     return df.repartitionByRange(*partition_by, *cluster_by).sortWithinPartitions(*partition_by, *cluster_by)
 
 
-def _same_table(df: DataFrame, database: str, name: str, comment: str | None) -> bool:
-    """Whether an unpartitioned table of the same columns, tags and descriptions exists."""
-    spark = df.sparkSession
-    if relation_kind(spark, database, name) != "table":
-        return False
+def _point_at(spark: SparkSession, database: str, name: str, version: str, comment: str | None) -> str:
+    """Let ``database.name`` show the rows of the table ``version``, in one step."""
+    properties = {VERSION: version}
+    view = _is_view(spark, database, name)
+    before = relation_properties(spark, database, name) if view else {}
+    if VERSION in before:
+        properties[EARLIER_VERSION] = before[VERSION]
+    elif view is False:
+        # A table that another tool made under this name; a view cannot replace it in one step.
+        drop_relation(spark, database, name)
+    listed = ", ".join(f"{_sql_text(key)} = {_sql_text(value)}" for key, value in properties.items())
+    about = f" COMMENT {_sql_text(comment)}" if comment else ""
     qualified = f"{_q(database)}.{_q(name)}"
-    if any(c.isPartition for c in spark.catalog.listColumns(qualified)):
-        return False
-    shape = lambda schema: [(f.name, f.dataType, f.metadata) for f in schema.fields]
-    same = shape(spark.table(qualified).schema) == shape(df.schema)
-    return same and (spark.catalog.getTable(qualified).description or None) == comment
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified}{about} TBLPROPERTIES ({listed}) AS SELECT * FROM {version}")
+    if EARLIER_VERSION in before:
+        spark.sql(f"DROP TABLE IF EXISTS {before[EARLIER_VERSION]}")
+    return qualified
 
 
 def write_table(
@@ -113,60 +141,35 @@ def write_table(
     column_docs: dict[str, str] | None = None,
     partition_by: tuple[str, ...] = (),
     cluster_by: tuple[str, ...] = (),
+    bucket_by: tuple[int, str] | None = None,
 ) -> str:
     """Store ``df`` as table ``database.name``, fully replacing any earlier table or
     view of that name. ``name`` is the stored name (an alias of the model's own name).
 
-    Returns the qualified name. The data are written as Parquet with the frame's
-    schema, column metadata included; ``partition_by`` writes one folder per value,
-    with rows range-clustered by the partition columns and ``cluster_by``.
-
-    The rows go to a new folder first. An unpartitioned table of the same shape is then
-    pointed at it in one step; any other is dropped and created anew, so it is missing for
-    a moment, and a write that stops just there must be repeated.
+    Returns the qualified name. The data are written as Parquet with the frame's schema,
+    column metadata included. ``partition_by`` writes one folder per value, with rows
+    range-clustered by the partition columns and ``cluster_by``. ``bucket_by`` (number, column)
+    writes one sorted file per bucket, so that joins and groupings on the column read the
+    table without moving its rows.
     """
     spark = df.sparkSession
+    if partition_by and bucket_by:
+        raise ValueError("a table is either partitioned or bucketed")
     if column_docs:
         df = with_docs(df, column_docs)
     location = new_version_location(spark, database, name)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = _clustered(df, partition_by, cluster_by).write.mode("errorifexists").partitionBy(*partition_by)
-    writer.parquet(location)
-    qualified = f"{_q(database)}.{_q(name)}"
-    if not partition_by and _same_table(df, database, name, comment):
-        spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_sql_text(location)}")
-        spark.catalog.refreshTable(qualified)
-        return qualified
-    drop_relation(spark, database, name)
+    versions = f"{database}_versions"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(versions)}")
+    version = f"{_q(versions)}.{_q(f'{name}_{uuid.uuid4().hex[:12]}')}"
     if partition_by:
-        spark.catalog.createTable(qualified, path=location, source="parquet", description=comment)
-        # Partition values live in folder names, so partition columns keep no
-        # description; the catalog cannot alter them either.
-        spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+        writer = _clustered(df, partition_by, cluster_by).write.partitionBy(*partition_by)
+    elif bucket_by:
+        buckets, column = bucket_by
+        writer = df.repartition(buckets, column).write.bucketBy(buckets, column).sortBy(column)
     else:
-        spark.catalog.createTable(
-            qualified, path=location, source="parquet", schema=df.schema, description=comment
-        )
-    return qualified
-
-
-def write_bucketed_table(df: DataFrame, name: str, database: str, column: str, buckets: int) -> str:
-    """Store ``df`` as table ``database.name``, bucketed and sorted by ``column``, fully replacing
-    any earlier relation of that name. Returns the qualified name.
-
-    Joins and groupings on ``column`` then read the table without moving its rows. Each task
-    writes one bucket. The new table is complete before it takes over the name.
-    """
-    spark = df.sparkSession
-    location = new_version_location(spark, database, name)
-    fresh = f"{_q(database)}.{_q(f'{name}_{uuid.uuid4().hex[:8]}')}"
-    writer = df.repartition(buckets, column).write.format("parquet").option("path", location)
-    writer.bucketBy(buckets, column).sortBy(column).saveAsTable(fresh)
-    drop_relation(spark, database, name)
-    qualified = f"{_q(database)}.{_q(name)}"
-    spark.sql(f"ALTER TABLE {fresh} RENAME TO {qualified}")
-    return qualified
+        writer = df.write
+    writer.format("parquet").option("path", location).saveAsTable(version)
+    return _point_at(spark, database, name, version, comment)
 
 
 # The folder value of rows whose partition column is NULL.
@@ -189,7 +192,7 @@ def replace_partitions(
     ``df`` must hold rows of those partitions only. They are written to a fresh
     version folder; then each touched partition is pointed at its new folder, added
     if new, or dropped if no row remains. Other partitions are neither read nor
-    rewritten. Each partition swap is atomic; rerunning the same replacement after a
+    rewritten, and the name keeps pointing to the same version table. Each partition swap is atomic; rerunning the same replacement after a
     stop gives the same table.
     """
     spark = df.sparkSession
@@ -197,7 +200,7 @@ def replace_partitions(
     _clustered(df, (column,), cluster_by).write.mode("errorifexists").partitionBy(column).parquet(location)
     stored = spark.read.schema(df.schema).parquet(location).select(column).distinct().collect()
     written = {NULL_PARTITION if r[0] is None else str(r[0]) for r in stored}
-    qualified = f"{_q(database)}.{_q(name)}"
+    qualified = stored_version(spark, database, name)
     existing = {
         _partition_value("/" + r[0], column) for r in spark.sql(f"SHOW PARTITIONS {qualified}").collect()
     }
@@ -242,7 +245,7 @@ def publish_view(
     (column: {tag name: method}) are kept with the view; ``masking.tagged_relation`` reads them.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(database)}")
-    if relation_kind(spark, database, name) == "table":
+    if _is_view(spark, database, name) is False:
         drop_relation(spark, database, name)
     column_list = ""
     if columns:

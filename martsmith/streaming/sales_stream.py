@@ -33,7 +33,7 @@ from martsmith.docs import MODEL_DOCS
 from martsmith.operators import staging
 from martsmith.plans import incremental
 from martsmith.plans.models import StagedInputs
-from martsmith.sinks.tables import relation_kind, write_table
+from martsmith.sinks.tables import relation_kind, relation_properties, write_table
 from martsmith.sources.tables import SourceSet, cast_source
 
 
@@ -90,17 +90,12 @@ def _arrival_query(
     )
 
 
-# Table property of the fact naming the micro-batch whose merge started last.
+# Property of the fact naming the micro-batch whose merge started last.
 FACT_BATCH = "martsmith.merging_batch"
 
 
-def _property(spark: SparkSession, database: str, name: str, key: str) -> str | None:
-    rows = spark.sql(f"SHOW TBLPROPERTIES `{database}`.`{name}`").collect()
-    return next((r["value"] for r in rows if r["key"] == key), None)
-
-
 def _set_property(spark: SparkSession, database: str, name: str, key: str, value: int) -> None:
-    spark.sql(f"ALTER TABLE `{database}`.`{name}` SET TBLPROPERTIES ('{key}' = '{value}')")
+    spark.sql(f"ALTER VIEW `{database}`.`{name}` SET TBLPROPERTIES ('{key}' = '{value}')")
 
 
 class _MartMaintainer:
@@ -129,9 +124,8 @@ class _MartMaintainer:
         customers = spark.table(f"`{self.database}`.`dim_customers`")
         old_fct = _stored(spark, self.database, "fct_orders")
         old_mart = _stored(spark, self.database, "mart_sales_by_region")
-        replay = old_fct is not None and _property(spark, self.database, "fct_orders", FACT_BATCH) == str(
-            batch_id
-        )
+        merging = {} if old_fct is None else relation_properties(spark, self.database, "fct_orders")
+        replay = merging.get(FACT_BATCH) == str(batch_id)
         if old_fct is None:
             first = incremental.merge_changed_orders(None, keys, orders, lines, customers)
             _write(first, "fct_orders", self.database, partition_by=("order_month",))

@@ -18,7 +18,15 @@ from martsmith.jobs import builds, masking as masking_jobs, models as model_jobs
 from martsmith.operators import masking
 from martsmith.plans import incremental, models, refresh
 from martsmith.plans.refresh import RELATIONS, BuildInputs
-from martsmith.sinks.tables import describe_relation, new_namespace, publish_view, replace_partitions, write_table
+from martsmith.sinks.tables import (
+    describe_relation,
+    new_namespace,
+    publish_view,
+    relation_kind,
+    replace_partitions,
+    stored_version,
+    write_table,
+)
 from martsmith.sources.csv import CSV_WRITE_OPTIONS, load_csv
 from martsmith.sources.tables import SourceSet, point_table_at, register_sources
 from martsmith.streaming import run_sales_stream
@@ -115,7 +123,7 @@ def test_write_stopped_at_the_swap_keeps_the_old_rows(spark, monkeypatch):
     run = type(spark).sql
 
     def stop(session, text, *args, **kwargs):
-        if "SET LOCATION" in text:
+        if "CREATE OR REPLACE VIEW" in text:
             raise RuntimeError("stopped")
         return run(session, text, *args, **kwargs)
 
@@ -128,6 +136,49 @@ def test_write_stopped_at_the_swap_keeps_the_old_rows(spark, monkeypatch):
     assert spark.table(f"{database}.t").count() == 5
 
 
+LAYOUTS = {"plain": {}, "partitioned": {"partition_by": ("m",)}, "bucketed": {"bucket_by": (3, "k")}}
+
+
+def test_any_layout_replaces_any_other(spark, monkeypatch):
+    """After each change the old table was readable until the new one took over, and grouping
+    and joining on the key works."""
+    database, rows = new_namespace(spark, "layouts"), 0
+    run = type(spark).sql
+
+    def watch(session, text, *args, **kwargs):
+        if rows and ("VIEW" in text or "TABLE" in text):
+            assert session.table(f"{database}.t").count() == rows + text.startswith("DROP")
+        return run(session, text, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark), "sql", watch)
+    order = ["plain", "bucketed", "plain", "partitioned", "bucketed", "partitioned", "plain"]
+    for size, layout in enumerate(order, 10):
+        df = spark.range(size).select(F.col("id").alias("k"), (F.col("id") % 2).alias("m"))
+        name = write_table(df, "t", database, comment="x", column_docs={"m": "half"}, **LAYOUTS[layout])
+        rows = size
+        table = spark.table(name)
+        assert table.groupBy("k").count().count() == size
+        assert table.join(spark.table(name).withColumnRenamed("m", "n"), "k").count() == size
+        assert table.schema["m"].metadata["comment"] == "half" and relation_kind(spark, database, "t") == "table"
+    assert spark.sql(f"SHOW TABLES IN {database}").count() == 1
+    assert spark.sql(f"SHOW TABLES IN {database}_versions").count() == 2
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark):
+    database = new_namespace(spark, "buckets")
+    name = write_table(spark.range(100).toDF("k"), "t", database, bucket_by=(4, "k"))
+    plan = plan_text(spark.table(name).hint("merge").join(spark.table(name), "k"), "formatted")
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+def test_tables_of_other_tools_are_replaced(spark):
+    database = new_namespace(spark, "foreign")
+    spark.range(2).write.saveAsTable(f"{database}.t")
+    assert spark.table(write_table(spark.range(5), "t", database)).count() == 5
+    publish_view(spark, "t", database, "SELECT 1 AS x")
+    assert relation_kind(spark, database, "t") == "view"
+
+
 def test_merged_groups_read_only_their_months(spark):
     """Orders without a month form a partition and groups of their own."""
     database = new_namespace(spark, "months")
@@ -283,7 +334,7 @@ def test_replace_partitions_touches_only_named_months(spark):
     replace_partitions(spark.createDataFrame([(4, mar)], "k bigint, m date"), "t", database, "m", [feb, mar])
     got = sorted((r.k, r.m) for r in spark.table(f"{database}.t").collect())
     assert got == [(1, jan), (4, mar)]
-    parts = sorted(r[0] for r in spark.sql(f"SHOW PARTITIONS {database}.t").collect())
+    parts = sorted(r[0] for r in spark.sql(f"SHOW PARTITIONS {stored_version(spark, database, 't')}").collect())
     assert parts == ["m=2024-01-01", "m=2024-03-01"]
 
 
