@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martsmith.docs import MODEL_DOCS
 from martsmith.functions.scalar import is_empty, redact, sha256_hex
 from martsmith.jobs.models import STAR_SCHEMA_SQL
-from martsmith.operators import aggregates, masking, staging
+from martsmith.operators import aggregates, masking, readers, staging
 from martsmith.plans.models import StagedInputs
 from martsmith.plans.refresh import ADDRESS_MODEL, address_tags
 from martsmith.sinks.tables import new_namespace, publish_view, write_table
@@ -302,17 +302,41 @@ MASKED_SQL_QUERY_SQL = (
 
 
 def masked_sql_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The same SQL run by readers of each clearance role: each role has a namespace in which
-    ``address`` is a masking view of the stored table."""
-    plain = new_namespace(spark, "plain")
-    _write_address(spark, source_dir, plain)
-    held = masking.roles_held_by(_grants(spark, source_dir), masking.CLEARANCE_ROLES)
-    frames = {}
-    for role in masking.CLEARANCE_ROLES:
-        published = new_namespace(spark, role.lower())
-        masking.publish_masked(spark, plain, published, held[role])
-        frames[role] = masking.reader_query(spark, EXAMPLE_READER_SQL, published, plain)
-    return masking.stack_by_role(frames)
+    """The same SQL run in sessions of each clearance role, on the stored address table."""
+    database = new_namespace(spark, "plain")
+    _write_address(spark, source_dir, database)
+    sessions = readers.open_role_sessions(spark, database, masking.CLEARANCE_ROLES, _grants(spark, source_dir))
+    return masking.stack_by_role({role: session.sql(EXAMPLE_READER_SQL) for role, session in sessions.items()})
+
+
+# Accounts, cities and phone numbers that a session can tell apart, by prefecture.
+REACH_REPORT_SQL = (
+    "SELECT prefecture, count(DISTINCT account_id) AS accounts, count(DISTINCT city) AS cities, "
+    "count(DISTINCT CASE WHEN tel LIKE '%-%' THEN tel END) AS phones FROM address GROUP BY prefecture"
+)
+
+
+def report_by_session_role(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One unchanged report in a session of every known role: what each gets to see."""
+    database, grants = new_namespace(spark, "plain"), _grants(spark, source_dir)
+    _write_address(spark, source_dir, database)
+    # Bounded by the number of roles.
+    roles = [row["role_name"] for row in masking.role_clearances(grants).select("role_name").collect()]
+    sessions = readers.open_role_sessions(spark, database, roles, grants)
+    reports = {role: session.sql(REACH_REPORT_SQL) for role, session in sessions.items()}
+    return masking.stack_by_role(reports, "session_role")
+
+
+REPORT_BY_SESSION_ROLE_SQL = f"""
+WITH RECURSIVE clearances AS (SELECT * FROM ({ROLE_CLEARANCES_SQL})),
+seen AS (
+  SELECT role_name AS session_role, account_id,
+         CASE WHEN level_1 THEN prefecture ELSE {_policy_sql('prefecture', 'mask_hash')} END AS prefecture,
+         CASE WHEN level_1 THEN city ELSE {_policy_sql('city', 'mask_hash')} END AS city,
+         CASE WHEN level_2 THEN tel ELSE {_policy_sql('tel', 'mask_anonymous')} END AS tel
+  FROM clearances CROSS JOIN raw_address)
+{REACH_REPORT_SQL.replace("SELECT", "SELECT session_role,", 1).replace("FROM address GROUP BY", "FROM seen GROUP BY session_role,")}
+"""
 
 
 # -- customer contacts ----------------------------------------------------------------------

@@ -299,21 +299,7 @@ def publish_masked(
             publish_view(spark, t.name, published, masked_view_sql(relation, schema, held_roles, policies, methods))
 
 
-def reader_query(spark: SparkSession, query: str, published: str, plain: str) -> DataFrame:
-    """Run a reader's SQL against the masking views of ``published`` (see ``publish_masked``).
-
-    Names without a namespace resolve to ``published`` too. A query whose text mentions the
-    namespace ``plain``, which holds the unmasked relations, raises ``PermissionError``. This
-    guards against mistakes, not against readers who can reach the stored files.
-    """
-    if plain.lower() in query.lower():
-        raise PermissionError(f"readers may not query {plain}; use {published}")
-    session = spark.newSession()
-    session.catalog.setCurrentDatabase(published)
-    return session.sql(query)
-
-
-def stack_by_role(frames: dict[str, DataFrame]) -> DataFrame:
-    """Union frames of equal columns, each prefixed with its ``reader_role``."""
-    parts = [df.select(F.lit(role.upper()).alias("reader_role"), "*") for role, df in frames.items()]
+def stack_by_role(frames: dict[str, DataFrame], role_column: str = "reader_role") -> DataFrame:
+    """Union frames of equal columns, each prefixed with its role."""
+    parts = [df.select(F.lit(role.upper()).alias(role_column), "*") for role, df in frames.items()]
     return reduce(DataFrame.unionByName, parts)

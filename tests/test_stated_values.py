@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from martsmith.jobs import builds, checks, masking, models
-from martsmith.operators.masking import publish_masked, reader_query
 from martsmith.plans import cleansing, comparison, history
 from martsmith.plans.models import StagedInputs, fct_orders, fct_orders_from_buckets
 from martsmith.sinks.tables import new_namespace, write_table
@@ -270,14 +269,3 @@ def test_tags_on_a_view_mask_numbers_and_dates(spark, folder):
     assert by_reader["SECURE_LEVEL_1", 2, None] == (None, "***", None, OLD.date())
     assert by_reader["SECURE_LEVEL_0", 3, None] == ("", "***", None, JAN)
     assert by_reader["SECURE_LEVEL_0", 1, None][1:] == ("***1234", None, JAN)
-
-
-def test_readers_see_masked_values_under_qualified_names(spark, folder):
-    plain, published = new_namespace(spark, "plain"), new_namespace(spark, "published")
-    write_table(masking.tagged_address(spark, folder), "address", plain)
-    publish_masked(spark, plain, published, {"SECURE_LEVEL_0"})
-    for name in ("address", f"{published}.address"):
-        rows = reader_query(spark, f"SELECT DISTINCT zip FROM {name}", published, plain)
-        _same(rows, [("***",)])
-    with pytest.raises(PermissionError):
-        reader_query(spark, f"SELECT zip FROM `{plain.upper()}`.address", published, plain)
