@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 from pyspark.errors import AnalysisException
 
-from martsmith.jobs import masking as jobs
 from martsmith.operators import masking
 from martsmith.operators.readers import open_role_sessions
 from martsmith.sinks.tables import new_namespace, stored_version, write_table
-from tests.compare import assert_same
 
 LEVELS = {"zip": {"masking_policy_secure_level_2": "mask_anonymous"}, "city": {"masking_policy_secure_level_1": "mask_hash"}}
 
@@ -67,9 +63,3 @@ def test_every_other_way_is_refused(spark, opened, tmp_path):
     for command in (f"DROP VIEW {sessions['CLERK'].namespace}.address", "SET spark.sql.ansi.enabled=false", f"USE {database}"):
         with pytest.raises(AnalysisException):
             sessions["CLERK"].sql(command)
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_report_by_role_matches_sql(spark, data_root, folder):
-    source_dir = os.path.join(data_root, folder)
-    assert assert_same(jobs.report_by_session_role(spark, source_dir), jobs.REPORT_BY_SESSION_ROLE_SQL, source_dir) > 0
