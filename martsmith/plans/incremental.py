@@ -77,13 +77,21 @@ def merge_changed_orders_by_month(
     ``sinks.replace_partitions``). Returns the touched months.
     """
     keys = changed_keys.checkpoint()
-    stored = spark.table(f"`{database}`.`{table}`")
     recomputed = models.fct_orders(
         models.orders_with_items(
             orders.join(keys, "order_key", "left_semi"), lines.join(keys, "order_key", "left_semi")
         ),
         customers,
     ).checkpoint()
+    return replace_orders_by_month(spark, database, keys, recomputed, table)
+
+
+def replace_orders_by_month(
+    spark: SparkSession, database: str, keys: DataFrame, recomputed: DataFrame, table: str = "fct_orders"
+) -> list:
+    """Replace the rows of the orders in ``keys`` by the fact rows ``recomputed``; see
+    ``merge_changed_orders_by_month``. Both frames are read several times."""
+    stored = spark.table(f"`{database}`.`{table}`")
     months = (
         stored.join(keys, "order_key", "left_semi")
         .select("order_month")

@@ -1,27 +1,20 @@
 """Monthly sales by region, maintained over streams of arriving orders and lines.
 
 No row may be dropped for lateness (an order can arrive more than a year after its
-lines), so event-time watermarks, which discard late rows, do not apply; and Spark
-cannot chain a stream-stream join into an exact distinct count. The mart is therefore
-kept current in two stages:
-
-1. **Arrival.** Each source stream is copied by Spark's file sink into an arrivals
-   folder, partitioned by a hash bucket of the order key. The file sink is
-   exactly-once: its commit log lists the files of finished batches only, and every
-   reader of the folder goes through that log.
-2. **Maintenance.** A second streaming query reads the order keys of newly committed
-   arrival files and, per micro-batch (``foreachBatch``), recomputes the fact rows of
-   just those orders from everything that has arrived and swaps in new versions of
-   only the order months they touch (``merge_changed_orders_by_month``); then it
-   recomputes the (region, month) groups those orders were or are in
-   (``merge_mart_groups``) and stores the small mart as a new version.
-
-Each micro-batch recomputes from the arrivals rather than adding deltas, so replaying
-a batch after a failure gives the same tables: with the checkpoints of both stages a
-restart resumes where it stopped and counts no row twice. The fact records which batch
-it started merging; a replay of that batch rebuilds the mart from the stored fact,
-since the groups the changed orders were in before the merge can no longer be read. Lines that arrive before their
-order simply form no fact row until the order arrives.
+lines), so event-time watermarks, which discard late rows, do not apply. The stream keeps state
+per order instead, for good: the sums of its lines and its order rows. So each micro-batch reads
+only what arrived since, and yields the full totals of just the orders that changed.
+
+Per micro-batch (``foreachBatch``), the fact rows of those orders are replaced, swapping in new
+versions of only the order months they touch (``replace_orders_by_month``); then the
+(region, month) groups those orders were or are in are recomputed (``merge_mart_groups``) and
+the small mart is stored as a new version.
+
+A batch brings totals, not additions, so replaying it after a failure gives the same tables, and
+with the checkpoint a restart resumes where it stopped and counts no row twice. The fact records
+which batch it started merging; a replay of that batch rebuilds the mart from the stored fact,
+since the groups the changed orders were in before the merge can no longer be read. Lines that
+arrive before their order wait in the state and form no fact row until the order arrives.
 """
 
 from __future__ import annotations
@@ -30,11 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.docs import MODEL_DOCS
-from martsmith.operators import staging
-from martsmith.plans import incremental
+from martsmith.operators import aggregates, staging
+from martsmith.plans import incremental, models
 from martsmith.plans.models import StagedInputs
 from martsmith.sinks.tables import relation_kind, relation_properties, write_table
-from martsmith.sources.tables import SourceSet, cast_source
+from martsmith.sources.tables import SOURCE_TABLES, SourceSet, cast_source
 
 
 def _write(df: DataFrame, name: str, database: str, partition_by: tuple[str, ...] = ()) -> None:
@@ -56,40 +49,42 @@ def _stored(spark: SparkSession, database: str, name: str) -> DataFrame | None:
     return spark.table(f"`{database}`.`{name}`")
 
 
-# Hash buckets of the order key that partition the arrivals.
-DEFAULT_KEY_BUCKETS = 256
-BUCKET = "key_bucket"
-
+def _arriving(spark: SparkSession, landing: str, table: str, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(SOURCE_TABLES[table].stored_schema())
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return cast_source(reader.parquet(landing), table)
 
-def key_bucket(key: str, buckets: int):
-    """The arrival bucket of an order key (NULL keys land in one bucket)."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
+def order_state(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per ``order_key``: the sums over its staged lines and the list of its staged order rows.
 
-def _arrival_query(
-    spark: SparkSession,
-    landing: str,
-    target: str,
-    key: str,
-    buckets: int,
-    checkpoint: str,
-    max_files_per_trigger: int | None,
-):
-    reader = spark.readStream.schema(spark.read.parquet(landing).schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    On streams, this is the state that is kept. Lines are summed within each task first, so an
+    order with very many lines is no burden. NULL keys join nothing and are left out.
+    """
+    grain = F.struct(*[column for column in aggregates.ORDER_GRAIN if column != "order_key"])
+    order_rows = orders.select("order_key", grain.alias("order_row"))
+    line_rows = lines.select("order_key", F.lit(1).alias("line"), "line_number", "quantity", "net_amount")
     return (
-        reader.parquet(landing)
-        .withColumn(BUCKET, key_bucket(key, buckets))
-        .writeStream.format("parquet")
-        .partitionBy(BUCKET)
-        .option("path", target)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+        order_rows.unionByName(line_rows, allowMissingColumns=True)
+        .where(F.col("order_key").isNotNull())
+        .groupBy("order_key")
+        .agg(
+            F.count("line").alias("line_rows"),
+            F.count("line_number").alias("line_item_count"),
+            F.sum("quantity").alias("total_quantity"),
+            F.sum("net_amount").alias("net_sales_amount"),
+            F.collect_list("order_row").alias("order_rows"),
+        )
     )
 
 
+def order_totals(state: DataFrame) -> DataFrame:
+    """The order totals (``models.orders_with_items``) of the orders in ``order_state``."""
+    joined = state.where("line_rows > 0").select("*", F.inline("order_rows")).drop("order_rows")
+    return aggregates.group_order_grain(joined).select(*models.ORDERS_WITH_ITEMS_COLUMNS)
+
+
 # Property of the fact naming the micro-batch whose merge started last.
 FACT_BATCH = "martsmith.merging_batch"
 
@@ -99,41 +94,31 @@ def _set_property(spark: SparkSession, database: str, name: str, key: str, value
 
 
 class _MartMaintainer:
-    """The ``foreachBatch`` function of the maintenance stage."""
+    """The ``foreachBatch`` function: takes in the state of the orders that changed."""
 
-    def __init__(self, spark: SparkSession, database: str, orders_path: str, lines_path: str):
+    def __init__(self, spark: SparkSession, database: str):
         self.spark = spark
         self.database = database
-        self.orders_path = orders_path
-        self.lines_path = lines_path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        changed = batch.where(F.col("order_key").isNotNull()).checkpoint()
-        keys = changed.select("order_key").distinct()
-        # Bounded by the number of buckets.
-        buckets = [r[0] for r in changed.select(BUCKET).distinct().collect()]
-        if not buckets:
+        changed = batch.checkpoint()
+        if changed.isEmpty():
             return
-
-        def arrived(path: str, table: str) -> DataFrame:
-            return cast_source(spark.read.parquet(path).where(F.col(BUCKET).isin(buckets)), table)
-
-        orders = staging.stage_orders(arrived(self.orders_path, "src_orders"))
-        lines = staging.stage_lineitems(arrived(self.lines_path, "src_lineitems"))
+        keys = changed.select("order_key")
         customers = spark.table(f"`{self.database}`.`dim_customers`")
+        recomputed = models.fct_orders(order_totals(changed), customers).checkpoint()
         old_fct = _stored(spark, self.database, "fct_orders")
         old_mart = _stored(spark, self.database, "mart_sales_by_region")
         merging = {} if old_fct is None else relation_properties(spark, self.database, "fct_orders")
         replay = merging.get(FACT_BATCH) == str(batch_id)
+        groups_before = None
         if old_fct is None:
-            first = incremental.merge_changed_orders(None, keys, orders, lines, customers)
-            _write(first, "fct_orders", self.database, partition_by=("order_month",))
-            groups_before = None
+            _write(recomputed, "fct_orders", self.database, partition_by=("order_month",))
         else:
             groups_before = None if replay else incremental.groups_of(old_fct, keys).checkpoint()
             _set_property(spark, self.database, "fct_orders", FACT_BATCH, batch_id)
-            incremental.merge_changed_orders_by_month(spark, self.database, keys, orders, lines, customers)
+            incremental.replace_orders_by_month(spark, self.database, keys, recomputed)
         _set_property(spark, self.database, "fct_orders", FACT_BATCH, batch_id)
         stored_fct = spark.table(f"`{self.database}`.`fct_orders`")
         mart = incremental.merge_mart_groups(old_mart, groups_before, stored_fct, keys)
@@ -146,44 +131,29 @@ def run_sales_stream(
     lines_landing: str,
     dimensions: SourceSet,
     database: str,
-    state_root: str,
+    checkpoint: str,
     *,
     max_files_per_trigger: int | None = None,
-    key_buckets: int = DEFAULT_KEY_BUCKETS,
 ) -> DataFrame:
     """Process every order and line file that has landed, then return the stored mart.
 
     ``orders_landing`` and ``lines_landing`` are folders where files of the order and
-    line sources appear in arrival order; ``dimensions`` holds the static customer,
-    nation and region tables; ``state_root`` is a folder on shared storage for the
-    arrivals and the checkpoints (``spark.checkpoint.dir`` is the usual choice).
-    Calling again with the same ``state_root`` and ``database`` resumes from saved
-    progress and processes only what arrived since; ``key_buckets`` must then stay the
-    same.
+    line sources appear; ``dimensions`` holds the static customer, nation and region tables;
+    ``checkpoint`` is a folder on shared storage for the stream's progress and state (below
+    ``spark.checkpoint.dir`` is the usual choice). Calling again with the same ``checkpoint`` and
+    ``database`` resumes from there and reads only the files that arrived since.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    root = state_root.rstrip("/")
-    orders_path, lines_path = f"{root}/arrivals/orders", f"{root}/arrivals/lines"
     if relation_kind(spark, database, "dim_customers") is None:
         _write(StagedInputs.read(spark, dimensions).dim_customers(), "dim_customers", database)
-    for landing, target, key, name in (
-        (orders_landing, orders_path, "o_orderkey", "orders"),
-        (lines_landing, lines_path, "l_orderkey", "lines"),
-    ):
-        _arrival_query(
-            spark, landing, target, key, key_buckets, f"{root}/checkpoints/arrive_{name}", max_files_per_trigger
-        ).awaitTermination()
-    reader = spark.readStream
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    arrived_orders = reader.schema(spark.read.parquet(orders_path).schema).parquet(orders_path)
-    arrived_lines = reader.schema(spark.read.parquet(lines_path).schema).parquet(lines_path)
-    changed = arrived_orders.select(F.col("o_orderkey").alias("order_key"), BUCKET).unionByName(
-        arrived_lines.select(F.col("l_orderkey").alias("order_key"), BUCKET)
+    state = order_state(
+        staging.stage_orders(_arriving(spark, orders_landing, "src_orders", max_files_per_trigger)),
+        staging.stage_lineitems(_arriving(spark, lines_landing, "src_lineitems", max_files_per_trigger)),
     )
     (
-        changed.writeStream.foreachBatch(_MartMaintainer(spark, database, orders_path, lines_path))
-        .option("checkpointLocation", f"{root}/checkpoints/maintain_mart")
+        state.writeStream.outputMode("update")
+        .foreachBatch(_MartMaintainer(spark, database))
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
         .awaitTermination()

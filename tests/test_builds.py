@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime
 import os
+import random
 import re
 import tempfile
 import uuid
@@ -27,7 +28,7 @@ from martsmith.sinks.tables import (
     stored_version,
     write_table,
 )
-from martsmith.sources.csv import CSV_WRITE_OPTIONS, load_csv
+from martsmith.sources.csv import CSV_OPTIONS, CSV_WRITE_OPTIONS, load_csv, split_records
 from martsmith.sources.tables import SourceSet, point_table_at, register_sources
 from martsmith.streaming import run_sales_stream
 from tests.compare import assert_same, plan_text
@@ -84,6 +85,42 @@ def test_csv_keeps_leading_zeros_empty_strings_and_nulls(spark):
         load_csv(spark, path, {"nope": "string"})
 
 
+def _made_up_csv(chance, ending, rows):
+    """Made-up records with quoted line breaks, doubled quotes, empty strings and NULLs."""
+    field = lambda: chance.choice(["", '""', "x y", "é", '"a,b"', '"say ""hi"""', f'"one{ending}two"', '"\n"', '"\r\n\n"', '"' + "long " * 40 + '\nend"'])
+    lines = [f"{at},{field()},{field()},{chance.choice(['007', '12'])}" for at in range(rows)]
+    return ending.join(["id,note,other,code", *lines, ""])
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+@pytest.mark.parametrize("split", ["90b", "1m"])
+def test_csv_split_inside_quotes_equals_one_task(spark, ending, split):
+    """Splits of 90 bytes also lie within single fields."""
+    folder = _scratch()
+    for seed, rows in ((1, 40), (2, 15), (3, 0)):
+        with open(os.path.join(folder, f"{seed}.csv"), "w", encoding="utf-8", newline="") as file:
+            file.write(_made_up_csv(random.Random(seed), ending, rows))
+    expected = spark.read.options(**CSV_OPTIONS, multiLine="true", inferSchema="true").csv(folder)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    try:
+        loaded = load_csv(spark, folder)
+        assert loaded.dtypes == expected.dtypes and dict(load_csv(spark, folder, {"code": "string"}).dtypes)["code"] == "string"
+        assert _rows(loaded) == _rows(expected) and loaded.count() == 55
+        assert split != "90b" or split_records(spark, folder).rdd.getNumPartitions() > 30
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("text", ["a,b\r1,x\r2,y\r", "a\n \nx\n", "a,b\n1,x\r\n2,y\n", "a,b\r\n1,x\r\n2,y", "a,b\n"])
+def test_csv_line_ends_are_read_as_by_one_task(spark, text):
+    path = os.path.join(_scratch(), "seed.csv")
+    with open(path, "w", encoding="utf-8", newline="") as file:
+        file.write(text)
+    expected = spark.read.options(**CSV_OPTIONS, multiLine="true", inferSchema="true").csv(path)
+    loaded = load_csv(spark, path)
+    assert loaded.dtypes == expected.dtypes and _rows(loaded) == _rows(expected)
+
+
 def test_csv_round_trip_of_seed(spark, sf001):
     loaded = load_csv(spark, _seed_csv(spark, sf001), {"address": "string"})
     assert assert_same(loaded, model_jobs.ADDRESS_TABLE_SQL, sf001) > 0
@@ -299,6 +336,12 @@ def test_stream_resumes_and_equals_batch_mart(spark, sf0001):
     orders.where(F.col("o_loaded_at") >= split).write.parquet(orders_landing)
     lines.where(F.col("l_loaded_at") < split).write.parquet(lines_landing)
     run_sales_stream(spark, orders_landing, lines_landing, src, database, os.path.join(state, "s"))
+    # What was taken in once is never read again: these files are no longer readable.
+    for landing in (orders_landing, lines_landing):
+        for name in os.listdir(landing):
+            if name.endswith(".parquet"):
+                with open(os.path.join(landing, name), "wb") as file:
+                    file.write(b"made unreadable for the test")
     orders.where(F.col("o_loaded_at") < split).write.mode("append").parquet(orders_landing)
     lines.where(F.col("l_loaded_at") >= split).write.mode("append").parquet(lines_landing)
     mart = run_sales_stream(spark, orders_landing, lines_landing, src, database, os.path.join(state, "s"))
@@ -358,7 +401,7 @@ def test_stream_replay_after_stop_between_fact_and_mart(spark, sf0001, monkeypat
     split = F.lit("2023-01-01 00:00:00").cast("timestamp_ntz")
     orders.where(F.col("o_loaded_at") < split).write.parquet(orders_landing)
     lines.where(F.col("l_loaded_at") < split).write.parquet(lines_landing)
-    run_sales_stream(spark, orders_landing, lines_landing, src, database, os.path.join(state, "s"), key_buckets=8)
+    run_sales_stream(spark, orders_landing, lines_landing, src, database, os.path.join(state, "s"))
     orders.where(F.col("o_loaded_at") >= split).write.mode("append").parquet(orders_landing)
     lines.where(F.col("l_loaded_at") >= split).write.mode("append").parquet(lines_landing)
 
@@ -371,9 +414,9 @@ def test_stream_replay_after_stop_between_fact_and_mart(spark, sf0001, monkeypat
 
     monkeypatch.setattr(sales_stream, "_write", stop_before_mart)
     with pytest.raises(Exception):
-        run_sales_stream(spark, orders_landing, lines_landing, src, database, os.path.join(state, "s"), key_buckets=8)
+        run_sales_stream(spark, orders_landing, lines_landing, src, database, os.path.join(state, "s"))
     monkeypatch.setattr(sales_stream, "_write", real_write)
-    mart = run_sales_stream(spark, orders_landing, lines_landing, src, database, os.path.join(state, "s"), key_buckets=8)
+    mart = run_sales_stream(spark, orders_landing, lines_landing, src, database, os.path.join(state, "s"))
     assert assert_same(mart, model_jobs.MART_SALES_BY_REGION_SQL, sf0001) > 0
 
 
