@@ -7,10 +7,10 @@ import os
 
 import pytest
 
-from martsmith.jobs import checks, masking, models
+from martsmith.jobs import checks, masking, models, reports
 from tests.compare import assert_same
 
-MODULES = (models, checks, masking)
+MODULES = (models, checks, masking, reports)
 # Jobs that write tables are covered in test_builds.py.
 WRITERS = {"masked_copy_sink", "publish_role_views"}
 
