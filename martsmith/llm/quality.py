@@ -70,6 +70,7 @@ class LineField:
     stay: float
     slope: float = 1.0
     offset: float = 0.0
+    blank: float = 0.5
 
     def marginals(self, table: np.ndarray) -> np.ndarray:
         """Probability that each line is good, by the forward and backward pass in log-odds."""
@@ -92,9 +93,9 @@ class LineField:
         return math.log((mean + 1e-4) / (1 - mean + 1e-4))
 
     def score(self, text: str) -> float:
-        """Probability that a document is good; a text without words scores 0."""
-        if not text or text.isspace():
-            return 0.0
+        """Probability that a document is good; all texts without words score ``blank``."""
+        if not text or not text.split():
+            return self.blank
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.slope * self.raw_score(text) + self.offset))))
 
 
@@ -105,18 +106,25 @@ def _carry(odds: float, stay: float) -> float:
 
 
 def fit(texts: list[str], labels: list[int], rounds: int = 80) -> LineField:
-    """Fits the field to all lines of labelled documents."""
-    described = [describe_lines(text)[0] for text in texts]
-    good = np.array([label for label, table in zip(labels, described, strict=True) if len(table)], float)
-    described = [table for table in described if len(table)]
-    if not described:
-        return LineField(np.zeros(34), np.ones(34), np.zeros(34), 0.0)
+    """Fits the field to all lines of labelled documents.
+
+    Texts without words score the share of good ones among them, leaning on the share among all
+    documents, which counts like one more of them.
+    """
+    share = (sum(labels) + 0.5) / (len(labels) + 1)
+    blanks = [label for text, label in zip(texts, labels, strict=True) if not text.split()]
+    blank = (sum(blanks) + share) / (len(blanks) + 1)
+    worded = [(text, label) for text, label in zip(texts, labels, strict=True) if text.split()]
+    if not worded:
+        return LineField(np.zeros(34), np.ones(34), np.zeros(34), 0.0, blank=blank)
+    described = [describe_lines(text)[0] for text, _ in worded]
+    good = np.array([label for _, label in worded], float)
     every = np.vstack(described)
     centre, scale = every.mean(0), every.std(0) + 1e-6
     centre[-1], scale[-1] = 0, 1
     field = _ascend(_batches([(table - centre) / scale for table in described], good), rounds)
-    field = LineField(centre, scale, field[:-1], float(field[-1]))
-    field.slope, field.offset = _calibrate(np.array([field.raw_score(text) for text in texts]), np.array(labels, float))
+    field = LineField(centre, scale, field[:-1], float(field[-1]), blank=blank)
+    field.slope, field.offset = _calibrate(np.array([field.raw_score(text) for text, _ in worded]), good)
     return field
 
 
@@ -196,7 +204,8 @@ def fit_on(documents: DataFrame, labels: DataFrame, label_col: str = "quality",
 def score_texts(documents: DataFrame, field: LineField, text_col: str = "text", as_col: str = "score") -> DataFrame:
     """Adds the score of every whole text as ``as_col``; nothing but the text decides it.
 
-    Null texts and texts without words score 0; equal texts score alike.
+    Null texts and texts without words score what such texts were labelled (see ``fit``); equal
+    texts score alike.
     """
 
     @F.pandas_udf("double")
