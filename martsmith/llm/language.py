@@ -167,5 +167,8 @@ def identify(documents: DataFrame, pages: DataFrame) -> DataFrame:
         none.alias("suffix"),
         none.alias("declared"),
     )
-    evidence = stored(text_evidence(texts.unionByName(web), statistics), "evidence")
+    rows = texts.unionByName(web)
+    if not languages:
+        return rows.select("doc_id", "page_id", none.alias("language"), F.lit(None).cast("double").alias("confidence"))
+    evidence = stored(text_evidence(rows, statistics), "evidence")
     return fuse(evidence, languages).select("doc_id", "page_id", "language", "confidence")
