@@ -106,10 +106,10 @@ def walk(vectors: np.ndarray, levels: list, queries: np.ndarray, beam: int) -> t
 
 
 def build_index(vectors: DataFrame, degree: int) -> DataFrame:
-    """One row per shard: its ids, distinct vectors and graph as flat arrays."""
+    """One row per shard: its ids, row numbers, distinct vectors and graph as flat arrays."""
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("id")
+        rows = rows.sort_values(["id", "row"])
         distinct, node = np.unique(np.stack(rows["vector"]).astype(np.float64), axis=0, return_inverse=True)
         levels = build_levels(distinct.astype(np.float32), degree)
         return pd.DataFrame(
@@ -117,6 +117,7 @@ def build_index(vectors: DataFrame, degree: int) -> DataFrame:
                 "dims": [distinct.shape[1]],
                 "shard": [rows["shard"].iloc[0]],
                 "ids": [rows["id"].to_numpy(np.int64).tobytes()],
+                "places": [rows["row"].to_numpy(np.int64).tobytes()],
                 "node": [node.reshape(-1).astype(np.int32).tobytes()],
                 "vectors": [distinct.tobytes()],
                 "nodes": [[nodes.tobytes() for nodes, _ in levels]],
@@ -124,7 +125,7 @@ def build_index(vectors: DataFrame, degree: int) -> DataFrame:
             }
         )
 
-    schema = "dims int, shard int, ids binary, node binary, vectors binary, nodes array<binary>, links array<binary>"
+    schema = "dims int, shard int, ids binary, places binary, node binary, vectors binary, nodes array<binary>, links array<binary>"
     return vectors.groupBy("dims", "shard").applyInPandas(build, schema)
 
 
@@ -151,7 +152,8 @@ def search(
     in double precision; ties go to the smaller id. Vectors that are null, zero, empty or
     hold null or non-finite components take no part, nor do rows without an id. Vectors
     meet only those of the same length. Equal vectors share a node of the graph and all
-    count. Other columns are ignored.
+    count. Rows that repeat an id are rows of their own: each gets its own neighbours, among
+    them the others of its id. Other columns are ignored.
     """
     rows = stored(
         vectors.where(usable(vector_col) & F.col(id_col).isNotNull()).select(
@@ -159,25 +161,29 @@ def search(
             F.col(vector_col).cast("array<double>").alias("vector"),
             F.size(vector_col).alias("dims"),
             F.coalesce(is_query, F.lit(False)).alias("is_query"),
+            F.monotonically_increasing_id().alias("row"),
         ),
         "vectors",
     )
     total, asked = rows.agg(F.count("*"), F.count_if("is_query")).first()
     shards, blocks = -(-total // shard_rows) or 1, -(-asked // block_rows) or 1
     index = stored(
-        build_index(rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")), degree), "graphs"
+        build_index(rows.withColumn("shard", F.pmod(F.xxhash64("id", "row"), F.lit(shards)).cast("int")), degree), "graphs"
     )
 
     def pack(block: pd.DataFrame) -> pd.DataFrame:
         values = np.stack(block["vector"]).astype(np.float64)
         ids = block["id"].to_numpy(np.int64)
-        return pd.DataFrame({"dims": [values.shape[1]], "query_ids": [ids.tobytes()], "queries": [values.tobytes()]})
+        own = block["row"].to_numpy(np.int64)
+        return pd.DataFrame(
+            {"dims": [values.shape[1]], "query_ids": [ids.tobytes()], "query_rows": [own.tobytes()], "queries": [values.tobytes()]}
+        )
 
     packed = (
         rows.where("is_query")
-        .withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)))
+        .withColumn("block", F.pmod(F.xxhash64("row", F.lit(1)), F.lit(blocks)))
         .groupBy("dims", "block")
-        .applyInPandas(pack, "dims int, query_ids binary, queries binary")
+        .applyInPandas(pack, "dims int, query_ids binary, query_rows binary, queries binary")
         .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     )
 
@@ -186,8 +192,8 @@ def search(
             for pair in batch.itertuples():
                 yield _meet(pair, nearest, degree, beam)
 
-    found = packed.join(index, ["dims", "shard"]).mapInPandas(visit, "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    found = packed.join(index, ["dims", "shard"]).mapInPandas(visit, "query_row long, query_id long, vec_id long, score double")
+    order = Window.partitionBy("query_row").orderBy("score", "vec_id")
     return (
         found.withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= nearest)
@@ -197,7 +203,8 @@ def search(
 
 def _meet(pair, nearest: int, degree: int, beam: int) -> pd.DataFrame:
     """The nearest rows of one shard for one block of queries."""
-    query_ids, ids, node = (np.frombuffer(pair.query_ids, np.int64), np.frombuffer(pair.ids, np.int64), np.frombuffer(pair.node, np.int32))
+    query_ids, query_rows, ids, places = (np.frombuffer(x, np.int64) for x in (pair.query_ids, pair.query_rows, pair.ids, pair.places))
+    node = np.frombuffer(pair.node, np.int32)
     queries, vectors = (np.frombuffer(x, np.float64).reshape(-1, pair.dims) for x in (pair.queries, pair.vectors))
     levels = [
         (np.frombuffer(nodes, np.int32), np.frombuffer(links, np.int32).reshape(-1, 2 * degree))
@@ -213,8 +220,7 @@ def _meet(pair, nearest: int, degree: int, beam: int) -> pd.DataFrame:
     count = np.minimum(np.diff(first), nearest + 1)[met]
     repeat = np.repeat(np.arange(len(met)), count)
     offset = np.arange(len(repeat)) - np.repeat(np.cumsum(count) - count, count)
-    out = pd.DataFrame(
-        {"query_id": query_ids[query[repeat]], "vec_id": ids[members[first[met[repeat]] + offset]], "score": score[repeat]}
-    )
-    out = out[out["query_id"] != out["vec_id"]].sort_values(["query_id", "score", "vec_id"])
-    return out.groupby("query_id").head(nearest)
+    found, asked = members[first[met[repeat]] + offset], query[repeat]
+    out = pd.DataFrame({"query_row": query_rows[asked], "query_id": query_ids[asked], "vec_id": ids[found], "score": score[repeat]})
+    out = out[query_rows[asked] != places[found]].sort_values(["query_row", "score", "vec_id"])
+    return out.groupby("query_row").head(nearest)
