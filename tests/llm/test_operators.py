@@ -203,6 +203,19 @@ def test_neighbours_recall_and_odd_vectors(spark):
     assert found[0] == list(range(500, 510))  # equal vectors, smallest ids first
 
 
+def test_rows_that_repeat_an_id_have_their_own_neighbours(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (0, [0.0, 5.0]), *[(i, [1.0, float(i)]) for i in range(1, 9)]]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = defaultdict(list)
+    for row in neighbours.search(vectors, vectors["vec_id"] == 0, nearest=3).collect():
+        found[row["rank"]].append((row["vec_id"], round(row["score"], 3)))
+    assert {rank: sorted(own) for rank, own in found.items()} == {
+        1: [(0, 0.0), (0, 0.0), (5, 1.0)],
+        2: [(1, 1.0), (1, 1.0), (4, 1.414)],
+        3: [(2, 2.0), (2, 2.0), (6, 1.414)],
+    }
+
+
 def test_bpe_round_trip(spark, odd, tmp_path):
     """With all single bytes and three merges as the vocabulary."""
     ranks = [bytes([byte]) for byte in range(256)] + [b"on", b" t", b"one"]
@@ -262,7 +275,35 @@ def test_quality_on_held_out_documents(spark):
     scored = quality.score_texts(docs, quality.fit_on(docs, labels)).withColumn("held_out", quality.held_out()).collect()
     tested = [row for row in scored if row["held_out"] and row["doc_id"] < 200]
     assert tested and all((row["score"] >= 0.3) == bool(row["doc_id"] % 2) for row in tested)
-    assert [row["score"] for row in scored[-3:]] == [0.0, 0.0, 0.0]
+    assert len({row["score"] for row in scored[-3:]}) == 1
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_empty_texts_score_as_labelled(spark, label):
+    """Whatever the other texts are, labels of texts without words decide their score."""
+    texts = [None, "", " \n"] * 20 + [f"plain words {i} here." for i in range(40)]
+    labels = spark.createDataFrame([(i, label if i < 60 else 1 - label) for i in range(100)], "doc_id long, quality int")
+    field = quality.fit_on(documents(spark, texts), labels)
+    scores = [row["score"] for row in quality.score_texts(documents(spark, texts[:3]), field).collect()]
+    assert len(set(scores)) == 1 and (scores[0] > 0.9 if label else scores[0] < 0.1)
+
+
+def test_quality_without_labels(spark):
+    docs = documents(spark, ["some words", None])
+    for field in (quality.fit_on(docs, spark.createDataFrame([], "doc_id long, quality int")), quality.fit([""], [1])):
+        assert all(0 < row["score"] < 1 for row in quality.score_texts(docs, field).collect())
+    assert quality.score_texts(docs.where("false"), field).count() == 0
+
+
+def test_marginals_equal_a_sum_over_all_labellings():
+    chance = np.random.default_rng(1)
+    table, field = chance.normal(size=(6, 3)), quality.LineField(np.zeros(3), np.ones(3), chance.normal(size=3), 0.7)
+    weights, good = 0.0, np.zeros(6)
+    for labels in np.ndindex(*[2] * 6):
+        labels = np.array(labels)
+        weight = np.exp(labels @ (table @ field.unary) + field.stay * (labels[1:] == labels[:-1]).sum())
+        weights, good = weights + weight, good + weight * labels
+    assert field.marginals(table) == pytest.approx(good / weights)
 
 
 def test_quality_learns_from_late_lines():
@@ -287,3 +328,11 @@ def test_language_evidence(spark):
     assert all(by_doc[i] == lang for i, _, lang, _ in rows[:-1])
     # A page without text is placed by its host, address and markup alone.
     assert {row["language"] for row in found if row["page_id"] in (*range(9), 20)} == {"de"}
+
+
+def test_language_without_labelled_documents(spark):
+    pages = spark.createDataFrame([(1, "http://a.de", "<p>text</p>")], "page_id long, url string, html string")
+    docs = spark.createDataFrame([(1, "text", None, "s")], "doc_id long, text string, lang string, source string")
+    for some in (docs, docs.where("false")):
+        rows = language.identify(some, pages).collect()
+        assert len(rows) == some.count() + 1 and {row["language"] for row in rows} == {None}
