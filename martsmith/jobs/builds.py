@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martsmith.docs import MODEL_DOCS
 from martsmith.jobs.models import STAR_SCHEMA_SQL
 from martsmith.operators import masking, staging
-from martsmith.plans import cleansing, incremental, models, refresh
+from martsmith.plans import cleansing, current_mart, incremental, models, refresh
 from martsmith.plans.models import StagedInputs
 from martsmith.sinks.tables import describe_relation, new_namespace, relation_kind, write_table
 from martsmith.sources.tables import SOURCE_TABLES, SourceSet, cast_source, read_model, register_sources
@@ -100,6 +100,18 @@ def incremental_fct_orders(
     """Store the order fact (partitioned by order month) from rows loaded by
     ``cutoff``, then merge the rows loaded after it, rewriting only the months of the
     changed orders; the stored table ends equal to a full rebuild."""
+    database = new_namespace(spark, "incremental")
+    late = _store_early_orders(spark, source_dir, cutoff, database)
+    incremental.merge_changed_orders_by_month(spark, database, *late)
+    return read_model(spark, "fct_orders", database).select(*models.FCT_ORDERS_COLUMNS)
+
+
+def _store_early_orders(spark: SparkSession, source_dir: str, cutoff: str, database: str) -> tuple[DataFrame, ...]:
+    """Stores the order fact of the rows loaded by ``cutoff``, partitioned by order month.
+
+    Returns what a merge of the later rows takes: the keys of their orders, all orders, all
+    lines and the customer dimension.
+    """
     src = SourceSet(root=source_dir)
     t = F.lit(cutoff).cast("timestamp_ntz")
 
@@ -112,7 +124,6 @@ def incremental_fct_orders(
     dim = whole.dim_customers()
     early_orders = staged("src_orders", staging.stage_orders, late=False)
     early_lines = staged("src_lineitems", staging.stage_lineitems, late=False)
-    database = new_namespace(spark, "incremental")
     _write_model(
         models.fct_orders(models.orders_with_items(early_orders, early_lines), dim),
         "fct_orders",
@@ -122,15 +133,17 @@ def incremental_fct_orders(
     )
     late_orders = staged("src_orders", staging.stage_orders, late=True)
     late_lines = staged("src_lineitems", staging.stage_lineitems, late=True)
-    incremental.merge_changed_orders_by_month(
-        spark,
-        database,
-        incremental.changed_order_keys(late_orders, late_lines),
-        whole.orders,
-        whole.lineitems,
-        dim,
-    )
-    return read_model(spark, "fct_orders", database).select(*models.FCT_ORDERS_COLUMNS)
+    return incremental.changed_order_keys(late_orders, late_lines), whole.orders, whole.lineitems, dim
+
+
+def merge_late_sales(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Monthly sales by region, built from the rows loaded by ``cutoff`` and brought up to date
+    with the later rows by signed differences per customer. Equals a full rebuild."""
+    database = new_namespace(spark, "current")
+    late = _store_early_orders(spark, source_dir, cutoff, database)
+    current_mart.start(spark, database)
+    current_mart.merge(spark, database, 1, *late)
+    return read_model(spark, current_mart.MART, database).select(*models.MART_COLUMNS)
 
 
 def quarantined_rows(spark: SparkSession, source_dir: str) -> DataFrame:

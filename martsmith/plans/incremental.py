@@ -11,8 +11,8 @@ rebuild.
   rewrites only the months the changed orders were or are in, swapping those
   partitions in place. Of untouched months only the order keys are read.
 * ``merge_mart_groups`` does the same one level up: it recomputes only the
-  (region, month) groups a changed order was or is in, since a distinct customer count
-  cannot be adjusted by addition.
+  (region, month) groups a changed order was or is in, from the facts of their months.
+  ``current_mart`` keeps sums per customer instead and reads no facts for this.
 """
 
 from __future__ import annotations
@@ -34,6 +34,14 @@ def changed_order_keys(*late: DataFrame) -> DataFrame:
     return union.where(F.col("order_key").isNotNull()).distinct()
 
 
+def recomputed_orders(keys: DataFrame, orders: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Fact rows of the orders in ``keys``, from all of their order and line rows."""
+    totals = models.orders_with_items(
+        orders.join(keys, "order_key", "left_semi"), lines.join(keys, "order_key", "left_semi")
+    )
+    return models.fct_orders(totals, customers)
+
+
 def merge_changed_orders(
     stored_fct: DataFrame | None,
     changed_keys: DataFrame,
@@ -48,12 +56,7 @@ def merge_changed_orders(
     that arrived before their order, and re-sent rows all come out as in a rebuild.
     """
     keys = changed_keys
-    recomputed = models.fct_orders(
-        models.orders_with_items(
-            orders.join(keys, "order_key", "left_semi"), lines.join(keys, "order_key", "left_semi")
-        ),
-        customers,
-    )
+    recomputed = recomputed_orders(keys, orders, lines, customers)
     if stored_fct is None:
         return recomputed
     kept = stored_fct.join(keys, "order_key", "left_anti")
@@ -77,12 +80,7 @@ def merge_changed_orders_by_month(
     ``sinks.replace_partitions``). Returns the touched months.
     """
     keys = changed_keys.checkpoint()
-    recomputed = models.fct_orders(
-        models.orders_with_items(
-            orders.join(keys, "order_key", "left_semi"), lines.join(keys, "order_key", "left_semi")
-        ),
-        customers,
-    ).checkpoint()
+    recomputed = recomputed_orders(keys, orders, lines, customers).checkpoint()
     return replace_orders_by_month(spark, database, keys, recomputed, table)
 
 
@@ -102,13 +100,13 @@ def replace_orders_by_month(
     touched = [r["order_month"] for r in months]
     if not touched:
         return []
-    kept = stored.where(_in_months(touched)).join(keys, "order_key", "left_anti")
+    kept = stored.where(in_months(touched)).join(keys, "order_key", "left_anti")
     content = kept.select(*models.FCT_ORDERS_COLUMNS).unionByName(recomputed)
     replace_partitions(content, table, database, "order_month", touched, cluster_by=("order_key",))
     return touched
 
 
-def _in_months(months: list) -> Column:
+def in_months(months: list) -> Column:
     """Whether a row belongs to one of ``months``, of which one may be NULL; prunes partitions."""
     month = F.col("order_month")
     known = month.isin([m for m in months if m is not None])
@@ -146,7 +144,7 @@ def merge_mart_groups(
     # The months, bounded in number, as a plain filter: other partitions are not read.
     months = [r["order_month"] for r in touched.select("order_month").distinct().collect()]
     t = touched.alias("t")
-    fct_in_touched = new_fct.where(_in_months(months)).alias("f").join(t, _same_group("f", "t"), "left_semi")
+    fct_in_touched = new_fct.where(in_months(months)).alias("f").join(t, _same_group("f", "t"), "left_semi")
     recomputed = models.mart_sales_by_region(fct_in_touched)
     kept = stored_mart.alias("m").join(t, _same_group("m", "t"), "left_anti")
     return kept.select(*models.MART_COLUMNS).unionByName(recomputed)
