@@ -34,6 +34,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def publish(df: DataFrame, folder: str) -> None:
+    """Stores ``df`` as ``folder`` in one step, unless it is there already.
+
+    The rows are written beside it first, so a ``folder`` that exists is always whole.
+    """
+    context = df.sparkSession.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path
+    target, written = path(folder), path(f"{folder}.written-{uuid.uuid4().hex}")
+    files = target.getFileSystem(context._jsc.hadoopConfiguration())
+    if files.exists(target):
+        return
+    df.write.parquet(written.toString())
+    files.mkdirs(target.getParent())
+    if not files.rename(written, target):
+        raise OSError(f"cannot name the stored rows {folder}")
+
+
 def in_files(df: DataFrame) -> DataFrame:
     """``df`` itself if its rows come straight from files, else a stored copy.
 
