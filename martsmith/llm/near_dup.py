@@ -2,8 +2,8 @@
 
 Each tree is a band of minimum hashes of its own, and documents that agree on a whole band
 meet. Bands are as long as they can be while a pair at the threshold is still found with the
-wanted probability. Documents that meet, directly or through others, are compared exactly;
-equal word sequences are compared once.
+wanted probability. Documents that meet, directly or through others, are compared exactly, and
+long chains of them only where they meet; equal word sequences are compared once.
 """
 
 from __future__ import annotations
@@ -183,22 +183,46 @@ def link_documents(
     )
 
 
+def _meetings(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Who is compared with whom: ``node`` takes part in a meeting (``root``, ``tree``, ``prefix``) of ``blocks`` blocks.
+
+    The members of a group meet all together, where ``tree`` is -1, or by the prefixes they share in
+    each tree, whichever copies fewer texts. So the work on a long chain of texts grows with its
+    length, and that on a crowd of similar texts is not repeated for every tree.
+    """
+    blocks = F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")
+    sizes = groups.groupBy("root").agg(blocks, F.count("*").alias("size"))
+    large = groups.join(sizes.where("blocks > 1").select("root"), "root").join(texts.select("node", "keys"), "node")
+    shared = large.select("node", "root", "keys", F.posexplode("keys").alias("tree", "prefix"))
+    prefixes = shared.groupBy("root", "tree", "prefix").agg(blocks, F.count("*").alias("size")).where("size > 1")
+    costs = prefixes.groupBy("root").agg(F.sum(F.col("size") * F.col("blocks")).alias("cost"))
+    apart = stored(sizes.join(costs, "root").where("cost < size * blocks").select("root"), "long-chains")
+    whole = groups.join(sizes.drop("size"), "root").join(apart, "root", "left_anti")
+    whole = whole.select("node", "root", F.lit(-1).alias("tree"), F.lit(0).cast("long").alias("prefix"), "blocks", F.lit(None).cast("array<long>").alias("keys"))
+    if apart.isEmpty():
+        return whole
+    met = shared.join(apart, "root", "left_semi").join(prefixes.drop("size"), ["root", "tree", "prefix"])
+    return whole.unionByName(met.select(whole.columns))
+
+
 def _compare_groups(rows: DataFrame, texts: DataFrame, groups: DataFrame, threshold: float, words: int) -> DataFrame:
-    """Compares all members of each group: ``node``, its number of ``links`` and a linked ``hub``.
+    """Compares the members of each group: ``node``, its number of ``links`` and a linked ``hub``.
 
-    A large group is cut into blocks, and every pair of blocks is compared in a task of its own.
+    A large meeting is cut into blocks, and every pair of blocks is compared in a task of its own.
     """
-    sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = (
-        groups.join(sizes, "root")
+        _meetings(texts, groups)
         .join(texts.select("node", "copies", "first"), "node")
-        .select("node", "root", "copies", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"), "first.file", "first.row")
+        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+        .select("*", "first.file", "first.row")
+        .drop("first")
     )
+    meeting = ["root", "tree", "prefix"]
     placed = (
         rows.drop("id")
         .join(members, PLACE)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("node", "root", "copies", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "text")
+        .select("node", *meeting, "keys", "copies", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "text")
     )
 
     def match(group: pd.DataFrame) -> pd.DataFrame:
@@ -206,10 +230,15 @@ def _compare_groups(rows: DataFrame, texts: DataFrame, groups: DataFrame, thresh
         if group["low"].iloc[0] != group["high"].iloc[0]:
             block = group["block"].to_numpy()
             alike &= block[:, None] != block[None, :]
+        tree = group["tree"].iloc[0]
+        if tree > 0:
+            # A pair counts in the first tree in which it meets.
+            for earlier in np.stack(group["keys"].to_numpy())[:, :tree].T:
+                alike &= earlier[:, None] != earlier[None, :]
         node = group["node"].to_numpy()
         return pd.DataFrame({"node": node, "links": alike @ group["copies"].to_numpy(), "hub": node[_first_connected(alike)]})
 
-    return placed.groupBy("root", "low", "high").applyInPandas(match, "node long, links long, hub long")
+    return placed.groupBy(*meeting, "low", "high").applyInPandas(match, "node long, links long, hub long")
 
 
 def drop_near_copies(documents: DataFrame, **options) -> DataFrame:
