@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.docs import MODEL_DOCS
+from martsmith.jobs.checks import suite_models
 from martsmith.jobs.models import STAR_SCHEMA_SQL
 from martsmith.operators import masking, staging
-from martsmith.plans import cleansing, current_mart, incremental, models, refresh
+from martsmith.plans import cleansing, current_checks, current_mart, incremental, models, order_months, refresh
 from martsmith.plans.models import StagedInputs
 from martsmith.sinks.tables import describe_relation, new_namespace, relation_kind, write_table
 from martsmith.sources.tables import SOURCE_TABLES, SourceSet, cast_source, read_model, register_sources
@@ -106,12 +107,8 @@ def incremental_fct_orders(
     return read_model(spark, "fct_orders", database).select(*models.FCT_ORDERS_COLUMNS)
 
 
-def _store_early_orders(spark: SparkSession, source_dir: str, cutoff: str, database: str) -> tuple[DataFrame, ...]:
-    """Stores the order fact of the rows loaded by ``cutoff``, partitioned by order month.
-
-    Returns what a merge of the later rows takes: the keys of their orders, all orders, all
-    lines and the customer dimension.
-    """
+def _by_arrival(spark: SparkSession, source_dir: str, cutoff: str) -> tuple[tuple[DataFrame, DataFrame], ...]:
+    """Staged orders and lines: those loaded by ``cutoff``, then those loaded after it."""
     src = SourceSet(root=source_dir)
     t = F.lit(cutoff).cast("timestamp_ntz")
 
@@ -120,20 +117,73 @@ def _store_early_orders(spark: SparkSession, source_dir: str, cutoff: str, datab
         rows = src.scan(spark, table).where(arrived > t if late else arrived <= t)
         return stage(cast_source(rows, table))
 
-    whole = StagedInputs.read(spark, src)
+    return tuple(
+        (staged("src_orders", staging.stage_orders, late), staged("src_lineitems", staging.stage_lineitems, late))
+        for late in (False, True)
+    )
+
+
+def _store_early_orders(spark: SparkSession, source_dir: str, cutoff: str, database: str) -> tuple[DataFrame, ...]:
+    """Stores the order fact of the rows loaded by ``cutoff``, partitioned by order month.
+
+    Returns what a merge of the later rows takes: the keys of their orders, all orders, all
+    lines and the customer dimension.
+    """
+    whole = StagedInputs.read(spark, SourceSet(root=source_dir))
     dim = whole.dim_customers()
-    early_orders = staged("src_orders", staging.stage_orders, late=False)
-    early_lines = staged("src_lineitems", staging.stage_lineitems, late=False)
+    early, late = _by_arrival(spark, source_dir, cutoff)
     _write_model(
-        models.fct_orders(models.orders_with_items(early_orders, early_lines), dim),
+        models.fct_orders(models.orders_with_items(*early), dim),
         "fct_orders",
         database,
         partition_by=("order_month",),
         cluster_by=("order_key",),
     )
-    late_orders = staged("src_orders", staging.stage_orders, late=True)
-    late_lines = staged("src_lineitems", staging.stage_lineitems, late=True)
-    return incremental.changed_order_keys(late_orders, late_lines), whole.orders, whole.lineitems, dim
+    return incremental.changed_order_keys(*late), whole.orders, whole.lineitems, dim
+
+
+def merge_touched_partitions(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """The months of the order fact that a merge of the rows loaded after ``cutoff`` rewrites.
+
+    Per month: how many of the changed orders the stored fact holds there, and how many it will hold.
+    Bitmaps of order keys tell which months to open for this.
+    """
+    database = new_namespace(spark, "touched")
+    keys, *inputs = _store_early_orders(spark, source_dir, cutoff, database)
+    order_months.start(spark, database)
+    keys = keys.checkpoint()
+    before = incremental.stored_orders(spark, database, keys).select("order_month", F.col("order_key").alias("before"))
+    after = incremental.recomputed_orders(keys, *inputs).select("order_month", F.col("order_key").alias("after"))
+    counts = [F.count_distinct(side).alias(f"orders_{side}") for side in ("before", "after")]
+    return before.unionByName(after, allowMissingColumns=True).groupBy("order_month").agg(*counts)
+
+
+MERGE_TOUCHED_PARTITIONS_SQL = f"""
+WITH orders AS (SELECT o_orderkey, CAST(date_trunc('month', o_orderdate) AS date) AS order_month, o_loaded_at FROM src_orders),
+sold AS (SELECT l_orderkey, min(l_loaded_at) AS first_line, max(l_loaded_at) AS last_line FROM src_lineitems GROUP BY l_orderkey),
+changed AS (
+  SELECT o_orderkey FROM orders WHERE o_loaded_at > '{DEFAULT_CUTOFF}'
+  UNION SELECT l_orderkey FROM sold WHERE last_line > '{DEFAULT_CUTOFF}')
+SELECT order_month,
+       count(DISTINCT o_orderkey) FILTER (WHERE greatest(o_loaded_at, first_line) <= '{DEFAULT_CUTOFF}') AS orders_before,
+       count(DISTINCT o_orderkey) AS orders_after
+FROM orders JOIN sold ON l_orderkey = o_orderkey
+WHERE o_orderkey IN (FROM changed)
+GROUP BY order_month
+"""
+
+
+def check_suite_after_merge(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """The report of the 22 declared checks, run on the rows loaded by ``cutoff`` and brought up to date
+    with the later rows by what they change. Equals a full run over all rows."""
+    database = new_namespace(spark, "current_checks")
+    dim = _store_early_orders(spark, source_dir, cutoff, database)[-1]
+    early, late = _by_arrival(spark, source_dir, cutoff)
+    whole = StagedInputs.read(spark, SourceSet(root=source_dir))
+    first = StagedInputs(whole.customers, *early, whole.nations, whole.regions)
+    current_checks.start(spark, database, suite_models(first))
+    current_checks.merge(spark, database, 1, early, late, whole.customers, dim)
+    return current_checks.report(spark, database)
 
 
 def merge_late_sales(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:

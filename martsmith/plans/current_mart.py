@@ -115,10 +115,15 @@ def merge(
         raise ValueError("merges are numbered from 1")
     keys = changed_keys.checkpoint()
     recomputed = incremental.recomputed_orders(keys, orders, lines, customers).checkpoint()
+    return merge_recomputed(spark, database, number, keys, recomputed)
+
+
+def merge_recomputed(spark: SparkSession, database: str, number: int, keys: DataFrame, recomputed: DataFrame) -> list:
+    """``merge`` of the orders in ``keys`` with their new fact rows. Both frames are read several times."""
     log = f"`{database}`.`{CUSTOMER_SALES}`"
     own = F.col("merge") == number
     if spark.table(log).where(own).isEmpty():
-        before = spark.table(f"`{database}`.`fct_orders`").join(keys, "order_key", "left_semi")
+        before = incremental.stored_orders(spark, database, keys)
         differences = customer_differences(recomputed, before).withColumn("merge", F.lit(number).cast("bigint"))
         replace_partitions(differences, CUSTOMER_SALES, database, "merge", [number], cluster_by=("order_month",))
     incremental.replace_orders_by_month(spark, database, keys, recomputed)

@@ -9,7 +9,8 @@ rebuild.
   caller that stores it as one new version).
 * ``merge_changed_orders_by_month`` works on a fact partitioned by order month and
   rewrites only the months the changed orders were or are in, swapping those
-  partitions in place. Of untouched months only the order keys are read.
+  partitions in place. Of other months only the order keys are read, and with the bitmaps
+  of ``order_months`` nothing.
 * ``merge_mart_groups`` does the same one level up: it recomputes only the
   (region, month) groups a changed order was or is in, from the facts of their months.
   ``current_mart`` keeps sums per customer instead and reads no facts for this.
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.operators.aggregates import REGION_MONTH
-from martsmith.plans import models
+from martsmith.plans import models, order_months
 from martsmith.sinks.tables import replace_partitions
 
 
@@ -74,8 +75,7 @@ def merge_changed_orders_by_month(
 ) -> list:
     """Merge changed orders into a fact table partitioned by ``order_month``.
 
-    Only the months a changed order was or is in are touched. They are found by the order
-    keys of the stored fact; then their rows are read, the changed orders' rows are replaced by
+    Only the months a changed order was or is in are touched. They are found by ``stored_orders``; then their rows are read, the changed orders' rows are replaced by
     their recomputed rows, and the new month partitions are swapped in (see
     ``sinks.replace_partitions``). Returns the touched months.
     """
@@ -84,6 +84,18 @@ def merge_changed_orders_by_month(
     return replace_orders_by_month(spark, database, keys, recomputed, table)
 
 
+def stored_orders(spark: SparkSession, database: str, keys: DataFrame, table: str = "fct_orders") -> DataFrame:
+    """The stored fact rows of the orders in ``keys``.
+
+    Only months that may hold one of them are opened if the fact has bitmaps (see ``order_months.start``).
+    """
+    stored = spark.table(f"`{database}`.`{table}`")
+    months = order_months.months_to_open(spark, database, keys, table)
+    if months is not None:
+        stored = stored.where(in_months(months))
+    return stored.join(keys, "order_key", "left_semi")
+
+
 def replace_orders_by_month(
     spark: SparkSession, database: str, keys: DataFrame, recomputed: DataFrame, table: str = "fct_orders"
 ) -> list:
@@ -91,7 +103,7 @@ def replace_orders_by_month(
     ``merge_changed_orders_by_month``. Both frames are read several times."""
     stored = spark.table(f"`{database}`.`{table}`")
     months = (
-        stored.join(keys, "order_key", "left_semi")
+        stored_orders(spark, database, keys, table)
         .select("order_month")
         .unionByName(recomputed.select("order_month"))
         .distinct()
@@ -100,7 +112,10 @@ def replace_orders_by_month(
     touched = [r["order_month"] for r in months]
     if not touched:
         return []
-    kept = stored.where(in_months(touched)).join(keys, "order_key", "left_anti")
+    before = stored.where(in_months(touched))
+    held = ("order_month", "order_key")
+    order_months.cover(spark, database, before.select(*held).unionByName(recomputed.select(*held)), touched, table)
+    kept = before.join(keys, "order_key", "left_anti")
     content = kept.select(*models.FCT_ORDERS_COLUMNS).unionByName(recomputed)
     replace_partitions(content, table, database, "order_month", touched, cluster_by=("order_key",))
     return touched
