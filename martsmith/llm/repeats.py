@@ -27,6 +27,8 @@ GRAM = 32
 PART_ANCHORS = 100_000
 #: Text bytes whose suffixes make up one run.
 RUN_BYTES = 64 << 20
+#: A gram is common if it starts more than one in so many anchors.
+COMMON_GRAMS = 1_000
 PLACE = ["file", "row"]
 #: An anchor travels as part * POSITIONS + position.
 POSITIONS = 1 << 32
@@ -251,10 +253,17 @@ def remove_repeats(documents: DataFrame, length: int = 200, id_col: str = "doc_i
             )
 
     anchored = stored(rows.drop("id").mapInPandas(find, "file long, row long, position int, gram long"), "anchors")
-    again = anchored.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    parts = -(-anchored.count() // PART_ANCHORS) or 1
+    total = anchored.count()
+    parts = -(-total // PART_ANCHORS) or 1
+    again = stored(anchored.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1"), "repeated-grams")
+    # Fewer than COMMON_GRAMS grams can each hold more than that share of all anchors, so they fit every
+    # task, and their anchors stay where they are. The anchors of other grams move to their gram.
+    is_common = F.col("n") > total / COMMON_GRAMS
+    common = F.broadcast(again.where(is_common).select("gram"))
+    rare = anchored.join(common, "gram", "left_anti").join(again.where(~is_common).select("gram"), "gram")
     wanted = stored(
-        anchored.join(again, "gram")
+        anchored.join(common, "gram")
+        .unionByName(rare)
         .groupBy(*PLACE)
         .agg(F.collect_list(F.pmod(F.xxhash64("gram"), F.lit(parts)) * POSITIONS + F.col("position")).alias("anchors")),
         "repeated-anchors",
