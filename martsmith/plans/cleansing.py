@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martsmith.operators import checks, staging
@@ -31,6 +31,9 @@ QUARANTINE = "quarantine"
 CHECK_REPORT = "check_report"
 MARTS = ("dim_customers", "fct_orders", "mart_sales_by_region")
 
+# So many line numbers of an order are judged in one place.
+LINES_TOGETHER = 64
+
 # Judged source -> the columns that identify a row.
 ROW_KEYS = {
     "src_customers": ("c_custkey",),
@@ -39,16 +42,17 @@ ROW_KEYS = {
 }
 
 
-def _versions(source: DataFrame, table: str) -> DataFrame:
+def _versions(source: DataFrame, table: str, together: tuple[str, ...]) -> DataFrame:
     """Each distinct row with its number of ``_copies`` and whether it is ``_superseded``.
 
-    A NULL in the key matches no other row, so such rows are never superseded.
+    A NULL in the key matches no other row, so such rows are never superseded. Rows of a key have
+    equal values in the columns ``together``; whole rows move once, to where these values meet.
     """
-    keys, arrival = list(ROW_KEYS[table]), SOURCE_TABLES[table].arrival
-    rows = source.groupBy(*source.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    newest = source.dropna(subset=keys).groupBy(*keys).agg(F.max(arrival).alias("_newest"))
-    superseded = F.coalesce(F.col(arrival) < F.col("_newest"), F.lit(False))
-    return rows.join(newest, keys, "left").withColumn("_superseded", superseded).drop("_newest")
+    keys, arrival = ROW_KEYS[table], SOURCE_TABLES[table].arrival
+    rows = source.repartition(*together).groupBy(*source.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    keyed = reduce(Column.__and__, [F.col(key).isNotNull() for key in keys])
+    newest = F.max(arrival).over(Window.partitionBy(*dict.fromkeys((*together, *keys))))
+    return rows.withColumn("_superseded", F.coalesce(keyed & (F.col(arrival) < newest), F.lit(False)))
 
 
 def _known(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
@@ -68,19 +72,27 @@ def _judged(rows: DataFrame, columns: list[str], *reasons: tuple[Column, str]) -
 def judge_customers(customers: DataFrame, nations: DataFrame, regions: DataFrame) -> DataFrame:
     """Judge source customers, given the staged nations and regions."""
     placed = models.geography(nations, regions).where(F.col("region_name").isNotNull())
-    rows = _known(_versions(customers, "src_customers"), "c_nationkey", placed.select("nation_key"))
+    rows = _known(_versions(customers, "src_customers", ("c_custkey",)), "c_nationkey", placed.select("nation_key"))
     return _judged(rows, customers.columns, (~F.col("_known"), "no_region"))
 
 
 def judge_orders(orders: DataFrame, judged_customers: DataFrame) -> DataFrame:
     kept = judged_customers.where(F.col("_reason").isNull()).select("c_custkey")
-    rows = _known(_versions(orders, "src_orders"), "o_custkey", kept)
+    rows = _known(_versions(orders, "src_orders", ("o_orderkey",)), "o_custkey", kept)
     return _judged(rows, orders.columns, (~F.col("_known"), "no_customer"))
 
 
 def judge_lines(lines: DataFrame, judged_orders: DataFrame) -> DataFrame:
     kept = judged_orders.where(F.col("_reason").isNull()).select("o_orderkey")
-    rows = _known(_versions(lines, "src_lineitems"), "l_orderkey", kept)
+    # An order may hold a large share of all lines, so its lines are dealt out by line number.
+    together = ("l_orderkey", "_part")
+    parted = lines.withColumn("_part", F.coalesce(F.expr(f"l_linenumber div {LINES_TOGETHER}"), F.lit(-1)))
+    found = parted.select(*together).distinct().join(kept.dropna().distinct().toDF("l_orderkey"), "l_orderkey")
+    rows = (
+        _versions(parted, "src_lineitems", together)
+        .join(found.select(*together, F.lit(True).alias("_found")), list(together), "left")
+        .withColumn("_known", F.col("_found").isNotNull())
+    )
     no_amount = F.col("l_extendedprice").isNull() | F.col("l_discount").isNull()
     return _judged(rows, lines.columns, (~F.col("_known"), "no_order"), (no_amount, "no_amount"))
 
