@@ -7,8 +7,6 @@ walk the graph of every shard together, and the shards' results are merged.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +18,10 @@ from martsmith.llm.store import stored
 THINNING = 8
 #: A level of so few nodes is the top one and is compared whole.
 TOP = 64
+#: So many of a query's nearest open nodes are followed at once.
+STEPS = 4
+#: A graph meets the queries of so many blocks in one group of rows.
+BLOCKS_AT_ONCE = 32
 
 
 def link(vectors: np.ndarray, degree: int) -> np.ndarray:
@@ -72,33 +74,38 @@ def build_levels(vectors: np.ndarray, degree: int) -> list[tuple[np.ndarray, np.
 def walk(vectors: np.ndarray, levels: list, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
     """The nearest nodes met by each query and their squared distances, ``beam`` columns."""
 
-    def gaps(rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        apart = vectors[nodes] - queries[rows][:, None, :]
-        return np.einsum("qnd,qnd->qn", apart, apart)
-
     everyone = np.arange(len(queries))
     best = np.broadcast_to(levels[-1][0], (len(queries), len(levels[-1][0])))
-    gap = gaps(everyone, best)
+    apart = vectors[levels[-1][0]] - queries[:, None, :]
+    gap = np.einsum("qnd,qnd->qn", apart, apart)
     for nodes, links in reversed(levels):
         place = np.zeros(len(vectors), np.int64)
         place[nodes] = np.arange(len(nodes))
         met = np.zeros((len(queries), len(vectors) + 1), bool)
         met[:, -1] = True  # where -1, no neighbour, points to
-        met[everyone[:, None], best] = True
+        met[everyone[:, None], np.where(np.isfinite(gap), best, -1)] = True
         done = np.zeros(best.shape, bool)
         while True:
-            order = np.argsort(gap, axis=1, kind="stable")[:, :beam]
-            best, gap, done = (np.take_along_axis(x, order, 1) for x in (best, gap, done))
-            rows = np.nonzero((~done & np.isfinite(gap)).any(1))[0]
+            if gap.shape[1] > beam:
+                order = np.argpartition(gap, beam - 1, axis=1)[:, :beam]
+                best, gap, done = (np.take_along_axis(x, order, 1) for x in (best, gap, done))
+            open_gap = np.where(done, np.inf, gap)
+            rows = np.nonzero(np.isfinite(open_gap).any(1))[0]
             if not len(rows):
                 break
-            column = np.argmax(~done[rows] & np.isfinite(gap[rows]), axis=1)
-            done[rows, column] = True
-            ahead = links[place[best[rows, column]]]
+            steps = min(STEPS, gap.shape[1])
+            column = np.argpartition(open_gap[rows], steps - 1, axis=1)[:, :steps]
+            from_open = np.isfinite(np.take_along_axis(open_gap[rows], column, 1))
+            done[rows[:, None], column] = True
+            ahead = np.where(from_open[:, :, None], links[place[best[rows[:, None], column]]], -1).reshape(len(rows), -1)
+            ahead.sort(axis=1)
             new = ~met[rows[:, None], ahead]
+            new[:, 1:] &= ahead[:, 1:] != ahead[:, :-1]  # two nodes may lead to the same one
             met[rows[:, None], ahead] = True
             more = np.full((len(queries), ahead.shape[1]), np.inf, gap.dtype)
-            more[rows] = np.where(new, gaps(rows, ahead), np.inf)
+            row, column = np.nonzero(new)
+            apart = vectors[ahead[row, column]] - queries[rows[row]]
+            more[rows[row], column] = np.einsum("nd,nd->n", apart, apart)
             step = np.zeros(more.shape, best.dtype)
             step[rows] = np.maximum(ahead, 0)
             best, gap, done = np.hstack([best, step]), np.hstack([gap, more]), np.hstack([done, np.zeros(more.shape, bool)])
@@ -176,23 +183,37 @@ def search(
         ids = block["id"].to_numpy(np.int64)
         own = block["row"].to_numpy(np.int64)
         return pd.DataFrame(
-            {"dims": [values.shape[1]], "query_ids": [ids.tobytes()], "query_rows": [own.tobytes()], "queries": [values.tobytes()]}
+            {
+                "dims": [values.shape[1]],
+                "block": [block["block"].iloc[0]],
+                "query_ids": [ids.tobytes()],
+                "query_rows": [own.tobytes()],
+                "queries": [values.tobytes()],
+            }
         )
 
     packed = (
         rows.where("is_query")
         .withColumn("block", F.pmod(F.xxhash64("row", F.lit(1)), F.lit(blocks)))
         .groupBy("dims", "block")
-        .applyInPandas(pack, "dims int, query_ids binary, query_rows binary, queries binary")
+        .applyInPandas(pack, "dims int, block long, query_ids binary, query_rows binary, queries binary")
         .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+        .withColumn("part", F.expr(f"block div {BLOCKS_AT_ONCE}"))
+    )
+    parts = F.sequence(F.lit(0).cast("long"), F.lit((blocks - 1) // BLOCKS_AT_ONCE).cast("long"))
+    graphs = index.withColumn("part", F.explode(parts))
+
+    def visit(asked: pd.DataFrame, graph: pd.DataFrame) -> pd.DataFrame:
+        met = [_meet(block, shard, nearest, degree, beam) for shard in graph.itertuples() for block in asked.itertuples()]
+        return pd.concat(met) if met else pd.DataFrame(columns=["query_row", "query_id", "vec_id", "score"])
+
+    # Each group holds one graph and a bounded number of queries, whatever the number of vectors.
+    meeting = ["dims", "shard", "part"]
+    found = (
+        packed.groupBy(*meeting)
+        .cogroup(graphs.groupBy(*meeting))
+        .applyInPandas(visit, "query_row long, query_id long, vec_id long, score double")
     )
-
-    def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for pair in batch.itertuples():
-                yield _meet(pair, nearest, degree, beam)
-
-    found = packed.join(index, ["dims", "shard"]).mapInPandas(visit, "query_row long, query_id long, vec_id long, score double")
     order = Window.partitionBy("query_row").orderBy("score", "vec_id")
     return (
         found.withColumn("rank", F.row_number().over(order))
@@ -201,14 +222,14 @@ def search(
     )
 
 
-def _meet(pair, nearest: int, degree: int, beam: int) -> pd.DataFrame:
+def _meet(block, graph, nearest: int, degree: int, beam: int) -> pd.DataFrame:
     """The nearest rows of one shard for one block of queries."""
-    query_ids, query_rows, ids, places = (np.frombuffer(x, np.int64) for x in (pair.query_ids, pair.query_rows, pair.ids, pair.places))
-    node = np.frombuffer(pair.node, np.int32)
-    queries, vectors = (np.frombuffer(x, np.float64).reshape(-1, pair.dims) for x in (pair.queries, pair.vectors))
+    query_ids, query_rows, ids, places = (np.frombuffer(x, np.int64) for x in (block.query_ids, block.query_rows, graph.ids, graph.places))
+    node = np.frombuffer(graph.node, np.int32)
+    queries, vectors = (np.frombuffer(x, np.float64).reshape(-1, graph.dims) for x in (block.queries, graph.vectors))
     levels = [
         (np.frombuffer(nodes, np.int32), np.frombuffer(links, np.int32).reshape(-1, 2 * degree))
-        for nodes, links in zip(pair.nodes, pair.links, strict=True)
+        for nodes, links in zip(graph.nodes, graph.links, strict=True)
     ]
     best, gap = walk(vectors.astype(np.float32), levels, queries.astype(np.float32), max(beam, nearest + 1))
     query, column = np.nonzero(np.isfinite(gap))

@@ -24,6 +24,7 @@ from martsmith.llm import (
 )
 from martsmith.llm.components import components
 from martsmith.llm.repeats import common_prefix, front_code, merge_runs
+from tests.compare import plan_text
 
 #: ``file``, ``row`` and ``bin`` clash with names that the operators use inside.
 SCHEMA = "doc_id long, text string, lang string, source string, file string, row int, bin int"
@@ -203,6 +204,16 @@ def test_neighbours_recall_and_odd_vectors(spark):
     assert found[0] == list(range(500, 510))  # equal vectors, smallest ids first
 
 
+def test_graphs_meet_a_bounded_number_of_queries(spark):
+    """Many blocks of queries and many graphs: each graph arrives alone, not in a batch with all others."""
+    rows = [(i, [float(i), 1.0]) for i in range(400)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = neighbours.search(vectors, vectors["vec_id"] % 4 == 0, nearest=2, shard_rows=100, block_rows=1)
+    assert "MapInPandas" not in plan_text(found, "formatted")
+    got = {(row["query_id"], row["rank"]): (row["vec_id"], row["score"]) for row in found.collect()}
+    assert got == {(i, rank): ((i - 1, i + 1)[rank - 1] if i else rank, float(rank if not i else 1)) for i in range(0, 400, 4) for rank in (1, 2)}
+
+
 def test_rows_that_repeat_an_id_have_their_own_neighbours(spark):
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (0, [0.0, 5.0]), *[(i, [1.0, float(i)]) for i in range(1, 9)]]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
